@@ -13,11 +13,13 @@ physical strategy, and give them the facts they need.
 
 Work files (checkpoints, written tables of jobs that must persist an intermediate result) go to the
 folder named by ``spark.checkpoint.dir``, which on a cluster is shared storage. The package reads that
-setting and never invents a machine-local folder; callers without one (tests, local runs) set it.
+setting. Only a local-mode session (one machine, where a local folder is shared by every task) without
+the setting gets a fresh temporary folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,16 +65,19 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir`` (see the module notes)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="skyledger-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that persist intermediate tables need a "
             "folder on storage that every executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
