@@ -142,7 +142,7 @@ def ticket_audit_log(t: Tables, target: str | None = None) -> DataFrame:
     return t.spark.read.parquet(path).where(F.col("aud_id") >= start).select(*AUDIT_COLUMNS)
 
 
-_AUDIT_CELLS_SQL = """
+AUDIT_CELLS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM ticket_changes),
 cells AS (
   SELECT c.change_id, c.station, c.username, c.changed_at, c.operation,
@@ -170,7 +170,7 @@ kept AS (
 )
 """
 
-TICKET_AUDIT_LOG_SQL = _AUDIT_CELLS_SQL + """
+TICKET_AUDIT_LOG_SQL = AUDIT_CELLS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY change_id, pos) AS BIGINT) AS aud_id, change_id,
        station AS aud_station, operation AS aud_operation, CAST(changed_at AS DATE) AS aud_date,
        CAST(hour(changed_at) * 3600 + minute(changed_at) * 60 + second(changed_at) AS INT) AS aud_time,
