@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import as_of_literal, norm_text, text_length, year_diff
@@ -348,3 +348,47 @@ FOREIGN_KEY_ORPHANS_SQL = "\nUNION ALL\n".join(
         ("employees", "employee_id_reports_to", "employees", "employee_id", "employee_id"),
     ]
 )
+
+
+# ---------------------------------------------------------------- declared defaults
+
+
+def declared_defaults(as_of: dt.datetime = AS_OF) -> dict[str, dict[str, Column]]:
+    """Column defaults of the airline tables: applied to inserted rows that omit the column."""
+    today = F.lit(as_of.date())
+    now_seconds = F.lit(as_of.hour * 3600 + as_of.minute * 60 + as_of.second)
+    return {
+        "employees": {"employee_id_reports_to": F.lit(-1)},
+        "customers": {"phone1": F.lit("N/A"), "city_state_id": F.lit(-1)},
+        "tickets": {"purchase_time": now_seconds},
+        "locations": {"address_line2": F.lit("N/A")},
+        "planes": {"brand": F.lit("Unknown")},
+        "flights": {"date": today},
+        "routes": {"weekday_id": F.lit(1)},
+        "discounts": {"start_date": today},
+    }
+
+
+def fill_defaults(table: str, rows: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Inserted rows of ``table`` with omitted columns filled by their declared default (NULL when
+    none is declared); columns that are present keep their values, NULLs included. Rows come back
+    in the table's schema and types."""
+    from skyledger.operators.quality import with_defaults
+    from skyledger.schema import AIRLINE_SCHEMAS
+
+    schema = AIRLINE_SCHEMAS[table]
+    filled = with_defaults(rows, declared_defaults(as_of).get(table, {}), schema.fieldNames())
+    return filled.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def applied_defaults(table: str, rows: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Which defaults filling ``rows`` applies: (table_name, row_key, column_name, value), one row
+    per filled cell of an inserted row."""
+    defaults = declared_defaults(as_of).get(table, {})
+    omitted = [c for c in defaults if c not in rows.columns]
+    filled = fill_defaults(table, rows, as_of)
+    key = filled.columns[0]
+    if not omitted:
+        return filled.sparkSession.createDataFrame([], "table_name string, row_key string, column_name string, value string")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in omitted])
+    return filled.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.inline(cells))
