@@ -122,12 +122,20 @@ def _exists(spark, path: str) -> bool:
     return fs.exists(hadoop_path) or os.path.exists(path)
 
 
+def _write_by_day(numbered: DataFrame, target: str) -> None:
+    """Append partitioned by aud_date. Rows are range-partitioned by (aud_date, aud_id) first, so
+    each task writes a contiguous run of days (one file per day it holds) and a busy day is split
+    across tasks instead of landing in one."""
+    ordered = numbered.repartitionByRange("aud_date", "aud_id").sortWithinPartitions("aud_date", "aud_id")
+    ordered.write.mode("append").partitionBy("aud_date").parquet(target)
+
+
 def append_audit(entries: DataFrame, target: str) -> None:
     """Number ``entries`` after the rows already at ``target`` and append them there,
     partitioned by aud_date."""
     spark = entries.sparkSession
     numbered = number_entries(entries, next_audit_id(spark, target))
-    numbered.write.mode("append").partitionBy("aud_date").parquet(target)
+    _write_by_day(numbered, target)
 
 
 @airline_job
@@ -137,9 +145,9 @@ def ticket_audit_log(t: Tables, target: str | None = None) -> DataFrame:
     path = target or work_path(t.spark, "audit")
     start = next_audit_id(t.spark, path)
     entries = audit_entries(unique_changes(t.ticket_changes), TICKETS, "tickets")
-    numbered = number_entries(entries, start)
-    numbered.write.mode("append").partitionBy("aud_date").parquet(path)
-    return t.spark.read.parquet(path).where(F.col("aud_id") >= start).select(*AUDIT_COLUMNS)
+    numbered = number_entries(entries, start).cache()
+    _write_by_day(numbered, path)
+    return numbered
 
 
 AUDIT_CELLS_SQL = """

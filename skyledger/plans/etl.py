@@ -145,3 +145,16 @@ def custom_transform_step(
     step = transform or pandas_transform(tidy_customer_names)
     source = Source("table", "customers") if t.root is None else Source("parquet", t.path("customers"))
     return run_etl(t.spark, source, target or work_path(t.spark, "customers_tidy"), step)
+
+
+def _ship_by_value() -> None:
+    """Functions of this module run on executors; pickle them by value so executors need not have
+    the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

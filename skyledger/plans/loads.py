@@ -39,11 +39,13 @@ def flight_load(t: Tables) -> DataFrame:
 
 def write_flight_load(t: Tables, path: str) -> None:
     """Write the flight load table to ``path`` as Parquet partitioned by flight year, so reports
-    for one year read one folder."""
+    for one year read one folder. Rows are range-partitioned by date first: each task writes a
+    contiguous run of dates, so files stay few and no year is funnelled through one task."""
     (
         flight_load(t)
         .withColumn("flight_year", F.year("date"))
-        .repartition("flight_year")
+        .repartitionByRange("date", "flight_id")
+        .sortWithinPartitions("date")
         .write.mode("overwrite")
         .partitionBy("flight_year")
         .parquet(path)
@@ -182,3 +184,29 @@ FROM flights f JOIN planes p ON p.plane_id = f.plane_id
 LEFT JOIN counts c ON c.flight_id = f.flight_id
 WHERE COALESCE(c.n, 0) = p.capacity
 """
+
+
+@airline_job
+def overbooked_flights(t: Tables) -> DataFrame:
+    """Flights that sold more tickets than their plane has seats, with the excess. The full-flights
+    report leaves these out; they are the ones needing rebooking."""
+    load = _loaded_flights(t)
+    return load.where(F.col("tickets_sold") > F.col("capacity")).select(
+        "flight_id", "date",
+        F.col("capacity").alias("plane_capacity"),
+        F.col("tickets_sold").alias("sold_tickets"),
+        (F.col("tickets_sold") - F.col("capacity")).cast("bigint").alias("excess"),
+    )
+
+
+OVERBOOKED_FLIGHTS_SQL = """
+WITH counts AS (
+  SELECT flight_id, COUNT(DISTINCT ticket_id) AS n FROM tickets
+  WHERE flight_id IS NOT NULL GROUP BY flight_id
+)
+SELECT f.flight_id, f.date, p.capacity AS plane_capacity, CAST(c.n AS BIGINT) AS sold_tickets,
+       CAST(c.n - p.capacity AS BIGINT) AS excess
+FROM flights f JOIN planes p ON p.plane_id = f.plane_id
+JOIN counts c ON c.flight_id = f.flight_id
+WHERE c.n > p.capacity
+"""

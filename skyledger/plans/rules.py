@@ -392,3 +392,37 @@ def applied_defaults(table: str, rows: DataFrame, as_of: dt.datetime = AS_OF) ->
         return filled.sparkSession.createDataFrame([], "table_name string, row_key string, column_name string, value string")
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in omitted])
     return filled.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.inline(cells))
+
+
+@airline_job
+def fare_period_overlaps(t: Tables) -> DataFrame:
+    """List-fare rows whose period overlaps the previous period of the same route and cabin (by
+    start date): two fares in force on one day make the fare of a sale ambiguous. A window over the
+    periods sorted by start date compares each with the furthest end seen so far, so no pairs of
+    rows are formed."""
+    from pyspark.sql import Window
+
+    fares = t.routes_cabin_types.where(F.col("start_date").isNotNull())
+    w = Window.partitionBy("route_id", "cabin_type_id").orderBy("start_date", "route_cabin_type_id")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    scanned = fares.withColumns({
+        "_open_before": F.max(F.col("end_date").isNull().cast("int")).over(earlier),
+        "_furthest_end": F.max("end_date").over(earlier),
+    })
+    overlaps = (F.col("_open_before") == 1) | (F.col("start_date") <= F.col("_furthest_end"))
+    return scanned.where(overlaps).select(
+        "route_cabin_type_id", "route_id", "cabin_type_id", "start_date", "end_date"
+    )
+
+
+FARE_PERIOD_OVERLAPS_SQL = """
+WITH f AS (
+  SELECT *, MAX(CASE WHEN end_date IS NULL THEN 1 ELSE 0 END) OVER w AS open_before,
+         MAX(end_date) OVER w AS furthest_end
+  FROM routes_cabin_types WHERE start_date IS NOT NULL
+  WINDOW w AS (PARTITION BY route_id, cabin_type_id ORDER BY start_date, route_cabin_type_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT route_cabin_type_id, route_id, cabin_type_id, start_date, end_date FROM f
+WHERE open_before = 1 OR start_date <= furthest_end
+"""

@@ -271,3 +271,16 @@ SELECT batch_date, CAST(COUNT(*) AS BIGINT) AS changes,
        SUM(CASE WHEN bad THEN 1 ELSE 0 END) = 0 AS accepted
 FROM v GROUP BY batch_date
 """
+
+
+def _ship_by_value() -> None:
+    """Functions of this module run on executors; pickle them by value so executors need not have
+    the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

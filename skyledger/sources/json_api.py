@@ -55,3 +55,16 @@ def parse_bodies(bodies: DataFrame, schema: T.StructType) -> DataFrame:
 def read_json_api(urls: DataFrame, schema: T.StructType, fetch: Fetch | None = None, url_col: str = "url") -> DataFrame:
     """A typed table from the JSON bodies of ``urls``."""
     return parse_bodies(fetch_bodies(urls, fetch, url_col), schema)
+
+
+def _ship_by_value() -> None:
+    """Functions of this module run on executors; pickle them by value so executors need not have
+    the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -29,3 +29,13 @@ def test_low_load_rows_are_count_plus_empty_flights(spark, sf001):
     counted = loads.low_load_flight_count(spark, sf001).first()["flight_count"]
     empty = listed.where("num_tickets_sold = 0").count()
     assert listed.count() == counted + empty
+
+
+def test_overbooked_flights(spark, sf001):
+    assert_matches_sql(loads.overbooked_flights(spark, sf001), loads.OVERBOOKED_FLIGHTS_SQL, sf001)
+
+
+def test_fare_period_overlaps(spark, sf001):
+    from skyledger.plans import rules
+
+    assert_matches_sql(rules.fare_period_overlaps(spark, sf001), rules.FARE_PERIOD_OVERLAPS_SQL, sf001, min_rows=0)
