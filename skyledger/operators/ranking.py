@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
-def top_n(df: DataFrame, n: int, order: Order, position: str | None = None) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order``; optionally numbered 1..n in ``position``."""
-    top = df.orderBy(*order).limit(n)
+def top_n(df: DataFrame, n: int, order: Order, position: str | None = None, offset: int = 0) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ``order`` after skipping ``offset`` rows (one page of an
+    ordering); optionally numbered in ``position`` from ``offset + 1``."""
+    ordered = df.orderBy(*order)
+    top = ordered.offset(offset).limit(n) if offset else ordered.limit(n)
     if position is None:
         return top
-    numbered = top.withColumn(position, F.row_number().over(Window.orderBy(*order)))
+    numbered = top.withColumn(position, F.row_number().over(Window.orderBy(*order)) + offset)
     return numbered.select(position, *[c for c in top.columns])
 
 

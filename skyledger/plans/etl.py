@@ -147,6 +147,35 @@ def custom_transform_step(
     return run_etl(t.spark, source, target or work_path(t.spark, "customers_tidy"), step)
 
 
+def _table_source(t: Tables, name: str) -> Source:
+    return Source("table", name) if t.root is None else Source("parquet", t.path(name))
+
+
+@airline_job
+def load_flights(t: Tables, target: str | None = None) -> DataFrame:
+    """The flights load: lenient date parse, flights dated 2016-2019 appended to ``target``."""
+    return run_etl(t.spark, _table_source(t, "flights"), target or work_path(t.spark, "flights_etl"), clean_flights)
+
+
+@airline_job
+def load_planes(t: Tables, target: str | None = None) -> DataFrame:
+    """The planes load: strict date parse (one bad date fails the load), appended to ``target``."""
+    return run_etl(t.spark, _table_source(t, "planes"), target or work_path(t.spark, "planes_etl"), clean_planes)
+
+
+@airline_job
+def load_tickets(t: Tables, target: str | None = None) -> DataFrame:
+    """The tickets load: strict purchase-date parse, appended to ``target``."""
+    return run_etl(t.spark, _table_source(t, "tickets"), target or work_path(t.spark, "tickets_etl"), clean_tickets)
+
+
+LOAD_FLIGHTS_SQL = """
+SELECT * FROM flights WHERE date >= DATE '2016-01-01' AND date < DATE '2020-01-01'
+"""
+LOAD_PLANES_SQL = "SELECT * FROM planes"
+LOAD_TICKETS_SQL = "SELECT * FROM tickets"
+
+
 def _ship_by_value() -> None:
     """Functions of this module run on executors; pickle them by value so executors need not have
     the package installed."""

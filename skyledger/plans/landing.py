@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import in_years
 from skyledger.functions.times import parse_time_of_day
+from skyledger.operators.changes import insert, update_from
 from skyledger.schema import FLIGHT_COLUMNS
 from skyledger.session import work_path
 from skyledger.sources.feed import (
@@ -63,15 +64,14 @@ def latest_feed_records(feed: DataFrame) -> DataFrame:
 
 def merge_flights(flights: DataFrame, winners: DataFrame) -> DataFrame:
     """Flights with a feed record take all six values from it (NULLs included); the others keep
-    their stored row; feed flights not stored are added."""
-    stored = flights.select(*FLIGHT_COLUMNS).withColumn("_stored", F.lit(True))
-    fresh = winners.select(*FLIGHT_COLUMNS).withColumn("_fresh", F.lit(True))
-    both = stored.alias("s").join(fresh.alias("f"), "flight_id", "full_outer")
-    take_feed = F.col("f._fresh").isNotNull()
-    return both.select(
-        "flight_id",
-        *[F.when(take_feed, F.col(f"f.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in FLIGHT_COLUMNS if c != "flight_id"],
-    )
+    their stored row; feed flights not stored are added. An update from the winners by key, then
+    an insert of the winners that matched no stored flight."""
+    stored = flights.select(*FLIGHT_COLUMNS)
+    fresh = winners.select(*FLIGHT_COLUMNS)
+    values = [c for c in FLIGHT_COLUMNS if c != "flight_id"]
+    updated = update_from("flights", stored, fresh, ["flight_id"], values)
+    new_rows = fresh.join(stored.select("flight_id"), "flight_id", "left_anti")
+    return insert("flights", updated.result, new_rows).result
 
 
 @airline_job

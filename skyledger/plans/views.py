@@ -142,6 +142,7 @@ def flights_by_city_gender(
     years: tuple[int, int] = (2016, 2017),
     n: int = 20,
     genders: tuple[str, str] = ("M", "F"),
+    offset: int = 0,
 ) -> DataFrame:
     """The ``n`` customer home cities with most distinct flights bought in ``years``, with the
     same count for male and female buyers. Cities whose tickets all lie in other years stay, with
@@ -171,7 +172,7 @@ def flights_by_city_gender(
         F.count_if(F.coalesce("_m", F.lit(False))).alias("male_flights"),
         F.count_if(F.coalesce("_f", F.lit(False))).alias("female_flights"),
     )
-    return top_n(per_city, n, [F.desc("total_flights"), F.asc("_city_key")]).select(
+    return top_n(per_city, n, [F.desc("total_flights"), F.asc("_city_key")], offset=offset).select(
         "city_name", "total_flights", "male_flights", "female_flights"
     )
 
@@ -311,3 +312,33 @@ SELECT city_name, num_flights_2016, num_flights_2017, num_customers, age_group F
   )
 ) WHERE rn <= 3
 """
+
+
+@airline_job
+def flights_by_city_gender_page(t: Tables, page: int = 2, size: int = 20) -> DataFrame:
+    """One page (1-based) of the cities-by-gender ranking, ``size`` cities per page."""
+    return flights_by_city_gender(t, n=size, offset=(page - 1) * size)
+
+
+FLIGHTS_BY_CITY_GENDER_PAGE_SQL = FLIGHTS_BY_CITY_GENDER_SQL.replace("LIMIT 20", "LIMIT 20 OFFSET 20")
+
+
+def register_views(t: Tables, as_of=AS_OF) -> list[str]:
+    """Publish the analytic views as temporary views of the session, by name, for SQL users."""
+    views = {
+        "youngest_customers": youngest_customers(t, as_of=as_of),
+        "top_routes_by_weekday": top_routes_by_weekday(t),
+        "flights_by_city_gender": flights_by_city_gender(t),
+        "top_cities_by_age_band": top_cities_by_age_band(t, as_of=as_of),
+        "city_age_by_year": city_age_by_year(t, as_of=as_of),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
+@airline_job
+def published_views(t: Tables) -> DataFrame:
+    """Publish the analytic views and read one back through the catalog, as a SQL user would."""
+    register_views(t)
+    return t.spark.sql("SELECT * FROM youngest_customers")
