@@ -35,13 +35,29 @@ def age_band(age: Column, bands=AGE_BANDS, rest: str = AGE_BAND_REST) -> Column:
     return expr.otherwise(rest)
 
 
+def _ranked_cities(t: Tables) -> DataFrame:
+    """The city dimension with each stored spelling's rank in name order (``_name_rank``). Large
+    aggregations carry the integer rank instead of the name, so they stay hash aggregations; the
+    smallest spelling of a group is the name of its smallest rank."""
+    from pyspark.sql import Window
+
+    return t.cities_states.select(
+        "city_state_id", "name", F.dense_rank().over(Window.orderBy("name")).alias("_name_rank")
+    )
+
+
+def _names_by_rank(t: Tables) -> DataFrame:
+    return _ranked_cities(t).select("_name_rank", "name").distinct()
+
+
 def _customer_cities(t: Tables, as_of, bands, rest) -> DataFrame:
-    """Customers with a known home city: customer_id, gender, age band and the city's name key."""
-    cities = t.cities_states.select("city_state_id", "name")
+    """Customers with a known home city: customer_id, gender, age band, the city's name key and
+    the rank of its spelling."""
+    cities = _ranked_cities(t)
     return t.customers.select(
         "customer_id", "gender", "city_state_id",
         age_band(year_diff("birth_date", as_of), bands, rest).alias("age_group"),
-    ).join(cities, "city_state_id").withColumn("_city_key", norm_text("name"))
+    ).join(cities, "city_state_id").withColumn("_city_key", norm_text("name")).drop("name")
 
 
 # ---------------------------------------------------------------- youngest customers
@@ -156,25 +172,27 @@ def flights_by_city_gender(
         .agg(F.max(F.coalesce("_in", F.lit(False))).alias("_in"))
     )
     people = _customer_cities(t, AS_OF, AGE_BANDS, AGE_BAND_REST).select(
-        "customer_id", "name", "_city_key", norm_text("gender").alias("_g")
+        "customer_id", "_name_rank", "_city_key", norm_text("gender").alias("_g")
     )
     joined = pairs.join(people, "customer_id")
     counted = F.col("_in") & F.col("flight_id").isNotNull()
     per_flight = joined.groupBy("_city_key", "flight_id").agg(
-        F.min("name").alias("name"),
+        F.min("_name_rank").alias("_name_rank"),
         F.max(counted).alias("_any"),
         F.max(counted & (F.col("_g") == male)).alias("_m"),
         F.max(counted & (F.col("_g") == female)).alias("_f"),
     )
     per_city = per_flight.groupBy("_city_key").agg(
-        F.min("name").alias("city_name"),
+        F.min("_name_rank").alias("_name_rank"),
         F.count_if(F.coalesce("_any", F.lit(False))).alias("total_flights"),
         F.count_if(F.coalesce("_m", F.lit(False))).alias("male_flights"),
         F.count_if(F.coalesce("_f", F.lit(False))).alias("female_flights"),
     )
-    return top_n(per_city, n, [F.desc("total_flights"), F.asc("_city_key")], offset=offset).select(
-        "city_name", "total_flights", "male_flights", "female_flights"
+    best = top_n(per_city, n, [F.desc("total_flights"), F.asc("_city_key")], offset=offset)
+    named = best.join(_names_by_rank(t), "_name_rank").select(
+        F.col("name").alias("city_name"), "total_flights", "male_flights", "female_flights", "_city_key"
     )
+    return named.orderBy(F.desc("total_flights"), F.asc("_city_key")).drop("_city_key")
 
 
 FLIGHTS_BY_CITY_GENDER_SQL = """
@@ -217,18 +235,20 @@ def top_cities_by_age_band(
     """For each customer age band, home cities ranked by distinct customers and then distinct
     flights flown in ``years``; cities sharing both counts share a rank (ties kept, gaps after)."""
     people = _customer_cities(t, as_of, AGE_BANDS, AGE_BAND_REST).select(
-        "customer_id", "age_group", "name", "_city_key"
+        "customer_id", "age_group", "_name_rank", "_city_key"
     )
     joined = _flown_pairs(t, years).join(people, "customer_id")
     per_city = joined.groupBy("age_group", "_city_key").agg(
-        F.min("name").alias("city_name"),
+        F.min("_name_rank").alias("_name_rank"),
         F.count_distinct("customer_id").alias("number_of_customers"),
         F.count_distinct("flight_id").alias("number_of_flights"),
     )
     ranked = top_n_per_group(
         per_city, ["age_group"], [F.desc("number_of_customers"), F.desc("number_of_flights")], n, ties=True
     )
-    return ranked.select("city_name", "number_of_customers", "number_of_flights", "age_group")
+    return ranked.join(_names_by_rank(t), "_name_rank").select(
+        F.col("name").alias("city_name"), "number_of_customers", "number_of_flights", "age_group"
+    )
 
 
 _AGE_JOIN_SQL = """
@@ -276,15 +296,16 @@ def city_age_by_year(
         .agg(F.count_distinct("ticket_id").alias("n"))
     )
     people = _customer_cities(t, as_of, AGE_BANDS_LONG, AGE_BAND_LONG_REST).select(
-        "customer_id", "age_group", "name", "_city_key"
+        "customer_id", "age_group", "_name_rank", "_city_key"
     )
     joined = per_customer_year.join(people, "customer_id")
     per_city = joined.groupBy("age_group", "_city_key").agg(
-        F.min("name").alias("city_name"),
+        F.min("_name_rank").alias("_name_rank"),
         F.sum(F.when(F.col("flight_year") == first, F.col("n")).otherwise(0)).alias(f"num_flights_{first}"),
         F.sum(F.when(F.col("flight_year") == last, F.col("n")).otherwise(0)).alias(f"num_flights_{last}"),
         F.count_distinct("customer_id").alias("num_customers"),
     )
+    per_city = per_city.join(_names_by_rank(t), "_name_rank").withColumnRenamed("name", "city_name")
     order = [
         F.desc("num_customers"), F.desc(f"num_flights_{first}"), F.desc(f"num_flights_{last}"),
         F.asc("city_name"),
