@@ -14,8 +14,8 @@ The feed is applied per ticket without any global ordering:
   A window per ticket, ordered by change_id, gives that state with built-in expressions, and the
   final row is the after image of the last applied INSERT or UPDATE.
 * Updates that rewrite a ticket_id link two ids. The ids linked by such updates form connected
-  components (found with iterative label propagation); each component's changes are replayed in
-  order by a pandas function over that component only.
+  components (found with iterative label propagation). Their changes are hash-partitioned by
+  component and sorted, and one pandas pass per partition replays each component in order.
 """
 
 from __future__ import annotations
@@ -99,39 +99,61 @@ _FOLD_SCHEMA = T.StructType(
 )
 
 
-def _replay(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay one component's changes in order over its initial rows."""
-    for pdf in groups:
-        pdf = pdf.sort_values(["_order", "change_id"], kind="stable")
-        state: dict[int, dict] = {}
-        out = []
-        for rec in pdf.to_dict("records"):
-            row = {c: rec[c] for c in TICKET_COLUMNS}
-            op = rec["operation"]
-            if op is None:
-                state[rec["ticket_id"]] = row
-                continue
-            src, dst = rec["src"], rec["dst"]
-            if op == "INSERT":
-                ok = dst not in state
-                if ok:
-                    state[dst] = row
-            elif op == "DELETE":
-                ok = src in state
-                if ok:
-                    del state[src]
-            else:
-                ok = src in state and (dst == src or dst not in state)
-                if ok:
-                    del state[src]
-                    state[dst] = row
-            if not ok:
-                reason = "ticket_id exists" if op == "INSERT" or src in state else "target absent"
-                out.append({"_kind": "skip", "change_id": rec["change_id"], "operation": op, "reason": reason,
-                            **{c: None for c in TICKET_COLUMNS}, "ticket_id": src if op != "INSERT" else dst})
-        for row in state.values():
-            out.append({"_kind": "row", "change_id": None, "operation": None, "reason": None, **row})
-        yield pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
+def _fold(pdf: pd.DataFrame, out: list[dict]) -> None:
+    """Replay one component's changes in order over its initial rows, appending the resulting rows
+    and the skipped changes to ``out``."""
+    state: dict[int, dict] = {}
+    for rec in pdf.sort_values(["_order", "change_id"], kind="stable").to_dict("records"):
+        row = {c: rec[c] for c in TICKET_COLUMNS}
+        op = rec["operation"]
+        if op is None:
+            state[rec["ticket_id"]] = row
+            continue
+        src, dst = rec["src"], rec["dst"]
+        if op == "INSERT":
+            ok = dst not in state
+            if ok:
+                state[dst] = row
+        elif op == "DELETE":
+            ok = src in state
+            if ok:
+                del state[src]
+        else:
+            ok = src in state and (dst == src or dst not in state)
+            if ok:
+                del state[src]
+                state[dst] = row
+        if not ok:
+            reason = "ticket_id exists" if op == "INSERT" or src in state else "target absent"
+            out.append({"_kind": "skip", "change_id": rec["change_id"], "operation": op, "reason": reason,
+                        **{c: None for c in TICKET_COLUMNS}, "ticket_id": src if op != "INSERT" else dst})
+    for row in state.values():
+        out.append({"_kind": "row", "change_id": None, "operation": None, "reason": None, **row})
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replay the components of one partition. Rows arrive sorted by component, so a component is
+    complete once the next one starts; the last component of a batch waits for the next batch."""
+    carry: pd.DataFrame | None = None
+
+    def fold_all(pdf: pd.DataFrame) -> pd.DataFrame:
+        out: list[dict] = []
+        for _, group in pdf.groupby("component", sort=False):
+            _fold(group, out)
+        return pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
+
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = pdf["component"].iloc[-1]
+        tail = pdf["component"] == last
+        carry = pdf[tail]
+        if (~tail).any():
+            yield fold_all(pdf[~tail])
+    if carry is not None and not carry.empty:
+        yield fold_all(carry)
 
 
 def _linked_apply(tickets: DataFrame, changes: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -145,7 +167,12 @@ def _linked_apply(tickets: DataFrame, changes: DataFrame, components: DataFrame)
         F.lit(None).cast("string").alias("operation"), F.lit(None).cast("bigint").alias("src"),
         F.lit(None).cast("bigint").alias("dst"), *TICKET_COLUMNS,
     )
-    replayed = touched.unionByName(initial).groupBy("component").applyInPandas(_replay, _FOLD_SCHEMA)
+    replayed = (
+        touched.unionByName(initial)
+        .repartition("component")
+        .sortWithinPartitions("component", "_order", "change_id")
+        .mapInPandas(_replay, _FOLD_SCHEMA)
+    )
     rows = replayed.where(F.col("_kind") == "row").select(*TICKET_COLUMNS)
     skipped = replayed.where(F.col("_kind") == "skip").select("change_id", "operation", "ticket_id", "reason")
     return rows, skipped
@@ -154,7 +181,7 @@ def _linked_apply(tickets: DataFrame, changes: DataFrame, components: DataFrame)
 def apply_ticket_changes(tickets: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tickets table after the change feed, and the changes that were skipped."""
     base = tickets.dropDuplicates(["ticket_id"]).select(*TICKET_COLUMNS)
-    everything = _prepared(changes)
+    everything = _prepared(changes).cache()
     malformed = everything.where(~F.col("complete")).select(
         "change_id", "operation", F.coalesce("src", "dst").alias("ticket_id"), F.lit("image missing").alias("reason")
     )
