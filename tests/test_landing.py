@@ -74,7 +74,7 @@ def test_csv_load_matches_brute_force(spark, sf001):
     assert len(rows) > 0
 
 
-def brute_force_dump(root: str) -> list[tuple]:
+def brute_force_dump(root: str, with_received: bool = False) -> list[tuple]:
     feed = _feed(root)
     feed = feed[feed.file_name.str.endswith(".sql")]
     out = []
@@ -89,9 +89,10 @@ def brute_force_dump(root: str) -> list[tuple]:
             vals.append(None if tok == "NULL" else (re.search(r"'([^']*)'", tok)[1] if "'" in tok else tok))
         rec = dict(zip(cols, vals))
         d = rec.get("date")
-        out.append((_int(rec.get("flight_id")), dt.date.fromisoformat(d) if d else None,
-                    _time(rec.get("start_time_actual")), _time(rec.get("end_time_actual")),
-                    _int(rec.get("route_id")), _int(rec.get("plane_id")), row.file_name, row.line_no))
+        item = (_int(rec.get("flight_id")), dt.date.fromisoformat(d) if d else None,
+                _time(rec.get("start_time_actual")), _time(rec.get("end_time_actual")),
+                _int(rec.get("route_id")), _int(rec.get("plane_id")), row.file_name, row.line_no)
+        out.append(item + (row.received_at.to_pydatetime(),) if with_received else item)
     return sorted(out, key=repr)
 
 
@@ -128,3 +129,79 @@ def test_conformance_flags_bad_fields(spark, sf001):
             assert _date(r.value) is None or "/" in r.value
         if r.column_name in ("route_id", "plane_id", "flight_id"):
             assert _int(r.value) is None or abs(_int(r.value)) > 2**31
+
+
+def test_upsert_matches_brute_force(spark, sf001, scratch):
+    csv_rows = brute_force_csv_all(sf001)
+    dump_rows = brute_force_dump(sf001, with_received=True)
+    records = {}
+    for rec in csv_rows + dump_rows:
+        fid = rec[0]
+        if fid is None:
+            continue
+        rank = (rec[8], rec[6], rec[7])
+        if fid not in records or rank > records[fid][0]:
+            records[fid] = (rank, rec[:6])
+    stored = run_duckdb("SELECT * FROM flights", sf001)
+    want = {}
+    for r in stored.itertuples():
+        want[r.flight_id] = (r.flight_id, r.date, *(None if pd.isna(v) else int(v) for v in (r.start_time_actual, r.end_time_actual, r.route_id, r.plane_id)))
+        want[r.flight_id] = tuple(None if (isinstance(v, float) and v != v) or v is pd.NaT else v for v in want[r.flight_id])
+    for fid, (_, values) in records.items():
+        want[fid] = values
+    got = {r.flight_id: tuple(r) for r in landing.flight_feed_upsert(spark, sf001, target=f"{scratch}/m").collect()}
+    assert set(got) == set(want)
+    for fid in want:
+        assert got[fid] == want[fid], fid
+
+
+def brute_force_csv_all(root: str) -> list[tuple]:
+    """CSV flight rows without the date filter, with the source delivery time last."""
+    feed = _feed(root)
+    feed = feed[feed.file_name.str.endswith(".csv")]
+    out = []
+    for (name, received), lines in feed.groupby(["file_name", "received_at"]):
+        header = None
+        for row in lines.sort_values("line_no").itertuples():
+            cells = [c.strip() or None for c in next(csv.reader(io.StringIO(row.line)))]
+            if row.line_no == 1:
+                header = cells
+                continue
+            rec = dict(zip(header, cells))
+            out.append((_int(rec.get("flight_id")), _date(rec.get("date")), _time(rec.get("start_time_actual")),
+                        _time(rec.get("end_time_actual")), _int(rec.get("route_id")), _int(rec.get("plane_id")),
+                        name, row.line_no, received.to_pydatetime()))
+    return out
+
+
+def test_conformance_matches_brute_force(spark, sf001):
+    feed = _feed(sf001)
+    feed = feed[feed.file_name.str.endswith(".csv")]
+    want = set()
+    int_ok = lambda t, bits: bool(re.fullmatch(r"[+-]?\d+", t)) and -(2 ** (bits - 1)) <= int(t) < 2 ** (bits - 1)
+    for (name, _), lines in feed.groupby(["file_name", "received_at"]):
+        header = None
+        for row in lines.sort_values("line_no").itertuples():
+            cells = [c.strip() or None for c in next(csv.reader(io.StringIO(row.line)))]
+            if row.line_no == 1:
+                header = cells
+                continue
+            for col, text in zip(header, cells):
+                if text is None or col == "remarks":
+                    continue
+                if col == "flight_id":
+                    ok = int_ok(text, 64)
+                elif col in ("route_id", "plane_id"):
+                    ok = int_ok(text, 32)
+                elif col == "date":
+                    try:
+                        ok = bool(re.fullmatch(r"\d{4}-\d{2}-\d{2}", text)) and dt.date.fromisoformat(text) is not None
+                    except ValueError:
+                        ok = False
+                else:
+                    m = re.fullmatch(r"(\d{1,2}):(\d{2}):(\d{2})", text)
+                    ok = bool(m) and int(m[1]) <= 23 and int(m[2]) <= 59 and int(m[3]) <= 59
+                if not ok:
+                    want.add((name, row.line_no, col, text))
+    got = {tuple(r) for r in landing.feed_field_conformance(spark, sf001).collect()}
+    assert got == want

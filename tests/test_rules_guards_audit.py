@@ -140,3 +140,34 @@ def test_audit_null_safe_logs_null_transitions(spark):
     assert plain[0].aud_time == 8 * 3600 + 30 * 60 + 5
     safe = audit.audit_entries(changes, row_schema, "planes", null_safe=True).collect()
     assert sorted(r.aud_column for r in safe) == ["brand", "capacity"]
+
+
+def _json_value(v):
+    import datetime as _dt
+    from decimal import Decimal as _D
+
+    if v is None or v != v:
+        return "null"
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        v = v.item()
+    if isinstance(v, _D):
+        return f"{v:.2f}"
+    if isinstance(v, (_dt.date, _dt.datetime)):
+        return '"' + v.strftime("%Y-%m-%d") + '"'
+    return str(int(v))
+
+
+def test_row_images_match_brute_force(spark, sf001):
+    from skyledger.schema import TICKET_COLUMNS
+
+    changes = run_duckdb("SELECT DISTINCT change_id, operation, ticket_id, before, after FROM ticket_changes", sf001)
+
+    def image(img):
+        if img is None:
+            return None
+        return "{" + ",".join(f'"{c}":{_json_value(img[c])}' for c in TICKET_COLUMNS) + "}"
+
+    want = {r.change_id: (r.operation, r.ticket_id, image(r.before), image(r.after)) for r in changes.itertuples()}
+    got = {r.change_id: (r.operation, r.ticket_id, r.before_row, r.after_row)
+           for r in audit.ticket_audit_row_images(spark, sf001).collect()}
+    assert got == want

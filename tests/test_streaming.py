@@ -113,3 +113,26 @@ def test_guarded_ingest_stream(spark, sf001, scratch):
     lines = spark.read.parquet(f"{sf001}/flight_feed.parquet").dropDuplicates(["file_name", "line_no", "received_at"])
     want_lines = lines.join(rejected, ["file_name", "received_at"], "left_semi").count()
     assert (0 if quarantined is None else quarantined.count()) == want_lines
+
+
+def test_audit_stream_survives_restart_and_late_replays(spark, sf001, scratch):
+    src = split_table(spark, sf001, f"{scratch}/all", "ticket_changes", 4, "change_id")
+    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    live = f"{scratch}/live/ticket_changes.parquet"
+    os.makedirs(live)
+    for f in files[:2]:
+        shutil.copy(f"{src}/{f}", live)
+    land_in_order(live)
+    jobs.ticket_audit_stream(spark, f"{scratch}/live", f"{scratch}/w", files_per_batch=1)
+    # Replays of changes already audited arrive with the rest of the feed, after a restart.
+    spark.read.parquet(f"{src}/{files[1]}").limit(40).write.parquet(f"{scratch}/replays")
+    for f in files[2:]:
+        shutil.copy(f"{src}/{f}", live)
+    for f in os.listdir(f"{scratch}/replays"):
+        if f.endswith(".parquet"):
+            shutil.copy(f"{scratch}/replays/{f}", f"{live}/zz-{f}")
+    land_in_order(live)
+    got = jobs.ticket_audit_stream(spark, f"{scratch}/live", f"{scratch}/w", files_per_batch=1)
+    want = audit.ticket_audit_log(spark, sf001).drop("aud_id")
+    cols = jobs.AUDIT_STREAM_COLUMNS
+    assert _rows(got, cols) == _rows(want.select(*cols), cols)
