@@ -11,8 +11,9 @@ The feed is applied per ticket without any global ordering:
 * Most tickets are only ever changed under their own id. For those, whether a ticket exists before a
   change depends only on its latest earlier INSERT or DELETE (an INSERT leaves the ticket present
   whether or not it applied; a DELETE leaves it absent; an UPDATE changes nothing about presence).
-  A window per ticket, ordered by change_id, gives that state with built-in expressions, and the
-  final row is the after image of the last applied INSERT or UPDATE.
+  Windows over change_id blocks of each ticket give that state with built-in expressions (a busy
+  ticket's history is split across tasks), and the final row is the after image of the last
+  applied INSERT or UPDATE.
 * Updates that rewrite a ticket_id link two ids. The ids linked by such updates form connected
   components (found with iterative label propagation). Their changes are hash-partitioned by
   component and sorted, and one pandas pass per partition replays each component in order.
@@ -61,15 +62,43 @@ def _prepared(changes: DataFrame) -> DataFrame:
     )
 
 
+#: Width of the change_id blocks that split one ticket's history across tasks.
+BLOCK = 1_000_000
+
+
+def _presence_before(keyed: DataFrame, marker) -> DataFrame:
+    """Adds ``_present``: whether the ticket exists just before each change, i.e. its latest
+    earlier INSERT (present) or DELETE (absent), else whether it was in the initial table.
+
+    A ticket's history is cut into change_id blocks: each block is scanned by its own task, and
+    starts from the last marker of the ticket's earlier blocks, taken from one summary row per
+    (ticket, block). A ticket changed a billion times is therefore still spread over many tasks."""
+    blocked = keyed.withColumn("_blk", F.floor(F.col("change_id") / BLOCK)).withColumn("_marker", marker)
+    summary = blocked.groupBy("key", "_blk").agg(
+        F.max_by("_marker", F.when(F.col("_marker").isNotNull(), F.col("change_id"))).alias("_blk_last")
+    )
+    carried = summary.withColumn(
+        "_carry",
+        F.last("_blk_last", ignorenulls=True).over(
+            Window.partitionBy("key").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    ).select("key", "_blk", "_carry")
+    within = F.last("_marker", ignorenulls=True).over(
+        Window.partitionBy("key", "_blk").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        blocked.join(carried, ["key", "_blk"])
+        .withColumn("_present", F.coalesce(within, F.col("_carry"), F.col("_initial").isNotNull()))
+        .drop("_blk", "_carry", "_marker")
+    )
+
+
 def _simple_apply(tickets: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Final rows and skipped changes for tickets changed only under their own id."""
     initial = tickets.select("ticket_id", F.lit(True).alias("_initial"))
     keyed = changes.join(initial, changes["key"] == initial["ticket_id"], "left").drop("ticket_id")
-    w = Window.partitionBy("key").orderBy("change_id")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     marker = F.when(F.col("operation") == "INSERT", F.lit(True)).when(F.col("operation") == "DELETE", F.lit(False))
-    present_before = F.coalesce(F.last(marker, ignorenulls=True).over(earlier), F.col("_initial").isNotNull())
-    stated = keyed.withColumn("_present", present_before)
+    stated = _presence_before(keyed, marker)
     applied = F.when(F.col("operation") == "INSERT", ~F.col("_present")).otherwise(F.col("_present"))
     stated = stated.withColumn("_applied", applied)
     skipped = stated.where(~F.col("_applied")).select(

@@ -125,3 +125,15 @@ def test_rejected_days_change_nothing(spark, sf001, scratch):
     )
     written = spark.read.parquet(f"{scratch}/tickets")
     assert written.join(inserted, "ticket_id", "left_semi").count() == 0
+
+
+def test_block_split_matches_single_block(spark, monkeypatch):
+    """Tiny blocks (every change its own block) give the same result as one block per ticket."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    t = Tables(spark, root)
+    whole_rows, whole_skips = tc.apply_ticket_changes(t.tickets, t.ticket_changes)
+    want = (sorted(map(tuple, whole_rows.collect()), key=repr), sorted(r.change_id for r in whole_skips.collect()))
+    monkeypatch.setattr(tc, "BLOCK", 1)
+    rows, skips = tc.apply_ticket_changes(t.tickets, t.ticket_changes)
+    got = (sorted(map(tuple, rows.collect()), key=repr), sorted(r.change_id for r in skips.collect()))
+    assert got == want
