@@ -90,15 +90,19 @@ def read_only_guard_for(change: Change) -> Guard:
 @airline_job
 def plane_read_only_guard(t: Tables) -> DataFrame:
     """The planes table is read-only: this job proposes the routine changes a fleet team makes
-    (fill missing brands with the declared default, correct the model of plane 321, retire planes
-    without a usable capacity, register nothing new) and returns what the guard rejects for each:
-    every touched row, and the statement itself even when it touches no row."""
+    (fill missing brands with the declared default, move first-use dates that precede fabrication
+    to the fabrication date, retire planes without a usable capacity, an insert of no rows) and
+    returns what the guard rejects for each: every touched row, and the statement itself even when
+    it touches no row."""
     from skyledger.operators.changes import insert, update_where
 
     planes = t.planes
     changes = [
         update_where("planes", planes, F.col("brand").isNull(), {"brand": F.lit("Unknown")}),
-        update_where("planes", planes, F.col("plane_id") == 321, {"model": F.lit("A320")}),
+        update_where(
+            "planes", planes, F.col("first_use_date") < F.col("fabrication_date"),
+            {"first_use_date": F.col("fabrication_date")},
+        ),
         delete("planes", planes, F.coalesce(F.col("capacity"), F.lit(0)) <= 0),
         insert("planes", planes, planes.where(F.lit(False))),
     ]
