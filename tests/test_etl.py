@@ -3,7 +3,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
