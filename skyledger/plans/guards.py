@@ -21,6 +21,7 @@ from skyledger.operators.changes import (
     Guard,
     apply_all_or_nothing,
     delete,
+    insert,
 )
 from skyledger.operators.quality import still_referenced
 from skyledger.session import work_path
@@ -45,10 +46,21 @@ def flight_date_guard_for(rows: DataFrame, years: tuple[int, int] = (2016, 2019)
     return Guard("flight_date", FLIGHT_DATE_MESSAGE, flight_date_violations(rows, years))
 
 
+def record_rejection(spark, target: str, rule: str, message: str) -> None:
+    """Record a rejected write (rule and message) in the rejection log at ``target``."""
+    spark.createDataFrame([(rule, message)], "rule string, message string").write.mode("append").parquet(target)
+
+
 @airline_job
-def flight_date_guard(t: Tables, years: tuple[int, int] = (2016, 2019)) -> DataFrame:
-    """The flights table offered as one write: the rows whose date falls outside ``years``. Any
-    such row rejects the batch with the flight-date message (see :func:`write_flights_guarded`)."""
+def flight_date_guard(t: Tables, years: tuple[int, int] = (2016, 2019), target: str | None = None) -> DataFrame:
+    """The flights table offered as one write to ``target``: written whole when every date lies
+    within ``years`` (a NULL date passes), else rejected whole with the flight-date message and the
+    rejection recorded. Returns the violating rows."""
+    target = target or work_path(t.spark, "flights_guarded")
+    try:
+        write_flights_guarded(t.flights, target, years)
+    except ChangeRejected as rejected:
+        record_rejection(t.spark, f"{target}_rejections", rejected.rule, rejected.message)
     return flight_date_violations(t.flights, years)
 
 
@@ -94,7 +106,7 @@ def plane_read_only_guard(t: Tables) -> DataFrame:
     to the fabrication date, retire planes without a usable capacity, an insert of no rows) and
     returns what the guard rejects for each: every touched row, and the statement itself even when
     it touches no row."""
-    from skyledger.operators.changes import insert, update_where
+    from skyledger.operators.changes import update_where
 
     planes = t.planes
     changes = [
@@ -138,7 +150,14 @@ def customer_name_length_guard(t: Tables, stored_before: dt.date = dt.date(2019,
     c = t.customers
     stored = c.where(F.col("start_date") < F.lit(stored_before))
     batch = c.where(~F.coalesce(F.col("start_date") < F.lit(stored_before), F.lit(False)))
-    return name_length_violations(batch, stored)
+    found = name_length_violations(batch, stored)
+    target = work_path(t.spark, "customers_guarded")
+    change = insert("customers", stored, batch)
+    try:
+        apply_all_or_nothing(change, [Guard("name_length", NAME_LENGTH_MESSAGE, found)], target)
+    except ChangeRejected as rejected:
+        record_rejection(t.spark, f"{target}_rejections", rejected.rule, rejected.message)
+    return found
 
 
 CUSTOMER_NAME_LENGTH_GUARD_SQL = """
@@ -188,9 +207,13 @@ def ticket_updates(changes: DataFrame) -> DataFrame:
 
 
 @airline_job
-def ticket_fare_guard(t: Tables, tolerance: str = "0.2") -> DataFrame:
-    """Ticket price updates of the change feed that the list-fare guard rejects."""
-    return fare_guard_violations(ticket_updates(t.ticket_changes), t.flights, t.routes_cabin_types, tolerance)
+def ticket_fare_guard(t: Tables, tolerance: str = "0.2", target: str | None = None) -> DataFrame:
+    """Ticket price updates of the change feed that the list-fare guard rejects. Each rejected
+    change is recorded with the fare message in the rejection log at ``target``."""
+    found = fare_guard_violations(ticket_updates(t.ticket_changes), t.flights, t.routes_cabin_types, tolerance)
+    log = found.select("change_id", "ticket_id", "new_price", F.lit(FARE_MESSAGE).alias("message"))
+    log.write.mode("append").parquet(target or work_path(t.spark, "fare_rejections"))
+    return found
 
 
 TICKET_FARE_GUARD_SQL = """
@@ -215,10 +238,9 @@ def old_flights(flights: DataFrame, years: tuple[int, int] = (2016, 2019)) -> Da
     return flights.where(F.col("date").isNotNull() & ~in_years("date", *years))
 
 
-@airline_job
-def flight_purge_blocked(t: Tables, years: tuple[int, int] = (2016, 2019)) -> DataFrame:
+def purge_blockers(t: Tables, years: tuple[int, int] = (2016, 2019)) -> DataFrame:
     """Flights dated outside ``years`` that tickets still reference, with how many distinct
-    tickets do. Any such flight blocks the purge (no key cascades)."""
+    tickets do."""
     removed = old_flights(t.flights, years).select("flight_id", "date")
     blocking = still_referenced(removed, "flight_id", t.tickets, "flight_id")
     counts = (
@@ -229,6 +251,19 @@ def flight_purge_blocked(t: Tables, years: tuple[int, int] = (2016, 2019)) -> Da
     return blocking.join(counts, "flight_id")
 
 
+@airline_job
+def flight_purge_blocked(t: Tables, years: tuple[int, int] = (2016, 2019), target: str | None = None) -> DataFrame:
+    """Try to purge the flights dated outside ``years``: a flight still referenced by a ticket
+    blocks the delete (no key cascades), and then the whole delete is rejected and recorded;
+    otherwise the new flights table is written to ``target``. Returns the blocking flights."""
+    target = target or work_path(t.spark, "flights_purged")
+    try:
+        purge_old_flights(t, target, years)
+    except ChangeRejected as rejected:
+        record_rejection(t.spark, f"{target}_rejections", rejected.rule, rejected.message)
+    return purge_blockers(t, years)
+
+
 FLIGHT_PURGE_BLOCKED_SQL = """
 SELECT f.flight_id, f.date, CAST(COUNT(DISTINCT t.ticket_id) AS BIGINT) AS referencing_tickets
 FROM flights f JOIN tickets t ON t.flight_id = f.flight_id
@@ -241,7 +276,7 @@ def purge_old_flights(t: Tables, target: str | None = None, years: tuple[int, in
     """Delete flights dated outside ``years``, all or nothing: if any is still referenced by a
     ticket the delete is rejected whole; otherwise the new flights table is written to ``target``."""
     change = delete("flights", t.flights, F.col("date").isNotNull() & ~in_years("date", *years))
-    blockers = flight_purge_blocked(t, years=years)
+    blockers = purge_blockers(t, years)
     guard = Guard("restrict_delete", PURGE_MESSAGE, blockers)
     return apply_all_or_nothing(change, [guard], target or work_path(t.spark, "flights"))
 

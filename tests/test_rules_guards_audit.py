@@ -171,3 +171,19 @@ def test_row_images_match_brute_force(spark, sf001):
     got = {r.change_id: (r.operation, r.ticket_id, r.before_row, r.after_row)
            for r in audit.ticket_audit_row_images(spark, sf001).collect()}
     assert got == want
+
+
+def test_guard_jobs_perform_their_writes(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    blockers = guards.flight_purge_blocked(t, target=f"{scratch}/purged")
+    assert blockers.count() > 0
+    log = spark.read.parquet(f"{scratch}/purged_rejections").collect()
+    assert [r.message for r in log] == [guards.PURGE_MESSAGE]
+    violations = guards.flight_date_guard(t, target=f"{scratch}/dated")
+    assert violations.count() > 0
+    assert spark.read.parquet(f"{scratch}/dated_rejections").first().message == guards.FLIGHT_DATE_MESSAGE
+    import os
+
+    assert not os.path.exists(f"{scratch}/dated") or not any(f.endswith(".parquet") for f in os.listdir(f"{scratch}/dated"))
+    found = guards.ticket_fare_guard(t, target=f"{scratch}/fares")
+    assert spark.read.parquet(f"{scratch}/fares").count() == found.count()
