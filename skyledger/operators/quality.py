@@ -38,6 +38,14 @@ def check(df: DataFrame, table: str, rule: str, predicate: Column, key: str) ->
     return violations(df.where(~predicate), table, rule, key)
 
 
+def checks(df: DataFrame, table: str, predicates: dict[str, Column], key: str) -> DataFrame:
+    """All of a table's check rules in one scan: each row yields the names of the rules whose
+    predicate is FALSE (NULL passes), then one distinct per (rule, key)."""
+    failed = F.array(*[F.when(~pred, F.lit(rule)) for rule, pred in predicates.items()])
+    hits = df.select(F.col(key).cast("string").alias("row_key"), F.explode(F.array_compact(failed)).alias("rule_name"))
+    return hits.select(F.lit(table).alias("table_name"), "rule_name", "row_key").distinct()
+
+
 def not_null(df: DataFrame, table: str, columns: Sequence[str], key: str) -> DataFrame:
     """Rows missing any required value, one rule per column (``<column>_not_null``)."""
     parts = [violations(df.where(F.col(c).isNull()), table, f"{c}_not_null", key) for c in columns]
@@ -100,6 +108,50 @@ def orphans(child: DataFrame, child_key: str, column: str, parent: DataFrame, pa
     return hits.select(F.col("_key").cast("string").alias("row_key"), F.col("_v").alias("missing_value")).distinct()
 
 
+def orphans_of(tables: dict[str, DataFrame], references: Sequence[Reference], keys: dict[str, str]) -> DataFrame:
+    """Orphans of many foreign keys at once: ``(child_table, child_column, row_key, missing_value)``.
+
+    Each child table is scanned once: its reference columns are unpivoted to (column, value) rows.
+    All referenced values are reduced to distinct (child table, column, value) with a map-side
+    combine, anti-joined once with the union of parent keys, and only the missing values are joined
+    back to the child rows."""
+    by_child: dict[str, list[Reference]] = {}
+    for ref in references:
+        by_child.setdefault(ref.child_table, []).append(ref)
+    long_parts = []
+    for child, refs in by_child.items():
+        cells = F.array(*[
+            F.struct(F.lit(r.child_column).alias("child_column"), F.col(r.child_column).cast("bigint").alias("value"))
+            for r in refs
+        ])
+        long_parts.append(
+            tables[child].select(
+                F.lit(child).alias("child_table"), F.col(keys[child]).cast("string").alias("row_key"), F.inline(cells)
+            ).where(F.col("value").isNotNull())
+        )
+    refs_long = _union(long_parts)
+    targets = {(r.parent_table, r.parent_column) for r in references}
+    parent_keys = _union([
+        tables[p].select(F.lit(p).alias("parent_table"), F.lit(c).alias("parent_column"), F.col(c).cast("bigint").alias("value"))
+        .where(F.col("value").isNotNull())
+        for p, c in sorted(targets)
+    ]).distinct()
+    mapping = refs_long.sparkSession.createDataFrame(
+        [(r.child_table, r.child_column, r.parent_table, r.parent_column) for r in references],
+        "child_table string, child_column string, parent_table string, parent_column string",
+    )
+    referenced = refs_long.select("child_table", "child_column", "value").distinct()
+    missing = (
+        referenced.join(F.broadcast(mapping), ["child_table", "child_column"])
+        .join(parent_keys, ["parent_table", "parent_column", "value"], "left_anti")
+        .select("child_table", "child_column", "value")
+    )
+    hits = refs_long.join(missing, ["child_table", "child_column", "value"], "left_semi")
+    return hits.select(
+        "child_table", "child_column", "row_key", F.col("value").alias("missing_value")
+    ).distinct()
+
+
 def still_referenced(removed: DataFrame, key: str, child: DataFrame, child_column: str) -> DataFrame:
     """Removed parent rows that a child row still references (no key cascades)."""
     return removed.join(

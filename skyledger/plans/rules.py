@@ -20,7 +20,8 @@ from skyledger.functions.times import LAST_TIME_OF_DAY
 from skyledger.operators.quality import (
     Reference,
     check,
-    orphans,
+    checks,
+    orphans_of,
     primary_key,
     union_all,
     unique,
@@ -31,10 +32,6 @@ from skyledger.tables import Tables, airline_job
 GENDERS = ["m", "f"]
 
 
-def _gender_check(df: DataFrame, table: str, key: str) -> DataFrame:
-    return check(df, table, "gender_check", norm_text("gender").isin(GENDERS), key)
-
-
 @airline_job
 def rules_employees(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Unique id and ssn; gender M or F; hired before ``as_of``; phone1 at most 50 characters;
@@ -44,11 +41,13 @@ def rules_employees(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     return union_all([
         unique(e, "employees", "employee_id_unique", "employee_id", key),
         unique(e, "employees", "ssn_unique", "ssn", key, nulls_collide=True, case_insensitive=True),
-        _gender_check(e, "employees", key),
-        check(e, "employees", "hire_date_check", F.col("hire_date").cast("timestamp_ntz") < as_of_literal(as_of), key),
-        check(e, "employees", "phone1_length", text_length("phone1") <= 50, key),
-        check(e, "employees", "zipcode_check", F.col("zipcode_id") > 0, key),
-        check(e, "employees", "job_position_check", F.col("job_position_id").between(1, 50), key),
+        checks(e, "employees", {
+            "gender_check": norm_text("gender").isin(GENDERS),
+            "hire_date_check": F.col("hire_date").cast("timestamp_ntz") < as_of_literal(as_of),
+            "phone1_length": text_length("phone1") <= 50,
+            "zipcode_check": F.col("zipcode_id") > 0,
+            "job_position_check": F.col("job_position_id").between(1, 50),
+        }, key),
     ])
 
 
@@ -77,8 +76,10 @@ def rules_customers(t: Tables) -> DataFrame:
     return union_all([
         unique(c, "customers", "customer_id_unique", "customer_id", key),
         unique(c, "customers", "email_unique", "email", key, nulls_collide=True, case_insensitive=True),
-        _gender_check(c, "customers", key),
-        check(c, "customers", "zipcode_check", F.col("zipcode_id") > 0, key),
+        checks(c, "customers", {
+            "gender_check": norm_text("gender").isin(GENDERS),
+            "zipcode_check": F.col("zipcode_id") > 0,
+        }, key),
     ])
 
 
@@ -102,10 +103,12 @@ def rules_tickets(t: Tables, as_of: dt.date = AS_OF.date()) -> DataFrame:
     key = "ticket_id"
     return union_all([
         unique(tk, "tickets", "ticket_id_unique", "ticket_id", key),
-        check(tk, "tickets", "purchase_date_check", F.col("purchase_date") <= F.lit(as_of), key),
-        check(tk, "tickets", "final_price_check", F.col("final_price") >= 0, key),
-        check(tk, "tickets", "discount_check", F.col("discount_id").between(0, 5), key),
-        check(tk, "tickets", "payment_type_check", F.col("payment_type_id").between(1, 10), key),
+        checks(tk, "tickets", {
+            "purchase_date_check": F.col("purchase_date") <= F.lit(as_of),
+            "final_price_check": F.col("final_price") >= 0,
+            "discount_check": F.col("discount_id").between(0, 5),
+            "payment_type_check": F.col("payment_type_id").between(1, 10),
+        }, key),
     ])
 
 
@@ -128,8 +131,10 @@ def rules_flights(t: Tables, last_time: int = LAST_TIME_OF_DAY) -> DataFrame:
     key = "flight_id"
     return union_all([
         unique(f, "flights", "flight_id_unique", "flight_id", key),
-        check(f, "flights", "start_time_check", F.col("start_time_actual").between(0, last_time), key),
-        check(f, "flights", "end_time_check", F.col("end_time_actual").between(0, last_time), key),
+        checks(f, "flights", {
+            "start_time_check": F.col("start_time_actual").between(0, last_time),
+            "end_time_check": F.col("end_time_actual").between(0, last_time),
+        }, key),
     ])
 
 
@@ -223,18 +228,20 @@ def rules_draft(t: Tables, as_of: dt.datetime = AS_OF, adult_age: int = 18) -> D
     flight_dates = f.select("flight_id", F.col("date").alias("_flight_date"))
     late_purchase = tk.select("ticket_id", "flight_id", "purchase_date").join(flight_dates, "flight_id")
     return union_all([
-        check(e, "employees", "adult_check", year_diff("birth_date", as_of) >= adult_age, "employee_id"),
-        check(e, "employees", "self_manager_check",
-              F.col("employee_id_reports_to") != F.col("employee_id"), "employee_id"),
+        checks(e, "employees", {
+            "adult_check": year_diff("birth_date", as_of) >= adult_age,
+            "self_manager_check": F.col("employee_id_reports_to") != F.col("employee_id"),
+        }, "employee_id"),
         unique(e, "employees", "email_unique", "email", "employee_id", nulls_collide=False, case_insensitive=True),
         check(late_purchase, "tickets", "purchase_before_flight",
               F.col("purchase_date") <= F.col("_flight_date"), "ticket_id"),
         check(t.planes, "planes", "capacity_check", F.col("capacity") > 0, "plane_id"),
         check(f, "flights", "time_order_check", F.col("start_time_actual") <= F.col("end_time_actual"), "flight_id"),
         check(t.routes_cabin_types, "routes_cabin_types", "fare_check", F.col("price") >= 0, "route_cabin_type_id"),
-        check(t.discounts, "discounts", "percentage_range",
-              F.col("percentage").between(F.lit(Decimal(0)), F.lit(Decimal(100))), "discount_id"),
-        check(t.discounts, "discounts", "date_order_check", F.col("start_date") <= F.col("end_date"), "discount_id"),
+        checks(t.discounts, "discounts", {
+            "percentage_range": F.col("percentage").between(F.lit(Decimal(0)), F.lit(Decimal(100))),
+            "date_order_check": F.col("start_date") <= F.col("end_date"),
+        }, "discount_id"),
     ])
 
 
@@ -314,17 +321,8 @@ _FIRST_COLUMN = dict(KEYED_TABLES)
 def foreign_key_orphans(t: Tables) -> DataFrame:
     """Every row whose reference points at a missing parent, across the airline relations; NULL
     references pass. ``row_key`` is the child's key as text, ``missing_value`` the dangling value."""
-    parts = []
-    for ref in REFERENCES:
-        found = orphans(
-            t.table(ref.child_table), _FIRST_COLUMN[ref.child_table], ref.child_column,
-            t.table(ref.parent_table), ref.parent_column,
-        )
-        parts.append(found.select(
-            F.lit(ref.child_table).alias("child_table"), F.lit(ref.child_column).alias("child_column"),
-            "row_key", F.col("missing_value").cast("bigint"),
-        ))
-    return union_all(parts)
+    names = {r.child_table for r in REFERENCES} | {r.parent_table for r in REFERENCES}
+    return orphans_of({n: t.table(n) for n in names}, REFERENCES, _FIRST_COLUMN)
 
 
 FOREIGN_KEY_ORPHANS_SQL = "\nUNION ALL\n".join(
