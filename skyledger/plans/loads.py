@@ -75,8 +75,17 @@ LEFT JOIN planes p ON p.plane_id = f.plane_id
 """
 
 
-def _loaded_flights(t: Tables, year: int | None = None) -> DataFrame:
-    """Flights whose plane is in ``planes`` with tickets sold (0 if none), optionally of one year."""
+def _loaded_flights(t: Tables, year: int | None = None, load: DataFrame | None = None) -> DataFrame:
+    """Flights whose plane is in ``planes`` with tickets sold (0 if none), optionally of one year.
+
+    With ``load``, a flight load table written by :func:`write_flight_load`, the counts come from
+    it: a year filter then prunes to that year's partition and no ticket is read."""
+    if load is not None:
+        rows = load.where(F.col("capacity").isNotNull() | F.col("plane_id").isNotNull())
+        if year is not None:
+            rows = rows.where((F.col("flight_year") == year) & in_year("date", year))
+        known = t.planes.select("plane_id")
+        return rows.join(known, "plane_id", "left_semi").select("flight_id", "date", "plane_id", "capacity", "tickets_sold")
     flights = t.flights.select("flight_id", "date", "plane_id")
     if year is not None:
         flights = flights.where(in_year("date", year))
@@ -89,12 +98,12 @@ def _loaded_flights(t: Tables, year: int | None = None) -> DataFrame:
 
 
 @airline_job
-def high_load_flight_count(t: Tables, ratio: str = "0.5") -> DataFrame:
+def high_load_flight_count(t: Tables, ratio: str = "0.5", load: DataFrame | None = None) -> DataFrame:
     """Flights of all years that sold strictly more tickets than ``ratio`` x capacity."""
-    load = _loaded_flights(t)
+    flights = _loaded_flights(t, load=load)
     threshold = F.col("capacity") * F.lit(Decimal(ratio))
     qualifies = (F.col("tickets_sold") > 0) & (F.col("tickets_sold") > threshold)
-    return load.where(qualifies).agg(F.count("*").alias("flight_count"))
+    return flights.where(qualifies).agg(F.count("*").alias("flight_count"))
 
 
 HIGH_LOAD_FLIGHT_COUNT_SQL = """
@@ -110,13 +119,13 @@ WHERE c.n > p.capacity * 0.5
 
 
 @airline_job
-def low_load_flight_count(t: Tables, year: int = 2017, ratio: str = "0.25") -> DataFrame:
+def low_load_flight_count(t: Tables, year: int = 2017, ratio: str = "0.25", load: DataFrame | None = None) -> DataFrame:
     """Flights of ``year`` that sold at least one ticket but fewer than ``ratio`` x capacity.
     Empty flights are not counted; :func:`low_load_flights` lists them too."""
-    load = _loaded_flights(t, year)
+    flights = _loaded_flights(t, year, load)
     threshold = F.col("capacity") * F.lit(Decimal(ratio))
     qualifies = (F.col("tickets_sold") > 0) & (F.col("tickets_sold") < threshold)
-    return load.where(qualifies).agg(F.count("*").alias("flight_count"))
+    return flights.where(qualifies).agg(F.count("*").alias("flight_count"))
 
 
 LOW_LOAD_FLIGHT_COUNT_SQL = """
@@ -133,11 +142,11 @@ WHERE f.date >= DATE '2017-01-01' AND f.date < DATE '2018-01-01'
 
 
 @airline_job
-def low_load_flights(t: Tables, year: int = 2017, ratio: str = "0.25") -> DataFrame:
+def low_load_flights(t: Tables, year: int = 2017, ratio: str = "0.25", load: DataFrame | None = None) -> DataFrame:
     """Flights of ``year`` below ``ratio`` x capacity, empty flights included."""
-    load = _loaded_flights(t, year)
+    flights = _loaded_flights(t, year, load)
     required = F.col("capacity") * F.lit(Decimal(ratio))
-    return load.where(F.col("tickets_sold") < required).select(
+    return flights.where(F.col("tickets_sold") < required).select(
         "flight_id",
         F.col("date").alias("departure_date"),
         F.col("tickets_sold").alias("num_tickets_sold"),
@@ -163,11 +172,11 @@ WHERE f.date >= DATE '2017-01-01' AND f.date < DATE '2018-01-01'
 
 
 @airline_job
-def full_flights(t: Tables) -> DataFrame:
+def full_flights(t: Tables, load: DataFrame | None = None) -> DataFrame:
     """Flights of all years whose tickets sold exactly equal capacity; overbooked ones are not
     listed, and a capacity of 0 matches an empty flight."""
-    load = _loaded_flights(t)
-    return load.where(F.col("tickets_sold") == F.col("capacity")).select(
+    flights = _loaded_flights(t, load=load)
+    return flights.where(F.col("tickets_sold") == F.col("capacity")).select(
         "flight_id",
         F.col("capacity").alias("plane_capacity"),
         F.col("tickets_sold").alias("sold_tickets"),
@@ -187,11 +196,11 @@ WHERE COALESCE(c.n, 0) = p.capacity
 
 
 @airline_job
-def overbooked_flights(t: Tables) -> DataFrame:
+def overbooked_flights(t: Tables, load: DataFrame | None = None) -> DataFrame:
     """Flights that sold more tickets than their plane has seats, with the excess. The full-flights
     report leaves these out; they are the ones needing rebooking."""
-    load = _loaded_flights(t)
-    return load.where(F.col("tickets_sold") > F.col("capacity")).select(
+    flights = _loaded_flights(t, load=load)
+    return flights.where(F.col("tickets_sold") > F.col("capacity")).select(
         "flight_id", "date",
         F.col("capacity").alias("plane_capacity"),
         F.col("tickets_sold").alias("sold_tickets"),

@@ -39,3 +39,20 @@ def test_fare_period_overlaps(spark, sf001):
     from skyledger.plans import rules
 
     assert_matches_sql(rules.fare_period_overlaps(spark, sf001), rules.FARE_PERIOD_OVERLAPS_SQL, sf001, min_rows=0)
+
+
+def test_reports_from_written_load_table_match(spark, sf001, scratch, capsys):
+    from skyledger.tables import Tables
+
+    t = Tables(spark, sf001)
+    loads.write_flight_load(t, f"{scratch}/load")
+    written = spark.read.parquet(f"{scratch}/load")
+    for job in (loads.high_load_flight_count, loads.low_load_flight_count, loads.low_load_flights,
+                loads.full_flights, loads.overbooked_flights):
+        a = sorted(map(tuple, job(t).collect()), key=repr)
+        b = sorted(map(tuple, job(t, load=written).collect()), key=repr)
+        assert a == b, job.__name__
+    capsys.readouterr()
+    loads.low_load_flights(t, load=written).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(flight_year" in plan and "(flight_year#" in plan
