@@ -250,15 +250,15 @@ def _in_day(column: str):
     return F.col(column).between(0, LAST_TIME_OF_DAY)
 
 
-def delivery_verdicts(lines: DataFrame, routes: DataFrame, planes: DataFrame,
+def delivery_decisions(lines: DataFrame, routes: DataFrame, planes: DataFrame,
                       years: tuple[int, int] = (2016, 2019)) -> tuple[DataFrame, DataFrame]:
-    """Parse complete deliveries and judge each flight row: bad when its date text is present
+    """Parse complete deliveries and check each flight row: bad when its date text is present
     but unparseable, its date lies outside ``years``, a time lies outside 00:00:00..23:59:00, or
-    its route or plane is unknown. Returns (rows with a ``bad`` flag, one verdict per delivery)."""
+    its route or plane is unknown. Returns (rows with a ``bad`` flag, one decision per delivery)."""
     rows = feed_flights(lines)
     known_routes = routes.select("route_id", F.lit(True).alias("_route_ok"))
     known_planes = planes.select("plane_id", F.lit(True).alias("_plane_ok"))
-    judged = rows.join(known_routes, "route_id", "left").join(known_planes, "plane_id", "left")
+    checked = rows.join(known_routes, "route_id", "left").join(known_planes, "plane_id", "left")
     bad = (
         (F.col("_date_text").isNotNull() & F.col("date").isNull())
         | (F.col("date").isNotNull() & ~in_years("date", *years))
@@ -267,17 +267,17 @@ def delivery_verdicts(lines: DataFrame, routes: DataFrame, planes: DataFrame,
         | (F.col("route_id").isNotNull() & F.col("_route_ok").isNull())
         | (F.col("plane_id").isNotNull() & F.col("_plane_ok").isNull())
     )
-    judged = judged.withColumn("bad", bad).select(*FLIGHT_COLUMNS, *SOURCE_COLUMNS, "bad")
+    checked = checked.withColumn("bad", bad).select(*FLIGHT_COLUMNS, *SOURCE_COLUMNS, "bad")
     deliveries = lines.select("file_name", "received_at").distinct()
-    counts = judged.groupBy("file_name", "received_at").agg(
+    counts = checked.groupBy("file_name", "received_at").agg(
         F.count("*").alias("flight_rows"), F.count_if("bad").alias("bad_rows")
     )
-    verdicts = deliveries.join(counts, ["file_name", "received_at"], "left").select(
+    decisions = deliveries.join(counts, ["file_name", "received_at"], "left").select(
         "file_name", "received_at",
         F.coalesce("flight_rows", F.lit(0)).alias("flight_rows"),
         F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"),
     ).withColumn("accepted", F.col("bad_rows") == 0)
-    return judged, verdicts
+    return checked, decisions
 
 
 def flight_guarded_ingest_stream(
@@ -287,12 +287,12 @@ def flight_guarded_ingest_stream(
     append its flights to the flights sink when every row passes the guards, else quarantine all
     its lines. A delivery is decided once a later delivery has arrived (its lines share one
     received_at and land together) or when the input is drained. Lines wait in a staging table,
-    so no delivery is ever gathered in one task; verdicts, flights and quarantined lines are
+    so no delivery is ever gathered in one task; decisions, flights and quarantined lines are
     written per batch id, so a restart neither loses nor repeats a delivery."""
     work = _workdir(spark, workdir, "guarded_ingest_stream")
     feed = stream_table(spark, root, "flight_feed", FLIGHT_FEED, files_per_batch)
     staged = BatchLog(f"{work}/staging")
-    verdict_log = BatchLog(f"{work}/verdicts")
+    decision_log = BatchLog(f"{work}/decisions")
     flights_sink = BatchLog(f"{work}/flights")
     quarantine = BatchLog(f"{work}/quarantine")
     routes = spark.read.parquet(f"{root.rstrip('/')}/routes.parquet")
@@ -303,23 +303,23 @@ def flight_guarded_ingest_stream(
         if lines is None:
             return
         lines = lines.drop("batch_id").dropDuplicates(["file_name", "line_no", "received_at"])
-        done = verdict_log.read(spark, batch_id)
+        done = decision_log.read(spark, batch_id)
         open_lines = lines if done is None else lines.join(
             done.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti"
         )
         if not everything:
             newest = lines.agg(F.max("received_at")).first()[0]
             open_lines = open_lines.where(F.col("received_at") < F.lit(newest).cast("timestamp_ntz"))
-        judged, verdicts = delivery_verdicts(open_lines, routes, planes)
-        verdicts = verdicts.cache()
-        ok = verdicts.where("accepted").select("file_name", "received_at")
+        checked, decisions = delivery_decisions(open_lines, routes, planes)
+        decisions = decisions.cache()
+        ok = decisions.where("accepted").select("file_name", "received_at")
         flights_sink.write(
-            judged.join(ok, ["file_name", "received_at"], "left_semi").select(*FLIGHT_COLUMNS, *SOURCE_COLUMNS), batch_id
+            checked.join(ok, ["file_name", "received_at"], "left_semi").select(*FLIGHT_COLUMNS, *SOURCE_COLUMNS), batch_id
         )
-        rejected = verdicts.where(~F.col("accepted")).select("file_name", "received_at")
+        rejected = decisions.where(~F.col("accepted")).select("file_name", "received_at")
         quarantine.write(open_lines.join(rejected, ["file_name", "received_at"], "left_semi"), batch_id)
-        verdict_log.write(verdicts, batch_id)
-        verdicts.unpersist()
+        decision_log.write(decisions, batch_id)
+        decisions.unpersist()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         staged.write(batch.dropDuplicates(["file_name", "line_no", "received_at"]), batch_id)
@@ -330,7 +330,7 @@ def flight_guarded_ingest_stream(
     if last is not None:
         top = last.agg(F.max("batch_id")).first()[0]
         decide(top + 1, everything=True)
-    out = verdict_log.read(spark)
+    out = decision_log.read(spark)
     if out is None:
         return spark.createDataFrame(
             [], "file_name string, received_at timestamp_ntz, accepted boolean, flight_rows bigint, bad_rows bigint"
