@@ -21,10 +21,16 @@ def as_of_literal(as_of: dt.datetime | dt.date | None = None) -> Column:
     """The report clock as a timestamp literal; ``None`` means the fixed :data:`AS_OF`."""
     value = as_of or AS_OF
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
+        return wall_clock(value)
     return F.lit(value)
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A timestamp-without-time-zone literal. Built from ISO text, so the session time zone does
+    not shift it."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _as_date(value: dt.datetime | dt.date) -> dt.date:
     return value.date() if isinstance(value, dt.datetime) else value
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import in_years
+from skyledger.functions.dates import wall_clock
 from skyledger.functions.times import LAST_TIME_OF_DAY
 from skyledger.plans.audit import AUDIT_CELLS_SQL, audit_entries
 from skyledger.schema import FLIGHT_COLUMNS, FLIGHT_FEED, TICKET_CHANGES, TICKETS
@@ -150,7 +151,7 @@ def change_rate_by_hour_stream(
         if last_id is not None:
             fresh = fresh.where(F.col("change_id") > F.lit(last_id))
         scanned = _prefix_max(fresh, "change_id", "changed_at")
-        prior = F.greatest(F.col("_prior_max"), F.lit(last_ts).cast("timestamp_ntz")) if last_ts else F.col("_prior_max")
+        prior = F.greatest(F.col("_prior_max"), wall_clock(last_ts)) if last_ts else F.col("_prior_max")
         kept = scanned.where(prior.isNull() | (F.col("changed_at") >= prior - delay))
         counts = kept.groupBy(
             F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "operation"
@@ -163,7 +164,7 @@ def change_rate_by_hour_stream(
         new_id = max(x for x in (last_id, top["i"]) if x is not None) if (last_id or top["i"]) else None
         new_ts = max(x for x in (last_ts, top["t"]) if x is not None) if (last_ts or top["t"]) else None
         if new_ts is not None:
-            closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(new_ts).cast("timestamp_ntz") - delay
+            closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= wall_clock(new_ts) - delay
             final.write(counts.where(closed), batch_id)
             pending.write(counts.where(~closed), batch_id)
         else:
@@ -309,7 +310,7 @@ def flight_guarded_ingest_stream(
         )
         if not everything:
             newest = lines.agg(F.max("received_at")).first()[0]
-            open_lines = open_lines.where(F.col("received_at") < F.lit(newest).cast("timestamp_ntz"))
+            open_lines = open_lines.where(F.col("received_at") < wall_clock(newest))
         checked, decisions = delivery_decisions(open_lines, routes, planes)
         decisions = decisions.cache()
         ok = decisions.where("accepted").select("file_name", "received_at")
