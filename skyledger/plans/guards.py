@@ -22,6 +22,7 @@ from skyledger.operators.changes import (
     apply_all_or_nothing,
     delete,
     insert,
+    update_where,
 )
 from skyledger.operators.quality import still_referenced
 from skyledger.session import work_path
@@ -106,8 +107,6 @@ def plane_read_only_guard(t: Tables) -> DataFrame:
     to the fabrication date, retire planes without a usable capacity, an insert of no rows) and
     returns what the guard rejects for each: every touched row, and the statement itself even when
     it touches no row."""
-    from skyledger.operators.changes import update_where
-
     planes = t.planes
     changes = [
         update_where("planes", planes, F.col("brand").isNull(), {"brand": F.lit("Unknown")}),
@@ -143,15 +142,18 @@ def name_length_violations(batch: DataFrame, stored: DataFrame, column: str = "f
 
 
 @airline_job
-def customer_name_length_guard(t: Tables, stored_before: dt.date = dt.date(2019, 1, 1)) -> DataFrame:
+def customer_name_length_guard(
+    t: Tables, stored_before: dt.date = dt.date(2019, 1, 1), target: str | None = None
+) -> DataFrame:
     """Customers registered on or after ``stored_before`` (or with no start date) are the batch;
-    earlier ones are stored. Lists batch rows whose first name is shorter or longer than every
-    stored first name; any such row rejects the batch with the name-length message."""
+    earlier ones are stored. The batch is inserted into the customers table at ``target`` unless a
+    first name is shorter or longer than every stored first name; then the insert is rejected whole
+    with the name-length message and the rejection recorded. Returns the violating rows."""
     c = t.customers
     stored = c.where(F.col("start_date") < F.lit(stored_before))
     batch = c.where(~F.coalesce(F.col("start_date") < F.lit(stored_before), F.lit(False)))
     found = name_length_violations(batch, stored)
-    target = work_path(t.spark, "customers_guarded")
+    target = target or work_path(t.spark, "customers_guarded")
     change = insert("customers", stored, batch)
     try:
         apply_all_or_nothing(change, [Guard("name_length", NAME_LENGTH_MESSAGE, found)], target)
