@@ -207,8 +207,12 @@ def feed_delivery_dedup_stream(
 ) -> DataFrame:
     """Each file's lines from its first delivery, once. A file name's first delivery is its
     earliest received_at; later deliveries of a seen file and exact copies of lines add nothing,
-    also when they arrive in a later batch or after a restart. State kept between batches: one row
-    per file name (its first delivery); lines already passed are looked up in the sink itself."""
+    also when they arrive in a later batch or after a restart.
+
+    State kept between batches: one row per file name with its first delivery and the ids of the
+    batches that passed its lines. Lines already passed are looked up only in those batches'
+    partitions of the sink (a handful of batch ids, used as a partition filter), never in the whole
+    sink."""
     work = _workdir(spark, workdir, "feed_dedup_stream")
     feed = stream_table(spark, root, "flight_feed", FLIGHT_FEED, files_per_batch)
     files = BatchLog(f"{work}/files")
@@ -216,22 +220,40 @@ def feed_delivery_dedup_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = batch.dropDuplicates(["file_name", "line_no", "received_at"])
-        firsts = lines.groupBy("file_name").agg(F.min("received_at").alias("first_received_at"))
+        arriving = lines.groupBy("file_name").agg(F.min("received_at").alias("first_received_at"))
         seen = files.latest(spark, batch_id)
-        if seen is not None:
-            firsts = seen.unionByName(firsts).groupBy("file_name").agg(
-                F.min("first_received_at").alias("first_received_at")
+        if seen is None:
+            state = arriving.withColumn("emitted", F.array().cast("array<bigint>"))
+        else:
+            state = seen.join(arriving.withColumnRenamed("first_received_at", "_arriving"), "file_name", "full_outer").select(
+                "file_name",
+                F.least("first_received_at", "_arriving").alias("first_received_at"),
+                F.coalesce("emitted", F.array().cast("array<bigint>")).alias("emitted"),
             )
-        firsts = firsts.cache()
-        chosen = lines.join(firsts, "file_name").where(F.col("received_at") == F.col("first_received_at")).drop(
-            "first_received_at"
+        state = state.cache()
+        chosen = lines.join(state.select("file_name", "first_received_at"), "file_name").where(
+            F.col("received_at") == F.col("first_received_at")
+        ).drop("first_received_at")
+        earlier = passed.read(spark, batch_id)
+        if earlier is not None:
+            batch_ids = [
+                r.batch_id for r in state.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+                .select(F.explode("emitted").alias("batch_id")).distinct().collect()
+            ]
+            if batch_ids:
+                before = earlier.where(F.col("batch_id").isin(batch_ids))
+                chosen = chosen.join(before.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        chosen = chosen.select("file_name", "line_no", "line", "received_at").cache()
+        passed.write(chosen, batch_id)
+        emitted_now = chosen.select("file_name").distinct().withColumn("_now", F.lit(True))
+        new_state = state.join(emitted_now, "file_name", "left").select(
+            "file_name", "first_received_at",
+            F.when(F.col("_now"), F.array_union("emitted", F.array(F.lit(batch_id).cast("bigint"))))
+            .otherwise(F.col("emitted")).alias("emitted"),
         )
-        before = passed.read(spark, batch_id)
-        if before is not None:
-            chosen = chosen.join(before.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        passed.write(chosen.select("file_name", "line_no", "line", "received_at"), batch_id)
-        files.write(firsts, batch_id)
-        firsts.unpersist()
+        files.write(new_state, batch_id)
+        chosen.unpersist()
+        state.unpersist()
 
     run_available(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
     out = passed.read(spark)

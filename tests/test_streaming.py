@@ -136,3 +136,30 @@ def test_audit_stream_survives_restart_and_late_replays(spark, sf001, scratch):
     want = audit.ticket_audit_log(spark, sf001).drop("aud_id")
     cols = jobs.AUDIT_STREAM_COLUMNS
     assert _rows(got, cols) == _rows(want.select(*cols), cols)
+
+
+def _part(folder):
+    return next(f"{folder}/{f}" for f in os.listdir(folder) if f.endswith(".parquet"))
+
+
+def test_feed_dedup_drops_copies_in_later_batches(spark, sf001, scratch):
+    """A delivery loaded twice, the copy landing in a later batch, passes its lines once."""
+    feed = spark.read.parquet(f"{sf001}/flight_feed.parquet")
+    first_at = feed.agg(F.min("received_at")).first()[0]
+    first = feed.where(F.col("received_at") == F.lit(first_at))
+    rest = feed.where(F.col("received_at") != F.lit(first_at))
+    first.coalesce(1).write.parquet(f"{scratch}/first")
+    rest.coalesce(1).write.parquet(f"{scratch}/rest")
+    live = f"{scratch}/live/flight_feed.parquet"
+    os.makedirs(live)
+    shutil.copy(_part(f"{scratch}/first"), f"{live}/a.parquet")
+    land_in_order(live)
+    jobs.feed_delivery_dedup_stream(spark, f"{scratch}/live", f"{scratch}/w", files_per_batch=1)
+    shutil.copy(_part(f"{scratch}/first"), f"{live}/b.parquet")
+    shutil.copy(_part(f"{scratch}/rest"), f"{live}/c.parquet")
+    land_in_order(live)
+    got = jobs.feed_delivery_dedup_stream(spark, f"{scratch}/live", f"{scratch}/w", files_per_batch=1)
+    want = run_duckdb(jobs.FEED_DELIVERY_DEDUP_SQL, sf001)
+    keys = [(r.file_name, r.line_no) for r in got.collect()]
+    assert len(keys) == len(set(keys))
+    assert sorted(keys) == sorted(zip(want.file_name, want.line_no))
