@@ -309,50 +309,84 @@ def flight_guarded_ingest_stream(
     """Stream flight files as they land and decide each delivery (file_name, received_at) whole:
     append its flights to the flights sink when every row passes the guards, else quarantine all
     its lines. A delivery is decided once a later delivery has arrived (its lines share one
-    received_at and land together) or when the input is drained. Lines wait in a staging table,
-    so no delivery is ever gathered in one task; decisions, flights and quarantined lines are
-    written per batch id, so a restart neither loses nor repeats a delivery."""
+    received_at and land together) or when the input is drained.
+
+    Lines wait in a staging table partitioned by batch id, so no delivery is gathered in one task.
+    State between batches is small: the open deliveries with the batch ids that staged their lines
+    (only those staging partitions are read), and the newest received_at seen. Decisions, flights
+    and quarantined lines are written per batch id, so a restart neither loses nor repeats a
+    delivery; a copy of an already decided delivery adds nothing."""
     work = _workdir(spark, workdir, "guarded_ingest_stream")
     feed = stream_table(spark, root, "flight_feed", FLIGHT_FEED, files_per_batch)
     staged = BatchLog(f"{work}/staging")
+    open_log = BatchLog(f"{work}/open")
+    clock = BatchLog(f"{work}/clock")
     decision_log = BatchLog(f"{work}/decisions")
     flights_sink = BatchLog(f"{work}/flights")
     quarantine = BatchLog(f"{work}/quarantine")
     routes = spark.read.parquet(f"{root.rstrip('/')}/routes.parquet")
     planes = spark.read.parquet(f"{root.rstrip('/')}/planes.parquet")
 
-    def decide(batch_id: int, everything: bool) -> None:
-        lines = staged.read(spark, batch_id + 1)
-        if lines is None:
-            return
-        lines = lines.drop("batch_id").dropDuplicates(["file_name", "line_no", "received_at"])
-        done = decision_log.read(spark, batch_id)
-        open_lines = lines if done is None else lines.join(
-            done.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti"
-        )
-        if not everything:
-            newest = lines.agg(F.max("received_at")).first()[0]
-            open_lines = open_lines.where(F.col("received_at") < wall_clock(newest))
-        checked, decisions = delivery_decisions(open_lines, routes, planes)
-        decisions = decisions.cache()
-        ok = decisions.where("accepted").select("file_name", "received_at")
-        flights_sink.write(
-            checked.join(ok, ["file_name", "received_at"], "left_semi").select(*FLIGHT_COLUMNS, *SOURCE_COLUMNS), batch_id
-        )
-        rejected = decisions.where(~F.col("accepted")).select("file_name", "received_at")
-        quarantine.write(open_lines.join(rejected, ["file_name", "received_at"], "left_semi"), batch_id)
-        decision_log.write(decisions, batch_id)
-        decisions.unpersist()
+    def decide(open_now: DataFrame, batch_id: int, newest) -> DataFrame:
+        """Decide the open deliveries older than ``newest`` (all when None); returns the rest."""
+        ready = open_now if newest is None else open_now.where(F.col("received_at") < wall_clock(newest))
+        batch_ids = [r.b for r in ready.select(F.explode("staged").alias("b")).distinct().collect()]
+        if batch_ids:
+            lines = (
+                staged.read(spark).where(F.col("batch_id").isin(batch_ids)).drop("batch_id")
+                .join(ready.select("file_name", "received_at"), ["file_name", "received_at"], "left_semi")
+                .dropDuplicates(["file_name", "line_no", "received_at"])
+            )
+            checked, decisions = delivery_decisions(lines, routes, planes)
+            decisions = decisions.cache()
+            ok = decisions.where("accepted").select("file_name", "received_at")
+            flights_sink.write(
+                checked.join(ok, ["file_name", "received_at"], "left_semi").select(*FLIGHT_COLUMNS, *SOURCE_COLUMNS),
+                batch_id,
+            )
+            rejected = decisions.where(~F.col("accepted")).select("file_name", "received_at")
+            quarantine.write(lines.join(rejected, ["file_name", "received_at"], "left_semi"), batch_id)
+            decision_log.write(decisions, batch_id)
+            decisions.unpersist()
+        return open_now.join(ready.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staged.write(batch.dropDuplicates(["file_name", "line_no", "received_at"]), batch_id)
-        decide(batch_id, everything=False)
+        lines = batch.dropDuplicates(["file_name", "line_no", "received_at"])
+        staged.write(lines, batch_id)
+        arriving = lines.select("file_name", "received_at").distinct().withColumn(
+            "staged", F.array(F.lit(batch_id).cast("bigint"))
+        )
+        before = open_log.previous(spark, batch_id)
+        open_now = arriving if before is None else before.unionByName(arriving).groupBy("file_name", "received_at").agg(
+            F.array_distinct(F.flatten(F.collect_list("staged"))).alias("staged")
+        )
+        decided = decision_log.read(spark, batch_id)
+        if decided is not None:
+            # Deliveries decided earlier (also by an end-of-input pass) stay decided; copies add nothing.
+            open_now = open_now.join(decided.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
+        open_now = open_now.cache()
+        seen = clock.latest(spark, batch_id)
+        newest = lines.agg(F.max("received_at")).first()[0]
+        if seen is not None:
+            previous_newest = seen.first()["newest"]
+            newest = max(x for x in (newest, previous_newest) if x is not None) if (newest or previous_newest) else None
+        still_open = decide(open_now, batch_id, newest) if newest is not None else open_now
+        open_log.write(still_open, batch_id)
+        clock.write(spark.createDataFrame([(newest,)], "newest timestamp_ntz"), batch_id)
+        open_now.unpersist()
 
     run_available(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
-    last = staged.read(spark)
+    last = clock.read(spark)
     if last is not None:
+        # The input is drained: decide what is still open. Written under a negative id, which no
+        # micro-batch uses, so a later restart neither overwrites nor repeats these decisions.
         top = last.agg(F.max("batch_id")).first()[0]
-        decide(top + 1, everything=True)
+        remaining = open_log.previous(spark, top + 1)
+        decided = decision_log.read(spark)
+        if remaining is not None and decided is not None:
+            remaining = remaining.join(decided.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
+        if remaining is not None and not remaining.isEmpty():
+            decide(remaining, -(top + 1), None)
     out = decision_log.read(spark)
     if out is None:
         return spark.createDataFrame(

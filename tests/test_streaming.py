@@ -163,3 +163,26 @@ def test_feed_dedup_drops_copies_in_later_batches(spark, sf001, scratch):
     keys = [(r.file_name, r.line_no) for r in got.collect()]
     assert len(keys) == len(set(keys))
     assert sorted(keys) == sorted(zip(want.file_name, want.line_no))
+
+
+def test_guarded_ingest_restart_after_drain(spark, sf001, scratch):
+    """Drain, restart with more deliveries and a copy of a decided one: every delivery is decided
+    once, and the result equals one run over all input."""
+    feed = spark.read.parquet(f"{sf001}/flight_feed.parquet")
+    first_at = feed.agg(F.min("received_at")).first()[0]
+    feed.where(F.col("received_at") == F.lit(first_at)).coalesce(1).write.parquet(f"{scratch}/first")
+    feed.where(F.col("received_at") != F.lit(first_at)).coalesce(1).write.parquet(f"{scratch}/rest")
+    for name in ("routes", "planes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{scratch}/live/{name}.parquet")
+    live = f"{scratch}/live/flight_feed.parquet"
+    os.makedirs(live)
+    shutil.copy(_part(f"{scratch}/first"), f"{live}/a.parquet")
+    land_in_order(live)
+    jobs.flight_guarded_ingest_stream(spark, f"{scratch}/live", f"{scratch}/w", files_per_batch=1)
+    shutil.copy(_part(f"{scratch}/first"), f"{live}/b.parquet")
+    shutil.copy(_part(f"{scratch}/rest"), f"{live}/c.parquet")
+    land_in_order(live)
+    got = jobs.flight_guarded_ingest_stream(spark, f"{scratch}/live", f"{scratch}/w", files_per_batch=1)
+    whole = jobs.flight_guarded_ingest_stream(spark, sf001, f"{scratch}/w1")
+    cols = ["file_name", "received_at", "accepted", "flight_rows", "bad_rows"]
+    assert _rows(got, cols) == _rows(whole, cols)
