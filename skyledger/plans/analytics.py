@@ -295,3 +295,47 @@ g AS (SELECT f.route_id, tk.cabin_type_id, tk.final_price,
 SELECT route_id, cabin_type_id, CAST(n AS BIGINT) AS tickets, LIST(final_price ORDER BY rk) AS prices
 FROM g GROUP BY route_id, cabin_type_id, n
 """
+
+
+#: A departure more than this many minutes after its timetable slot counts as late.
+LATE_AFTER_MINUTES = 15
+
+
+@airline_job
+def route_on_time_performance(t: Tables, late_after_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Per route and month flown: flights with both times known, how many departed more than
+    ``late_after_minutes`` after the route's timetable slot, their average delay in minutes and the
+    on-time share. The delay is the actual minus the scheduled departure wrapped into
+    [-12 h, +12 h), so a slot at 23:50 left at 00:05 is 15 minutes late, not 23 hours early."""
+    slots = t.routes.select("route_id", F.col("start_time").alias("_slot"))
+    flights = t.flights.where(
+        F.col("date").isNotNull() & F.col("start_time_actual").isNotNull()
+    ).select(
+        "route_id", "start_time_actual",
+        F.year("date").cast("int").alias("year"), F.month("date").cast("int").alias("month"),
+    )
+    half_day = 12 * 3600
+    delay = F.pmod(F.col("start_time_actual") - F.col("_slot") + half_day, 2 * half_day) - half_day
+    timed = flights.join(slots.where(F.col("_slot").isNotNull()), "route_id").withColumn("_delay", delay)
+    late = F.col("_delay") > late_after_minutes * 60
+    return timed.groupBy("route_id", "year", "month").agg(
+        F.count("*").alias("flights"),
+        F.count_if(late).alias("late_flights"),
+        (F.avg("_delay") / 60).alias("avg_delay_minutes"),
+        (1 - F.count_if(late) / F.count("*")).alias("on_time_ratio"),
+    )
+
+
+ROUTE_ON_TIME_PERFORMANCE_SQL = """
+WITH d AS (
+  SELECT f.route_id, CAST(year(f.date) AS INT) AS year, CAST(month(f.date) AS INT) AS month,
+         (((f.start_time_actual - r.start_time + 43200) % 86400) + 86400) % 86400 - 43200 AS delay
+  FROM flights f JOIN routes r ON r.route_id = f.route_id
+  WHERE f.date IS NOT NULL AND f.start_time_actual IS NOT NULL AND r.start_time IS NOT NULL
+)
+SELECT route_id, year, month, CAST(COUNT(*) AS BIGINT) AS flights,
+       CAST(SUM(CASE WHEN delay > 900 THEN 1 ELSE 0 END) AS BIGINT) AS late_flights,
+       AVG(delay) / 60 AS avg_delay_minutes,
+       1 - SUM(CASE WHEN delay > 900 THEN 1 ELSE 0 END) / COUNT(*) AS on_time_ratio
+FROM d GROUP BY 1, 2, 3
+"""

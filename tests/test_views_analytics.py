@@ -64,3 +64,22 @@ def test_views_keep_null_ages_in_oldest_band(spark):
     df = spark.createDataFrame([(None,), (dt.date(1995, 1, 1),), (dt.date(1940, 6, 1),)], "b date")
     bands = df.select(v.age_band(F.lit(2020) - F.year("b")).alias("g")).collect()
     assert [r.g for r in bands] == ["71<", "25>", "71<"]
+
+
+def test_route_on_time_performance(spark, sf001):
+    assert_matches_sql(a.route_on_time_performance(spark, sf001), a.ROUTE_ON_TIME_PERFORMANCE_SQL, sf001)
+
+
+def test_on_time_delay_wraps_midnight(spark):
+    import datetime as dt
+
+    from skyledger.tables import Tables
+
+    # Made-up slot and flights for the test: a 23:50 slot left at 00:05 (late) and at 23:45 (early).
+    routes = spark.createDataFrame([(1, 23 * 3600 + 50 * 60)], "route_id int, start_time int")
+    flights = spark.createDataFrame(
+        [(1, dt.date(2017, 1, 2), 5 * 60), (1, dt.date(2017, 1, 3), 23 * 3600 + 45 * 60)],
+        "route_id int, date date, start_time_actual int",
+    )
+    row = a.route_on_time_performance(Tables(spark, None, {"routes": routes, "flights": flights})).first()
+    assert (row.flights, row.late_flights, row.avg_delay_minutes, row.on_time_ratio) == (2, 0, 5.0, 1.0)
