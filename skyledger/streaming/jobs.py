@@ -151,7 +151,7 @@ def change_rate_by_hour_stream(
         if last_id is not None:
             fresh = fresh.where(F.col("change_id") > F.lit(last_id))
         scanned = _prefix_max(fresh, "change_id", "changed_at")
-        prior = F.greatest(F.col("_prior_max"), wall_clock(last_ts)) if last_ts else F.col("_prior_max")
+        prior = F.col("_prior_max") if last_ts is None else F.greatest(F.col("_prior_max"), wall_clock(last_ts))
         kept = scanned.where(prior.isNull() | (F.col("changed_at") >= prior - delay))
         counts = kept.groupBy(
             F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "operation"
@@ -161,8 +161,10 @@ def change_rate_by_hour_stream(
             counts = carried.unionByName(counts).groupBy("window_start", "operation").agg(F.sum("changes").alias("changes"))
         counts = counts.cache()
         top = fresh.agg(F.max("change_id").alias("i"), F.max("changed_at").alias("t")).first()
-        new_id = max(x for x in (last_id, top["i"]) if x is not None) if (last_id or top["i"]) else None
-        new_ts = max(x for x in (last_ts, top["t"]) if x is not None) if (last_ts or top["t"]) else None
+        ids = [x for x in (last_id, top["i"]) if x is not None]
+        times = [x for x in (last_ts, top["t"]) if x is not None]
+        new_id = max(ids) if ids else None
+        new_ts = max(times) if times else None
         if new_ts is not None:
             closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= wall_clock(new_ts) - delay
             final.write(counts.where(closed), batch_id)
@@ -368,8 +370,8 @@ def flight_guarded_ingest_stream(
         seen = clock.latest(spark, batch_id)
         newest = lines.agg(F.max("received_at")).first()[0]
         if seen is not None:
-            previous_newest = seen.first()["newest"]
-            newest = max(x for x in (newest, previous_newest) if x is not None) if (newest or previous_newest) else None
+            known = [x for x in (newest, seen.first()["newest"]) if x is not None]
+            newest = max(known) if known else None
         still_open = decide(open_now, batch_id, newest) if newest is not None else open_now
         open_log.write(still_open, batch_id)
         clock.write(spark.createDataFrame([(newest,)], "newest timestamp_ntz"), batch_id)
