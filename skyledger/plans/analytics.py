@@ -339,3 +339,71 @@ SELECT route_id, year, month, CAST(COUNT(*) AS BIGINT) AS flights,
        1 - SUM(CASE WHEN delay > 900 THEN 1 ELSE 0 END) / COUNT(*) AS on_time_ratio
 FROM d GROUP BY 1, 2, 3
 """
+
+
+@airline_job
+def fare_revenue_leakage(t: Tables) -> DataFrame:
+    """Per route and purchase month: priced tickets with a fare in force on their purchase date,
+    how many sold below that fare after their own discount, and the money lost. The expected price
+    is fare x (1 - rate), where the rate is the ticket's discount (stored as a fraction) when that
+    discount is valid on the purchase date, else 0; the loss of a ticket is expected - price when
+    positive. Fares and discounts are small dimensions joined by key; the period checks happen in
+    the joined row."""
+    tickets = unique_tickets(
+        t.tickets,
+        ["flight_id", "cabin_type_id", "purchase_date", "final_price", "discount_id"],
+        F.col("final_price").isNotNull() & F.col("purchase_date").isNotNull(),
+    )
+    discounts = t.discounts.select("discount_id", "percentage", F.col("start_date").alias("_d_start"), F.col("end_date").alias("_d_end"))
+    priced = (
+        tickets.join(t.flights.select("flight_id", "route_id"), "flight_id")
+        .join(fares_by_route_cabin(t), ["route_id", "cabin_type_id"])
+        .withColumn("fare", fare_in_force("fares", "purchase_date"))
+        .where(F.col("fare").isNotNull())
+        .join(discounts, "discount_id", "left")
+    )
+    valid = (F.col("_d_start") <= F.col("purchase_date")) & (
+        F.col("_d_end").isNull() | (F.col("_d_end") >= F.col("purchase_date"))
+    )
+    rate = F.when(valid, F.col("percentage")).otherwise(F.lit(Decimal("0")))
+    expected = F.col("fare") * (F.lit(Decimal("1")) - rate)
+    loss = F.when(expected > F.col("final_price"), expected - F.col("final_price"))
+    return (
+        priced.withColumn("_loss", loss)
+        .groupBy(
+            "route_id",
+            F.year("purchase_date").cast("int").alias("year"),
+            F.month("purchase_date").cast("int").alias("month"),
+        )
+        .agg(
+            F.count("*").alias("tickets"),
+            F.count("_loss").alias("underpriced"),
+            F.coalesce(F.sum("_loss"), F.lit(Decimal("0"))).cast("decimal(20,4)").alias("revenue_lost"),
+        )
+    )
+
+
+FARE_REVENUE_LEAKAGE_SQL = """
+WITH tk AS (SELECT DISTINCT ticket_id, flight_id, cabin_type_id, purchase_date, final_price, discount_id FROM tickets
+            WHERE final_price IS NOT NULL AND purchase_date IS NOT NULL),
+m AS (
+  SELECT tk.*, f.route_id, rc.price AS fare,
+         row_number() OVER (PARTITION BY tk.ticket_id ORDER BY rc.start_date DESC, rc.end_date DESC NULLS LAST, rc.price DESC) AS rn
+  FROM tk JOIN flights f ON f.flight_id = tk.flight_id
+  JOIN routes_cabin_types rc ON rc.route_id = f.route_id AND rc.cabin_type_id = tk.cabin_type_id
+  WHERE rc.price IS NOT NULL AND rc.start_date <= tk.purchase_date
+    AND (rc.end_date IS NULL OR rc.end_date >= tk.purchase_date)
+),
+e AS (
+  SELECT m.route_id, m.purchase_date, m.final_price,
+         m.fare * (1 - CASE WHEN d.start_date <= m.purchase_date AND (d.end_date IS NULL OR d.end_date >= m.purchase_date)
+                            THEN d.percentage ELSE 0 END) AS expected
+  FROM m LEFT JOIN discounts d ON d.discount_id = m.discount_id
+  WHERE m.rn = 1
+)
+SELECT route_id, CAST(year(purchase_date) AS INT) AS year, CAST(month(purchase_date) AS INT) AS month,
+       CAST(COUNT(*) AS BIGINT) AS tickets,
+       CAST(SUM(CASE WHEN expected > final_price THEN 1 ELSE 0 END) AS BIGINT) AS underpriced,
+       CAST(COALESCE(SUM(CASE WHEN expected > final_price THEN expected - final_price END), 0) AS DECIMAL(20,4)) AS revenue_lost
+FROM e GROUP BY 1, 2, 3
+"""

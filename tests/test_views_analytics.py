@@ -83,3 +83,7 @@ def test_on_time_delay_wraps_midnight(spark):
     )
     row = a.route_on_time_performance(Tables(spark, None, {"routes": routes, "flights": flights})).first()
     assert (row.flights, row.late_flights, row.avg_delay_minutes, row.on_time_ratio) == (2, 0, 5.0, 1.0)
+
+
+def test_fare_revenue_leakage(spark, sf001):
+    assert_matches_sql(a.fare_revenue_leakage(spark, sf001), a.FARE_REVENUE_LEAKAGE_SQL, sf001)
