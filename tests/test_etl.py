@@ -98,3 +98,14 @@ def test_plane_guard_rejects_every_change(spark, sf001):
     assert statements == 4
     nulls = Tables(spark, sf001).planes.where("brand is null").count()
     assert got.where("operation = 'UPDATE' and row_key is not null").count() >= nulls
+
+
+def test_command_line_lists_and_runs(spark, sf001, scratch, capsys):
+    from skyledger.__main__ import main, table_jobs
+
+    assert {"top_sellers", "rules_tickets", "flight_feed_upsert"} <= set(table_jobs())
+    assert main(["list"]) == 0
+    assert "top_cabin" in capsys.readouterr().out
+    assert main(["run", "top_cabin", sf001, "--out", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() == 1
+    assert main(["run", "no_such_job", sf001]) == 2
