@@ -407,3 +407,37 @@ SELECT route_id, CAST(year(purchase_date) AS INT) AS year, CAST(month(purchase_d
        CAST(COALESCE(SUM(CASE WHEN expected > final_price THEN expected - final_price END), 0) AS DECIMAL(20,4)) AS revenue_lost
 FROM e GROUP BY 1, 2, 3
 """
+
+
+@airline_job
+def seat_revenue_per_plane(t: Tables) -> DataFrame:
+    """Per plane and year flown: flights, seats offered, tickets sold, revenue and revenue per
+    offered seat, for fleet planning. Sales are summed per flight before the join to flights."""
+    per_flight = sales_per_group(t.tickets.where(F.col("flight_id").isNotNull()), ["flight_id"])
+    flights = (
+        t.flights.where(F.col("date").isNotNull())
+        .select("flight_id", "plane_id", F.year("date").cast("int").alias("year"))
+        .join(t.planes.select("plane_id", "capacity"), "plane_id")
+        .join(per_flight, "flight_id", "left")
+    )
+    per_plane = flights.groupBy("plane_id", "year").agg(
+        F.count("*").alias("flights"),
+        F.sum("capacity").cast("bigint").alias("seats"),
+        F.coalesce(F.sum("tickets"), F.lit(0)).cast("bigint").alias("tickets"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+    )
+    per_seat = F.when(F.col("seats") > 0, F.col("revenue").cast("double") / F.col("seats"))
+    return per_plane.withColumn("revenue_per_seat", per_seat)
+
+
+SEAT_REVENUE_PER_PLANE_SQL = """
+WITH tk AS (SELECT DISTINCT ticket_id, flight_id, final_price FROM tickets WHERE flight_id IS NOT NULL),
+s AS (SELECT flight_id, COUNT(*) AS n, SUM(final_price) AS revenue FROM tk GROUP BY 1)
+SELECT f.plane_id, CAST(year(f.date) AS INT) AS year, CAST(COUNT(*) AS BIGINT) AS flights,
+       CAST(SUM(p.capacity) AS BIGINT) AS seats, CAST(COALESCE(SUM(s.n), 0) AS BIGINT) AS tickets,
+       CAST(SUM(s.revenue) AS DECIMAL(20,2)) AS revenue,
+       CASE WHEN SUM(p.capacity) > 0 THEN CAST(SUM(s.revenue) AS DOUBLE) / SUM(p.capacity) END AS revenue_per_seat
+FROM flights f JOIN planes p ON p.plane_id = f.plane_id
+LEFT JOIN s ON s.flight_id = f.flight_id
+WHERE f.date IS NOT NULL GROUP BY 1, 2
+"""

@@ -87,3 +87,7 @@ def test_on_time_delay_wraps_midnight(spark):
 
 def test_fare_revenue_leakage(spark, sf001):
     assert_matches_sql(a.fare_revenue_leakage(spark, sf001), a.FARE_REVENUE_LEAKAGE_SQL, sf001)
+
+
+def test_seat_revenue_per_plane(spark, sf001):
+    assert_matches_sql(a.seat_revenue_per_plane(spark, sf001), a.SEAT_REVENUE_PER_PLANE_SQL, sf001)
