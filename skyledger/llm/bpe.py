@@ -186,8 +186,8 @@ def _cut(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), lists, pa.array(words, pa.list_(pa.string()))], ["key", "ids", "words"])
 
 
-def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the ids of the open words in their places."""
+def _fill(batches: Iterator[pa.RecordBatch], pieces: dict[int, bytes] | None) -> Iterator[pa.RecordBatch]:
+    """Put the ids of the open words in their places, and decode the result if there are ``pieces``."""
     for batch in batches:
         step = 256
         for first in range(0, batch.num_rows, step):
@@ -208,7 +208,8 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out.append(ids)
             bounds = np.r_[0, np.cumsum([len(i) for i in out])]
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(out).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column(0), lists], ["key", "ids"])
+            done = pa.RecordBatch.from_arrays([part.column(0), lists], ["key", "ids"])
+            yield from [done] if pieces is None else _join_pieces(iter([done]), pieces)
 
 
 def _least_count(counts: DataFrame, most: int) -> int:
@@ -222,8 +223,9 @@ def _least_count(counts: DataFrame, most: int) -> int:
     return least
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text", frequent: int = 2_000_000) -> DataFrame:
-    """(``key``, ids) of every row's whole text; null texts have no ids.
+def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text", frequent: int = 2_000_000, with_bytes: bool = False) -> DataFrame:
+    """(``key``, ids) of every row's whole text; null texts have no ids. ``with_bytes`` adds what the ids
+    decode to, as :func:`decode` does.
 
     ``frequent`` distinct words are merged ahead, which bounds what every task holds; it changes the
     speed and never the result."""
@@ -240,7 +242,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     kind = rows.schema["key"].dataType.simpleString()
     cut = rows.mapInArrow(lambda b: _cut(b, WordTable(shared.value)), f"key {kind}, ids array<int>, words array<string>")
     found = cut.select("key", "ids", let(maps, lambda m: F.transform("words", lambda w: merged(w, m))).alias("found"))
-    return found.mapInArrow(_fill, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    pieces = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()} if with_bytes else None)
+    schema = f"key {kind}, ids array<int>" + ", bytes binary" * with_bytes
+    return found.mapInArrow(lambda b: _fill(b, pieces.value), schema).withColumnRenamed("key", key)
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch], pieces: dict[int, bytes]) -> Iterator[pa.RecordBatch]:

@@ -26,11 +26,10 @@ UNDETERMINED = "und"
 @dataclass
 class LanguageModel:
     """``table`` holds each bucket's embedding times the softmax weights, which is all that averaging
-    needs. A text is rejected if its calibrated probability is below ``limit``."""
+    needs. A text is rejected if its calibrated probability is not above ``limit``."""
 
     languages: list[str]
     table: np.ndarray
-    bias: np.ndarray
     temperature: float
     limit: float
 
@@ -66,7 +65,7 @@ def _logits(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.n
     n = len(offsets) - 1
     counts = np.maximum(np.bincount(owner, minlength=n), 1)
     sums = [np.bincount(owner, model.table[bucket, k], n) for k in range(len(model.languages))]
-    return np.stack(sums, 1) / counts[:, None] + model.bias
+    return np.stack(sums, 1) / counts[:, None]
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -102,7 +101,7 @@ def train_language_model(
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0, 0.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), 1.0, 0.0)
     chosen = F.lit(False)
     for name, n in sizes.items():
         share = min(1.0, sample_texts / n)
@@ -120,7 +119,8 @@ def train_language_model(
     bounds = np.searchsorted(np.sort(owner), np.arange(len(pieces) + 1))
     bucket = bucket[np.argsort(owner, kind="stable")]
     embed = rng.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
-    weight, bias = np.zeros((size, len(languages)), np.float32), np.zeros(len(languages), np.float32)
+    # No bias: a text without familiar subwords fits all languages alike, and is rejected.
+    weight = np.zeros((size, len(languages)), np.float32)
     train = np.flatnonzero(~held)
     step, total = 0, epochs * (len(train) // 32 + 1)
     for _ in range(epochs):
@@ -133,17 +133,16 @@ def train_language_model(
                 continue
             flat = np.concatenate(parts)
             mean = np.add.reduceat(embed[flat], np.r_[0, np.cumsum(counts)[:-1]]) / counts[:, None]
-            error = _softmax(mean @ weight + bias)
+            error = _softmax(mean @ weight)
             error[np.arange(len(batch)), target[batch]] -= 1
             rate = 1.0 * (1 - step / (total + 1))
             pull = (error @ weight.T) / counts[:, None]
             weight -= rate * (mean.T @ error)
-            bias -= 0.1 * rate * error.sum(0) / len(batch)
             np.subtract.at(embed, flat, (rate * 20 * np.repeat(pull, counts, 0)).astype(np.float32))
     # Buckets that no fragment has used say nothing about the language.
     table = embed @ weight
     table[np.bincount(bucket, minlength=BUCKETS) == 0] = 0
-    model = LanguageModel(languages, table.astype(np.float32), bias, 1.0, 0.0)
+    model = LanguageModel(languages, table.astype(np.float32), 1.0, 0.0)
     if held.any():
         logits, truth = _logits(model, data, offsets)[held], target[held]
         likelihood = lambda t: -np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean()
@@ -166,7 +165,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, column: in
                 chances = _softmax(_logits(model, data, offsets) / model.temperature)
                 names[first:end] = np.where(letters, np.array(model.languages, object)[chances.argmax(1)], UNDETERMINED)
                 scores[first:end] = np.where(letters, chances.max(1), 0)
-        rejected = (names == UNDETERMINED) | (scores < model.limit)
+        rejected = (names == UNDETERMINED) | (scores <= model.limit)
         added = [pa.array(names, pa.string()), pa.array(scores), pa.array(rejected)]
         kept = [batch.column(i) for i in range(batch.num_columns) if i != column]
         yield pa.RecordBatch.from_arrays([*kept, *added], [str(i) for i in range(len(kept) + 3)])

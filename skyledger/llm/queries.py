@@ -83,7 +83,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by BPE ranks and decoded again, as digests."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    decoded = bpe.decode(bpe.encode(_read(spark, folder, "documents"), ranks), ranks)
+    decoded = bpe.encode(_read(spark, folder, "documents"), ranks, with_bytes=True)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
