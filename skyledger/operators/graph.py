@@ -49,6 +49,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         labels = shortcut
         if moved.isEmpty():
             break
+    else:
+        raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 

@@ -105,7 +105,8 @@ def _conforms(text, declared: str):
 @airline_job
 def feed_field_conformance(t: Tables) -> DataFrame:
     """CSV feed fields whose trimmed text does not fit the declared flight column type; empty
-    fields are missing, not violations. A line delivered again is reported once."""
+    fields are missing, not violations. A field of a line delivered again is reported once, with the
+    text of the latest delivery in which it does not fit."""
     fields = csv_fields(t.flight_feed)
     cells = F.array(*[
         F.struct(
@@ -115,10 +116,10 @@ def feed_field_conformance(t: Tables) -> DataFrame:
         )
         for name, declared in FLIGHT_DECLARED_TYPES.items()
     ])
-    checked = fields.select("file_name", "line_no", F.inline(cells))
-    return checked.where(F.col("value").isNotNull() & ~F.col("ok")).select(
-        "file_name", "line_no", "column_name", "value"
-    ).distinct()
+    checked = fields.select("file_name", "line_no", "received_at", F.inline(cells))
+    return checked.where(F.col("value").isNotNull() & ~F.col("ok")).groupBy(
+        "file_name", "line_no", "column_name"
+    ).agg(F.max_by("value", F.struct("received_at", "value")).alias("value"))
 
 
 __all__ = [

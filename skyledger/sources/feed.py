@@ -4,8 +4,8 @@ Flight files land as raw lines (``file_name``, ``line_no``, ``line``, ``received
 is one (file_name, received_at). Two kinds of file arrive:
 
 * ``.csv``: line 1 is a header naming the columns in any order; fields are comma-separated and a
-  double-quoted field may hold commas, with ``""`` for a quote. Fields are split by Spark's CSV
-  parser (``from_csv``) inside the JVM, and matched to columns by the delivery's header, which is
+  double-quoted field may hold commas, with ``""`` for a quote. Fields are split by a
+  regular expression inside the JVM, and matched to columns by the delivery's header, which is
   joined to its data lines by (file_name, received_at).
 * ``.sql``: one ``INSERT [dbo].[<table>] (<columns>) VALUES (<values>)`` statement per line, each
   followed by ``GO``; values are ``NULL``, numbers, ``N'text'`` or ``CAST(N'text' AS Date|Time)``.
@@ -23,17 +23,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import parse_time_of_day
 from skyledger.schema import FLIGHT_COLUMNS, FLIGHTS
 
-#: Widest CSV line the parser splits; fields past it are ignored.
-MAX_CSV_FIELDS = 32
-
 #: Text date formats accepted when loading flights: ISO first, then US month/day/year.
 DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy"]
 
 SOURCE_COLUMNS = ["file_name", "line_no", "received_at"]
 
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_CSV_FIELDS))
-
 
 def feed_lines(feed: DataFrame, suffix: str) -> DataFrame:
     """Lines of files ending in ``suffix``, each exact copy once."""
@@ -42,11 +36,30 @@ def feed_lines(feed: DataFrame, suffix: str) -> DataFrame:
     )
 
 
+#: One field and the comma after it: in double quotes, with "" for a quote, or plain.
+_FIELD = r'\s*"(?:[^"]|"")*"[^,]*,|[^,]*,'
+
+
 def split_csv(line: str | Column) -> Column:
-    """A CSV line as an array of trimmed fields; empty fields are NULL."""
+    """A CSV line as an array of trimmed fields, however many; empty fields are NULL. Commas inside
+    double quotes do not split, also where spaces stand before the opening quote."""
     c = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_csv(c, _CSV_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[F.nullif(F.trim(parsed[f"f{i}"]), F.lit("")) for i in range(MAX_CSV_FIELDS)])
+    found = F.regexp_extract_all(F.concat(c, F.lit(",")), F.lit(_FIELD), F.lit(0))
+
+    def text(field: Column) -> Column:
+        quoted = F.regexp_extract(field, r'(?s)^\s*"((?:[^"]|"")*)"', 1)
+        plain = F.regexp_replace(field, ",$", "")
+        return F.nullif(F.trim(F.when(field.rlike(r'^\s*"(?:[^"]|"")*"'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(plain)), F.lit(""))
+
+    return F.transform(found, text)
+
+
+def named_fields(header: Column, cells: Column) -> Column:
+    """A map from each column name of a header line to the line's field; of a name that repeats, the
+    first column counts. Missing fields are NULL."""
+    pairs = F.arrays_zip(header.alias("k"), cells.alias("v"))
+    first = F.filter(pairs, lambda p, i: p["k"].isNotNull() & (F.array_position(header, p["k"]) == i + 1))
+    return F.map_from_entries(first)
 
 
 def csv_fields(feed: DataFrame) -> DataFrame:
@@ -58,9 +71,7 @@ def csv_fields(feed: DataFrame) -> DataFrame:
     )
     data = lines.where(F.col("line_no") > 1)
     joined = data.join(headers, ["file_name", "received_at"])
-    pairs = F.arrays_zip(F.col("_header").alias("k"), F.col("_cells").alias("v"))
-    named = F.filter(pairs, lambda p: p["k"].isNotNull())
-    fields = F.map_from_entries(named)
+    fields = named_fields(F.col("_header"), F.col("_cells"))
     return joined.select(*SOURCE_COLUMNS, fields.alias("fields"))
 
 

@@ -1,9 +1,9 @@
 """File and catalog sources and sinks.
 
 * :func:`read_csv` reads CSV files with a header and applies a schema **by column name**. Spark's
-  CSV reader applies a user schema by position, so the files are read as text columns named by
-  their header and each declared column is cast by name; columns the schema does not name are
-  dropped, and declared columns missing from a file are NULL.
+  CSV reader applies one column order to all files, so lines are read as text and matched to the
+  header of their own file; columns the schema does not name are dropped, and declared columns
+  missing from a file are NULL.
 * :func:`read_table` reads a catalog table, a Parquet folder or a JDBC table.
 * :func:`append_table` appends by column name, creating the table when it does not exist.
 * :func:`recreate_table` replaces a table with rows cast to a declared schema.
@@ -11,12 +11,14 @@
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.session import work_path
+from skyledger.sources.feed import named_fields, split_csv
+
 
 def read_csv(
     spark: SparkSession,
@@ -25,27 +27,30 @@ def read_csv(
     null_values: tuple[str, ...] = ("",),
     date_formats: tuple[str, ...] = ("yyyy-MM-dd",),
 ) -> DataFrame:
-    """CSV files with a header line; with ``schema``, columns are matched by header name and cast
+    """CSV files with a header line; with ``schema``, columns are matched by each file's own header and cast
     (dates in the first matching format of ``date_formats``; values that do not convert become
     NULL). Without a schema, types are inferred."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
     if schema is None:
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
         return reader.option("inferSchema", True).csv(path)
-    raw = reader.option("inferSchema", False).csv(path)
-    present = {c.strip(): c for c in raw.columns}
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_order"),
+    )
+    # Lines are numbered in file order within a task, so the first line of a file's first block is its header.
+    headers = lines.where("_start = 0").groupBy("_file").agg(F.min_by("value", "_order").alias("_header"))
+    rows = lines.join(headers, "_file").where((F.col("value") != F.col("_header")) & (F.trim("value") != ""))
+    fields = rows.select(named_fields(split_csv("_header"), split_csv("value")).alias("_fields"))
     out = []
     for field in schema.fields:
-        if field.name not in present:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        text = F.trim(F.col(f"`{present[field.name]}`"))
+        text = F.col("_fields")[field.name]
         text = F.when(~text.isin(*null_values), text)
         if isinstance(field.dataType, T.DateType):
             value = F.coalesce(*[F.try_to_date(text, fmt) for fmt in date_formats])
         else:
             value = text.try_cast(field.dataType)
         out.append(value.alias(field.name))
-    return raw.select(*out)
+    return fields.select(*out)
 
 
 def read_table(spark: SparkSession, name: str, url: str | None = None, properties: dict | None = None,
@@ -65,17 +70,35 @@ def read_table(spark: SparkSession, name: str, url: str | None = None, propertie
 
 
 def append_table(rows: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Append ``rows`` by column name to the Parquet table at ``target`` (created when missing) and
-    return the appended rows as written. Each load carries its own ``_load_id`` so the rows of one
-    load can be found, audited or removed again."""
-    marker = F.lit(uuid.uuid4().hex)
-    tagged = rows.withColumn("_load_id", marker)
-    writer = tagged.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    written = rows.sparkSession.read.parquet(target)
-    return written.where(F.col("_load_id") == marker).select(*rows.columns)
+    """Append ``rows`` to the table ``target`` and return the appended rows as written.
+
+    ``target`` is a Parquet folder (a name with a slash) or a catalog table, created when missing.
+    An existing table keeps its columns and their types: columns are matched by name, those that
+    ``rows`` lack become NULL, and others are left out. The rows are written once to the work folder
+    first, so what is returned is what was appended, whatever lands in the table meanwhile."""
+    spark = rows.sparkSession
+    in_folder = "/" in target
+    try:
+        there = (spark.read.parquet(target) if in_folder else spark.table(target)).schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        there = None
+    if there is not None:
+        rows = rows.select(*[
+            (F.col(f"`{f.name}`") if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in there
+        ])
+    staging = work_path(spark, "append")
+    rows.write.parquet(staging)
+    written = spark.read.schema(rows.schema).parquet(staging)
+    if in_folder or there is None:
+        writer = written.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target) if in_folder else writer.saveAsTable(target)
+    else:
+        written.write.insertInto(target)
+    return written
 
 
 def recreate_table(spark: SparkSession, target: str, schema: T.StructType, rows: DataFrame | None = None) -> DataFrame:

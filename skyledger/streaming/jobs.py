@@ -5,16 +5,15 @@ Each job is a function ``(spark, root, workdir, files_per_batch)`` that drains t
 content; run it again with the same ``workdir`` to continue from its checkpoint. Every job's final
 result is independent of how the input is cut into micro-batches and of restarts.
 
-* ``ticket_audit_stream``: stateless audit rows after a watermarked de-duplication of replayed
-  change_ids; append-mode Parquet file sink (exactly-once through its commit log).
+* ``ticket_audit_stream``: audit rows of every change_id once, however late a copy or an old change
+  lands (state in RocksDB); append-mode Parquet file sink (exactly-once through its commit log).
 * ``daily_sales_stream``: per-ticket de-duplication (state kept in RocksDB) feeding a running
   aggregate per purchase date; update-mode sink keyed by purchase date, written per batch id.
-* ``change_rate_by_hour_stream``: hourly change counts with the feed's own lateness rule (a record
-  more than 6 hours older than the newest earlier record is dropped); windows are emitted once
-  the lateness bound has passed them, and the rest when the input is drained.
-* ``feed_delivery_dedup_stream``: passes each file's first delivery once.
-* ``flight_guarded_ingest_stream``: decides each delivery whole once it is complete and appends it
-  to the flights sink or quarantines it.
+* ``change_rate_by_hour_stream`` and ``feed_delivery_dedup_stream``: whether a record counts depends on
+  records that may land after it. The stream lands records exactly once, and the result is worked out
+  from all that have landed.
+* ``flight_guarded_ingest_stream``: decides each delivery again when lines of it land, from all its lines
+  so far; the latest decision holds.
 """
 
 from __future__ import annotations
@@ -47,17 +46,13 @@ def _workdir(spark: SparkSession, workdir: str | None, name: str) -> str:
 
 
 def ticket_audit_stream(
-    spark: SparkSession, root: str, workdir: str | None = None, files_per_batch: int | None = None,
-    replay_horizon: str = "30 days",
+    spark: SparkSession, root: str, workdir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The ticket audit trail as an append-only stream. Replayed change_ids are dropped by a
-    de-duplication whose state expires ``replay_horizon`` behind the newest change time, which
-    must exceed how far a replay or an out-of-order record can trail (the feed promises ten days)."""
+    """The ticket audit trail as an append-only stream. Replayed change_ids are dropped; their state
+    never expires, so a change counts however old it is when it lands."""
     work = _workdir(spark, workdir, "audit_stream")
     changes = stream_table(spark, root, "ticket_changes", TICKET_CHANGES, files_per_batch)
-    # Watermarks need a zoned timestamp; the session clock is UTC, so the cast keeps wall time.
-    timed = changes.withColumn("_event_time", F.col("changed_at").cast("timestamp"))
-    unique = timed.withWatermark("_event_time", replay_horizon).dropDuplicatesWithinWatermark(["change_id"])
+    unique = changes.dropDuplicates(["change_id"])
     entries = audit_entries(unique, TICKETS, "tickets").select(*AUDIT_STREAM_COLUMNS)
     writer = entries.writeStream.format("parquet").outputMode("append").option("path", f"{work}/audit")
     run_available(writer, f"{work}/checkpoint")
@@ -123,73 +118,31 @@ def _prefix_max(df: DataFrame, order: str, value: str, block: int = 100_000) ->
     )
 
 
+def _landed(rows: DataFrame, work: str) -> DataFrame:
+    """All rows that the stream has delivered so far, each once, from an append-only file sink."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("path", f"{work}/landed")
+    run_available(writer, f"{work}/checkpoint")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{work}/landed")
+
+
 def change_rate_by_hour_stream(
     spark: SparkSession, root: str, workdir: str | None = None, files_per_batch: int | None = None,
     lateness: dt.timedelta = dt.timedelta(hours=6),
 ) -> DataFrame:
     """Ticket changes per hour and operation. A record is late, and dropped, when its changed_at is
     more than ``lateness`` before the newest changed_at of all records with a smaller change_id;
-    replayed change_ids count once. An hour is emitted once no later record can still count in it
-    (its end lies ``lateness`` behind the newest change time); the rest are emitted when the input
-    is drained."""
+    replayed change_ids count once. The order of landing plays no part: a record that lands behind
+    records with larger ids counts, and may make some of them late."""
     work = _workdir(spark, workdir, "change_rate_stream")
     changes = stream_table(spark, root, "ticket_changes", TICKET_CHANGES, files_per_batch).select(
         "change_id", "operation", "changed_at"
     )
-    state = BatchLog(f"{work}/state")
-    pending = BatchLog(f"{work}/pending")
-    final = BatchLog(f"{work}/final")
+    scanned = _prefix_max(_landed(changes, work).dropDuplicates(["change_id"]), "change_id", "changed_at")
     delay = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prev = state.latest(spark, batch_id)
-        last_id, last_ts = (None, None)
-        if prev is not None:
-            row = prev.first()
-            last_id, last_ts = row["max_change_id"], row["max_changed_at"]
-        fresh = batch.dropDuplicates(["change_id"])
-        if last_id is not None:
-            fresh = fresh.where(F.col("change_id") > F.lit(last_id))
-        scanned = _prefix_max(fresh, "change_id", "changed_at")
-        prior = F.col("_prior_max") if last_ts is None else F.greatest(F.col("_prior_max"), wall_clock(last_ts))
-        kept = scanned.where(prior.isNull() | (F.col("changed_at") >= prior - delay))
-        counts = kept.groupBy(
-            F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "operation"
-        ).agg(F.count("*").alias("changes"))
-        carried = pending.previous(spark, batch_id)
-        if carried is not None:
-            counts = carried.unionByName(counts).groupBy("window_start", "operation").agg(F.sum("changes").alias("changes"))
-        counts = counts.cache()
-        top = fresh.agg(F.max("change_id").alias("i"), F.max("changed_at").alias("t")).first()
-        ids = [x for x in (last_id, top["i"]) if x is not None]
-        times = [x for x in (last_ts, top["t"]) if x is not None]
-        new_id = max(ids) if ids else None
-        new_ts = max(times) if times else None
-        if new_ts is not None:
-            closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= wall_clock(new_ts) - delay
-            final.write(counts.where(closed), batch_id)
-            pending.write(counts.where(~closed), batch_id)
-        else:
-            pending.write(counts, batch_id)
-        state.write(
-            spark.createDataFrame([(new_id, new_ts)], "max_change_id long, max_changed_at timestamp_ntz"), batch_id
-        )
-        counts.unpersist()
-
-    run_available(changes.writeStream.foreachBatch(process), f"{work}/checkpoint")
-    emitted = final.read(spark)
-    open_hours = None
-    last_state = state.read(spark)
-    if last_state is not None:
-        top_batch = last_state.agg(F.max("batch_id")).first()[0]
-        open_hours = pending.previous(spark, top_batch + 1)
-    parts = [p.select("window_start", "operation", "changes") for p in (emitted, open_hours) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], "window_start timestamp_ntz, operation string, changes bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("window_start", "operation", F.col("changes").cast("bigint"))
+    kept = scanned.where(F.col("_prior_max").isNull() | (F.col("changed_at") >= F.col("_prior_max") - delay))
+    return kept.groupBy(
+        F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "operation"
+    ).agg(F.count("*").alias("changes"))
 
 
 CHANGE_RATE_BY_HOUR_SQL = """
@@ -208,60 +161,13 @@ def feed_delivery_dedup_stream(
     spark: SparkSession, root: str, workdir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Each file's lines from its first delivery, once. A file name's first delivery is its
-    earliest received_at; later deliveries of a seen file and exact copies of lines add nothing,
-    also when they arrive in a later batch or after a restart.
-
-    State kept between batches: one row per file name with its first delivery and the ids of the
-    batches that passed its lines. Lines already passed are looked up only in those batches'
-    partitions of the sink (a handful of batch ids, used as a partition filter), never in the whole
-    sink."""
+    earliest received_at, also when it lands after a later one or is split over batches; other
+    deliveries and exact copies of lines add nothing."""
     work = _workdir(spark, workdir, "feed_dedup_stream")
     feed = stream_table(spark, root, "flight_feed", FLIGHT_FEED, files_per_batch)
-    files = BatchLog(f"{work}/files")
-    passed = BatchLog(f"{work}/lines")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["file_name", "line_no", "received_at"])
-        arriving = lines.groupBy("file_name").agg(F.min("received_at").alias("first_received_at"))
-        seen = files.latest(spark, batch_id)
-        if seen is None:
-            state = arriving.withColumn("emitted", F.array().cast("array<bigint>"))
-        else:
-            state = seen.join(arriving.withColumnRenamed("first_received_at", "_arriving"), "file_name", "full_outer").select(
-                "file_name",
-                F.least("first_received_at", "_arriving").alias("first_received_at"),
-                F.coalesce("emitted", F.array().cast("array<bigint>")).alias("emitted"),
-            )
-        state = state.cache()
-        chosen = lines.join(state.select("file_name", "first_received_at"), "file_name").where(
-            F.col("received_at") == F.col("first_received_at")
-        ).drop("first_received_at")
-        earlier = passed.read(spark, batch_id)
-        if earlier is not None:
-            batch_ids = [
-                r.batch_id for r in state.join(lines.select("file_name").distinct(), "file_name", "left_semi")
-                .select(F.explode("emitted").alias("batch_id")).distinct().collect()
-            ]
-            if batch_ids:
-                before = earlier.where(F.col("batch_id").isin(batch_ids))
-                chosen = chosen.join(before.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-        chosen = chosen.select("file_name", "line_no", "line", "received_at").cache()
-        passed.write(chosen, batch_id)
-        emitted_now = chosen.select("file_name").distinct().withColumn("_now", F.lit(True))
-        new_state = state.join(emitted_now, "file_name", "left").select(
-            "file_name", "first_received_at",
-            F.when(F.col("_now"), F.array_union("emitted", F.array(F.lit(batch_id).cast("bigint"))))
-            .otherwise(F.col("emitted")).alias("emitted"),
-        )
-        files.write(new_state, batch_id)
-        chosen.unpersist()
-        state.unpersist()
-
-    run_available(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
-    out = passed.read(spark)
-    if out is None:
-        return spark.createDataFrame([], "file_name string, line_no int, line string, received_at timestamp_ntz")
-    return out.select("file_name", "line_no", "line", "received_at")
+    landed = _landed(feed.select("file_name", "line_no", "line", "received_at"), work)
+    first = landed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    return landed.join(first, ["file_name", "received_at"], "left_semi").dropDuplicates(["file_name", "line_no"])
 
 
 FEED_DELIVERY_DEDUP_SQL = """
@@ -309,93 +215,52 @@ def flight_guarded_ingest_stream(
     spark: SparkSession, root: str, workdir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream flight files as they land and decide each delivery (file_name, received_at) whole:
-    append its flights to the flights sink when every row passes the guards, else quarantine all
-    its lines. A delivery is decided once a later delivery has arrived (its lines share one
-    received_at and land together) or when the input is drained.
-
-    Lines wait in a staging table partitioned by batch id, so no delivery is gathered in one task.
-    State between batches is small: the open deliveries with the batch ids that staged their lines
-    (only those staging partitions are read), and the newest received_at seen. Decisions, flights
-    and quarantined lines are written per batch id, so a restart neither loses nor repeats a
-    delivery; a copy of an already decided delivery adds nothing."""
+    its flights go to the flights sink when every row passes the guards, else all its lines go to
+    quarantine.
+
+    A delivery has no end mark, so each batch decides the deliveries it brings lines of from all their
+    lines so far. It writes flights and quarantined lines first and the decisions last, all under its
+    batch id. A delivery's latest decision names the batch whose rows hold; :func:`ingested` reads
+    them. A batch that is cut short leaves no decision, and its rerun replaces what it wrote. So the
+    result does not depend on how deliveries are split, on their order, or on restarts."""
     work = _workdir(spark, workdir, "guarded_ingest_stream")
     feed = stream_table(spark, root, "flight_feed", FLIGHT_FEED, files_per_batch)
-    staged = BatchLog(f"{work}/staging")
-    open_log = BatchLog(f"{work}/open")
-    clock = BatchLog(f"{work}/clock")
-    decision_log = BatchLog(f"{work}/decisions")
-    flights_sink = BatchLog(f"{work}/flights")
-    quarantine = BatchLog(f"{work}/quarantine")
+    landed, decided = BatchLog(f"{work}/landed"), BatchLog(f"{work}/decisions")
+    flights, quarantine = BatchLog(f"{work}/flights"), BatchLog(f"{work}/quarantine")
     routes = spark.read.parquet(f"{root.rstrip('/')}/routes.parquet")
     planes = spark.read.parquet(f"{root.rstrip('/')}/planes.parquet")
-
-    def decide(open_now: DataFrame, batch_id: int, newest) -> DataFrame:
-        """Decide the open deliveries older than ``newest`` (all when None); returns the rest."""
-        ready = open_now if newest is None else open_now.where(F.col("received_at") < wall_clock(newest))
-        batch_ids = [r.b for r in ready.select(F.explode("staged").alias("b")).distinct().collect()]
-        if batch_ids:
-            lines = (
-                staged.read(spark).where(F.col("batch_id").isin(batch_ids)).drop("batch_id")
-                .join(ready.select("file_name", "received_at"), ["file_name", "received_at"], "left_semi")
-                .dropDuplicates(["file_name", "line_no", "received_at"])
-            )
-            checked, decisions = delivery_decisions(lines, routes, planes)
-            decisions = decisions.cache()
-            ok = decisions.where("accepted").select("file_name", "received_at")
-            flights_sink.write(
-                checked.join(ok, ["file_name", "received_at"], "left_semi").select(*FLIGHT_COLUMNS, *SOURCE_COLUMNS),
-                batch_id,
-            )
-            rejected = decisions.where(~F.col("accepted")).select("file_name", "received_at")
-            quarantine.write(lines.join(rejected, ["file_name", "received_at"], "left_semi"), batch_id)
-            decision_log.write(decisions, batch_id)
-            decisions.unpersist()
-        return open_now.join(ready.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
+    delivery = ["file_name", "received_at"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["file_name", "line_no", "received_at"])
-        staged.write(lines, batch_id)
-        arriving = lines.select("file_name", "received_at").distinct().withColumn(
-            "staged", F.array(F.lit(batch_id).cast("bigint"))
-        )
-        before = open_log.previous(spark, batch_id)
-        open_now = arriving if before is None else before.unionByName(arriving).groupBy("file_name", "received_at").agg(
-            F.array_distinct(F.flatten(F.collect_list("staged"))).alias("staged")
-        )
-        decided = decision_log.read(spark, batch_id)
-        if decided is not None:
-            # Deliveries decided earlier (also by an end-of-input pass) stay decided; copies add nothing.
-            open_now = open_now.join(decided.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
-        open_now = open_now.cache()
-        seen = clock.latest(spark, batch_id)
-        newest = lines.agg(F.max("received_at")).first()[0]
-        if seen is not None:
-            known = [x for x in (newest, seen.first()["newest"]) if x is not None]
-            newest = max(known) if known else None
-        still_open = decide(open_now, batch_id, newest) if newest is not None else open_now
-        open_log.write(still_open, batch_id)
-        clock.write(spark.createDataFrame([(newest,)], "newest timestamp_ntz"), batch_id)
-        open_now.unpersist()
+        landed.write(batch, batch_id)
+        span = batch.agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")).first()
+        if span["a"] is None:
+            return
+        # The range lets the scan skip files of other days.
+        lines = landed.read(spark, batch_id + 1).drop("batch_id").where(
+            F.col("received_at").between(wall_clock(span["a"]), wall_clock(span["b"]))
+        ).join(batch.select(*delivery).distinct(), delivery, "left_semi").dropDuplicates([*delivery, "line_no"])
+        checked, decisions = delivery_decisions(lines, routes, planes)
+        accepted = decisions.where("accepted").select(*delivery)
+        flights.write(checked.join(accepted, delivery, "left_semi").select(*FLIGHT_COLUMNS, *SOURCE_COLUMNS), batch_id)
+        quarantine.write(lines.join(accepted, delivery, "left_anti"), batch_id)
+        decided.write(decisions, batch_id)
 
     run_available(feed.writeStream.foreachBatch(process), f"{work}/checkpoint")
-    last = clock.read(spark)
-    if last is not None:
-        # The input is drained: decide what is still open. Written under a negative id, which no
-        # micro-batch uses, so a later restart neither overwrites nor repeats these decisions.
-        top = last.agg(F.max("batch_id")).first()[0]
-        remaining = open_log.previous(spark, top + 1)
-        decided = decision_log.read(spark)
-        if remaining is not None and decided is not None:
-            remaining = remaining.join(decided.select("file_name", "received_at"), ["file_name", "received_at"], "left_anti")
-        if remaining is not None and not remaining.isEmpty():
-            decide(remaining, -(top + 1), None)
-    out = decision_log.read(spark)
-    if out is None:
-        return spark.createDataFrame(
-            [], "file_name string, received_at timestamp_ntz, accepted boolean, flight_rows bigint, bad_rows bigint"
-        )
-    return out.select("file_name", "received_at", "accepted", F.col("flight_rows").cast("bigint"),
-                      F.col("bad_rows").cast("bigint"))
+    return ingested(spark, work, "decisions", "file_name string, received_at timestamp_ntz, accepted boolean, flight_rows bigint, bad_rows bigint")
+
+
+def ingested(spark: SparkSession, workdir: str, sink: str, schema: str) -> DataFrame:
+    """The rows of a guarded-ingest sink (``decisions``, ``flights`` or ``quarantine``) that hold: those
+    of each delivery's latest decision. ``schema`` names the columns to return."""
+    decisions = BatchLog(f"{workdir.rstrip('/')}/decisions").read(spark)
+    rows = BatchLog(f"{workdir.rstrip('/')}/{sink}").read(spark)
+    empty = spark.createDataFrame([], schema)
+    if decisions is None or rows is None:
+        return empty
+    latest = decisions.groupBy("file_name", "received_at").agg(F.max("batch_id").alias("batch_id"))
+    held = rows.join(latest, ["file_name", "received_at", "batch_id"], "left_semi")
+    return held.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema])
 
 
 TICKET_AUDIT_STREAM_SQL = AUDIT_CELLS_SQL + """

@@ -46,5 +46,5 @@ def test_time_parse_matches_arithmetic(spark, times):
         parse_time_of_day("t").alias("lenient"), parse_time_of_day(F.col("t"), strict=True).alias("strict")
     ).collect()
     for (h, m, s), row in zip(times, got):
-        assert row.lenient == h * 3600 + m * 60 + s
-        assert row.strict == (h * 3600 + m * 60 + s if h <= 23 and m <= 59 and s <= 59 else None)
+        want = h * 3600 + m * 60 + s if h <= 23 and m <= 59 and s <= 59 else None
+        assert row.lenient == want and row.strict == want
