@@ -85,7 +85,7 @@ def fragments(batches: Iterator[pa.RecordBatch], per_text: int, length: int) ->
 
 def train_language_model(
     docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id",
-    sample_texts: int = 1500, per_text: int = 4, length: int = 300, epochs: int = 4, size: int = 16,
+    sample_texts: int = 700, per_text: int = 4, length: int = 300, epochs: int = 5, size: int = 16,
     reject_share: float = 0.001,
 ) -> LanguageModel:
     """Fit a model on labelled texts.
@@ -93,7 +93,7 @@ def train_language_model(
     The sample is bounded: about ``sample_texts`` texts of each label, chosen by a hash of ``key``, and
     ``per_text`` fragments of ``length`` characters from each. A fifth of the texts' fragments serve
     for calibration only. The rejection limit is the probability that all but ``reject_share`` of the
-    calibration fragments reach, and at most one half. Without labelled texts the model has no
+    calibration fragments reach, and at most halfway between pure chance and one half. Without labelled texts the model has no
     languages and leaves every text undetermined."""
     share_code(docs.sparkSession)
     rows = docs.select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(F.col(key)).alias("h"))
@@ -113,11 +113,13 @@ def train_language_model(
     rng = np.random.default_rng(7)
     pieces = pieces.iloc[rng.permutation(len(pieces))]
     target = np.searchsorted(languages, pieces["label"])
-    _, _, data, offsets = next(text_blocks(pa.array(pieces["text"], pa.string()), 1 << 40))
     held = np.arange(len(pieces)) % 5 == 4
-    bucket, owner = subwords(data, offsets)
-    bounds = np.searchsorted(np.sort(owner), np.arange(len(pieces) + 1))
-    bucket = bucket[np.argsort(owner, kind="stable")]
+    features: list[np.ndarray] = []
+    for first, end, data, offsets in text_blocks(pa.array(pieces["text"], pa.string()), 1 << 18):
+        bucket, owner = subwords(data, offsets)
+        order = np.argsort(owner, kind="stable")
+        counts = np.bincount(owner, minlength=end - first)
+        features += np.split(bucket[order].astype(np.int32), np.cumsum(counts)[:-1])
     embed = rng.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
     # No bias: a text without familiar subwords fits all languages alike, and is rejected.
     weight = np.zeros((size, len(languages)), np.float32)
@@ -125,7 +127,7 @@ def train_language_model(
     step, total = 0, epochs * (len(train) // 32 + 1)
     for _ in range(epochs):
         for batch in np.array_split(rng.permutation(train), len(train) // 32 + 1):
-            parts = [bucket[bounds[i] : bounds[i + 1]] for i in batch]
+            parts = [features[i] for i in batch]
             counts = np.array([len(p) for p in parts])
             batch, parts, counts = batch[counts > 0], [p for p in parts if len(p)], counts[counts > 0]
             step += 1
@@ -136,19 +138,25 @@ def train_language_model(
             error = _softmax(mean @ weight)
             error[np.arange(len(batch)), target[batch]] -= 1
             rate = 1.0 * (1 - step / (total + 1))
-            pull = (error @ weight.T) / counts[:, None]
-            weight -= rate * (mean.T @ error)
-            np.subtract.at(embed, flat, (rate * 20 * np.repeat(pull, counts, 0)).astype(np.float32))
+            # Steps no longer than the curvature allows, however short a fragment and large the weights.
+            far = rate * np.minimum(20 / counts, 4 / (len(batch) * (weight**2).sum() + 1e-9))
+            pull = far[:, None] * (error @ weight.T)
+            weight -= rate / max(1.0, float((mean**2).sum())) * (mean.T @ error).astype(np.float32)
+            np.subtract.at(embed, flat, np.repeat(pull, counts, 0).astype(np.float32))
     # Buckets that no fragment has used say nothing about the language.
+    used = np.zeros(BUCKETS, bool)
+    for part in features:
+        used[part] = True
     table = embed @ weight
-    table[np.bincount(bucket, minlength=BUCKETS) == 0] = 0
+    table[~used] = 0
     model = LanguageModel(languages, table.astype(np.float32), 1.0, 0.0)
     if held.any():
-        logits, truth = _logits(model, data, offsets)[held], target[held]
+        logits = np.stack([table[features[i]].sum(0) / max(1, len(features[i])) for i in np.flatnonzero(held)])
+        truth = target[held]
         likelihood = lambda t: -np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean()
         model.temperature = float(min(np.geomspace(0.05, 20, 60), key=likelihood))
         best = _softmax(logits / model.temperature).max(1)
-        model.limit = float(min(0.5, np.quantile(best, reject_share)))
+        model.limit = float(min((0.5 + 1 / len(languages)) / 2, np.quantile(best, reject_share)))
     return model
 
 
