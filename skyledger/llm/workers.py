@@ -17,7 +17,7 @@ from skyledger.session import work_path
 _shared: set[str] = set()
 
 #: Texts are worked on in blocks of about this many bytes, so memory does not follow the batch size.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 
 def share_code(spark: SparkSession) -> None:
