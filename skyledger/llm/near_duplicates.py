@@ -109,14 +109,14 @@ def _with_partner(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[p
         bucket, low, high = (group.column(i)[0].as_py() for i in range(3))
         band, n = bucket >> (8 * ROWS), len(signs)
         wanted = np.zeros(n, bool)
-        step = max(1, (1 << 24) // (n * VALUES))
+        step = max(1, (1 << 22) // (n * VALUES))
         for i in range(0, n, step):
             alike = np.count_nonzero(signs[i : i + step, None] == signs[None], axis=2) >= least * VALUES
             one, two = np.nonzero(alike)
             one += i
             one, two = one[one < two], two[one < two]
-            for j in range(0, len(one), 1 << 16):
-                a, b = one[j : j + (1 << 16)], two[j : j + (1 << 16)]
+            for j in range(0, len(one), 1 << 14):
+                a, b = one[j : j + (1 << 14)], two[j : j + (1 << 14)]
                 shared = (signs[a] == signs[b]).reshape(-1, BANDS, ROWS).all(2)
                 now = shared.argmax(1) == band
                 wanted[a[now]] = wanted[b[now]] = True

@@ -19,9 +19,17 @@ _shared: set[str] = set()
 #: Texts are worked on in blocks of about this many bytes, so memory does not follow the batch size.
 BLOCK_BYTES = 1 << 19
 
+#: Rows that Spark hands to Python at a time. Its own default suits narrow rows, not whole documents: it
+#: would hold tens of megabytes of text per task, several times over, outside the JVM's heap.
+BATCH_ROWS = 1000
+
 
 def share_code(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application."""
+    """Send this package to the executors, once per application, and keep the session's batches of rows
+    for Python to ``BATCH_ROWS`` at most."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
     context = spark.sparkContext
     if context.applicationId in _shared:
         return
