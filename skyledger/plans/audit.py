@@ -145,9 +145,9 @@ def ticket_audit_log(t: Tables, target: str | None = None) -> DataFrame:
     path = target or work_path(t.spark, "audit")
     start = next_audit_id(t.spark, path)
     entries = audit_entries(unique_changes(t.ticket_changes), TICKETS, "tickets")
-    numbered = number_entries(entries, start).cache()
+    numbered = number_entries(entries, start)
     _write_by_day(numbered, path)
-    return numbered
+    return t.spark.read.schema(numbered.schema).parquet(path).where(F.col("aud_id") >= start).select(*AUDIT_COLUMNS)
 
 
 AUDIT_CELLS_SQL = """

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import in_years
 from skyledger.functions.times import parse_time_of_day
-from skyledger.operators.changes import insert, update_from
 from skyledger.schema import FLIGHT_COLUMNS
 from skyledger.session import work_path
 from skyledger.sources.feed import (
@@ -64,14 +63,15 @@ def latest_feed_records(feed: DataFrame) -> DataFrame:
 
 def merge_flights(flights: DataFrame, winners: DataFrame) -> DataFrame:
     """Flights with a feed record take all six values from it (NULLs included); the others keep
-    their stored row; feed flights not stored are added. An update from the winners by key, then
-    an insert of the winners that matched no stored flight."""
-    stored = flights.select(*FLIGHT_COLUMNS)
-    fresh = winners.select(*FLIGHT_COLUMNS)
+    their stored row; feed flights not stored are added. ``winners`` has one row per flight_id, so one
+    full outer join does all three."""
     values = [c for c in FLIGHT_COLUMNS if c != "flight_id"]
-    updated = update_from("flights", stored, fresh, ["flight_id"], values)
-    new_rows = fresh.join(stored.select("flight_id"), "flight_id", "left_anti")
-    return insert("flights", updated.result, new_rows).result
+    fresh = winners.select("flight_id", F.struct(*values).alias("_fresh"))
+    joined = flights.select(*FLIGHT_COLUMNS).join(fresh, "flight_id", "full_outer")
+    delivered = F.col("_fresh").isNotNull()
+    return joined.select("flight_id", *[
+        F.when(delivered, F.col("_fresh")[c]).otherwise(F.col(c)).cast(flights.schema[c].dataType).alias(c) for c in values
+    ]).select(*FLIGHT_COLUMNS)
 
 
 @airline_job

@@ -42,10 +42,12 @@ def fetch_bodies(urls: DataFrame, fetch: Fetch | None = None, url_col: str = "ur
 
 
 def parse_bodies(bodies: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rows of JSON bodies in records or column-array shape, typed by ``schema``."""
-    as_records = F.from_json("body", T.ArrayType(schema))
+    """Rows of JSON bodies in records or column-array shape, typed by ``schema``. A body that is cut off
+    or otherwise broken fails the job instead of losing its rows."""
+    strict = {"mode": "FAILFAST"}
+    as_records = F.from_json("body", T.ArrayType(schema), strict)
     columns = T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in schema.fields])
-    as_columns = F.from_json("body", columns)
+    as_columns = F.from_json("body", columns, strict)
     zipped = F.arrays_zip(*[as_columns[f.name].alias(f.name) for f in schema.fields])
     is_records = F.ltrim("body").startswith("[")
     rows = bodies.select(F.when(is_records, as_records).otherwise(zipped.cast(T.ArrayType(schema))).alias("_rows"))

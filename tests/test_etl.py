@@ -59,7 +59,7 @@ def test_read_csv_matches_columns_by_header(spark, scratch):
     path = f"{scratch}/flights.csv"
     with open(path, "w") as fh:
         fh.write('date,flight_id,remarks,route_id\n2017-05-01,7,"late, crew",12\n,8,,x\n')
-    got = read_csv(spark, path, FLIGHTS).collect()
+    got = read_csv(spark, path, FLIGHTS).orderBy("flight_id").collect()
     assert [tuple(r) for r in got] == [
         (7, dt.date(2017, 5, 1), None, None, 12, None),
         (8, None, None, None, None, None),
@@ -84,6 +84,15 @@ def test_json_api_reads_records_and_column_arrays(spark, scratch):
     ]
 
 
+def test_broken_json_body_fails_the_load(spark, scratch):
+    # A made-up body that is cut off inside its second record.
+    with open(f"{scratch}/cut.json", "w") as fh:
+        fh.write('[{"flight_id": 1, "route_id": 2}, {"flight_id": 3, "rou')
+    urls = spark.createDataFrame([(f"file://{scratch}/cut.json",)], "url string")
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        read_json_api(urls, FLIGHTS).collect()
+
+
 def test_defaults_fill_only_omitted_columns(spark):
     rows = spark.createDataFrame([(1, "Ann", None)], "customer_id long, first_name string, phone1 string")
     filled = rules.fill_defaults("customers", rows).first()
