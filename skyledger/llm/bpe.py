@@ -15,8 +15,7 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -137,7 +136,11 @@ class WordTable(TextEncoder):
         self.words: list[str] = []
 
     def piece_ids(self, pieces: list[bytes]) -> list[list[int]]:
-        found = [self.find(piece.decode("utf-8", "surrogatepass")) for piece in pieces]
+        # A run of plain letters, with or without its space, is one match.
+        found = [
+            [piece.decode()] if piece.removeprefix(b" ").isalpha() else self.find(piece.decode("utf-8", "surrogatepass"))
+            for piece in pieces
+        ]
         words = list(dict.fromkeys(word for matches in found for word in matches))
         ids = self.known.find([w.encode("utf-8", "surrogatepass") for w in words]) if self.known else [None] * len(words)
         table = {}
@@ -153,21 +156,24 @@ class WordTable(TextEncoder):
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word occurs, summed over a stretch of texts."""
-    table, counts = WordTable(), Counter()
+    table = WordTable()
+    words, counts = table.words, np.zeros(0, np.int64)
 
-    def flush() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+    def counted() -> pa.RecordBatch:
+        used = np.flatnonzero(counts)
+        return pa.RecordBatch.from_arrays([pa.array([words[i] for i in used.tolist()], pa.string()), pa.array(counts[used])], ["word", "n"])
 
     for batch in batches:
         for _, _, data, offsets in text_blocks(batch.column(0)):
             ids, _ = table.encode_block(data, offsets)
-            for i, n in enumerate(np.bincount(ids.astype(np.int64) - OPEN).tolist()):
-                if n:
-                    counts[table.words[i]] += n
-            if len(counts) > 500_000:
-                yield flush()
-                counts.clear()
-    yield flush()
+            if table.words is not words:
+                # The table was full and has started anew, with new numbers.
+                yield counted()
+                words, counts = table.words, np.zeros(0, np.int64)
+            sums = np.bincount(ids.astype(np.int64) - OPEN, minlength=len(words))
+            sums[: len(counts)] += counts
+            counts = sums
+    yield counted()
 
 
 def _cut(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[pa.RecordBatch]:
@@ -186,8 +192,8 @@ def _cut(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), lists, pa.array(words, pa.list_(pa.string()))], ["key", "ids", "words"])
 
 
-def _fill(batches: Iterator[pa.RecordBatch], pieces: dict[int, bytes] | None) -> Iterator[pa.RecordBatch]:
-    """Put the ids of the open words in their places, and decode the result if there are ``pieces``."""
+def _fill(batches: Iterator[pa.RecordBatch], pieces: dict[int, bytes], each: Callable | None) -> Iterator[pa.RecordBatch]:
+    """Put the ids of the open words in their places; give them and what they decode to to ``each``."""
     for batch in batches:
         step = 256
         for first in range(0, batch.num_rows, step):
@@ -206,10 +212,13 @@ def _fill(batches: Iterator[pa.RecordBatch], pieces: dict[int, bytes] | None) ->
                     inner = np.arange(counts.sum()) - np.repeat(start, counts)
                     ids = np.where(np.repeat(word >= 0, counts), flat[np.repeat(source, counts) + inner], np.repeat(ids, counts))
                 out.append(ids)
-            bounds = np.r_[0, np.cumsum([len(i) for i in out])]
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(out).astype(np.int32)))
-            done = pa.RecordBatch.from_arrays([part.column(0), lists], ["key", "ids"])
-            yield from [done] if pieces is None else _join_pieces(iter([done]), pieces)
+            if each is None:
+                bounds = np.r_[0, np.cumsum([len(i) for i in out])]
+                columns = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(out).astype(np.int32)))]
+            else:
+                values = [each(ids, b"".join(map(pieces.__getitem__, ids))) for ids in map(np.ndarray.tolist, out)]
+                columns = [pa.array(column) for column in zip(*values, strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], [str(i) for i in range(len(columns) + 1)])
 
 
 def _least_count(counts: DataFrame, most: int) -> int:
@@ -223,9 +232,12 @@ def _least_count(counts: DataFrame, most: int) -> int:
     return least
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text", frequent: int = 2_000_000, with_bytes: bool = False) -> DataFrame:
-    """(``key``, ids) of every row's whole text; null texts have no ids. ``with_bytes`` adds what the ids
-    decode to, as :func:`decode` does.
+def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text", frequent: int = 2_000_000,
+           each: Callable[[list[int], bytes], tuple] | None = None, fields: str = "ids array<int>") -> DataFrame:
+    """(``key``, ids) of every row's whole text; null texts have no ids.
+
+    ``each`` is called with the ids of each text and the bytes they decode to, in the task that has them,
+    and returns the values of the columns ``fields``, which then stand in the place of the ids.
 
     ``frequent`` distinct words are merged ahead, which bounds what every task holds; it changes the
     speed and never the result."""
@@ -242,9 +254,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     kind = rows.schema["key"].dataType.simpleString()
     cut = rows.mapInArrow(lambda b: _cut(b, WordTable(shared.value)), f"key {kind}, ids array<int>, words array<string>")
     found = cut.select("key", "ids", let(maps, lambda m: F.transform("words", lambda w: merged(w, m))).alias("found"))
-    pieces = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()} if with_bytes else None)
-    schema = f"key {kind}, ids array<int>" + ", bytes binary" * with_bytes
-    return found.mapInArrow(lambda b: _fill(b, pieces.value), schema).withColumnRenamed("key", key)
+    pieces = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()} if each else {})
+    return found.mapInArrow(lambda b: _fill(b, pieces.value, each), f"key {kind}, {fields}").withColumnRenamed("key", key)
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch], pieces: dict[int, bytes]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,8 @@ Each function takes (spark, folder) and reads ``<folder>/<table>.parquet`` whole
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,11 +85,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by BPE ranks and decoded again, as digests."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    decoded = bpe.encode(_read(spark, folder, "documents"), ranks, with_bytes=True)
-    return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+
+    def digests(ids: list[int], decoded: bytes) -> tuple[int, str, str]:
+        return len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(decoded).hexdigest()
+
+    return bpe.encode(
+        _read(spark, folder, "documents"), ranks, each=digests,
+        fields="n_tokens long, ids_sha256 string, decoded_sha256 string",
     )
 
 

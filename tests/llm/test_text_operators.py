@@ -104,6 +104,9 @@ def test_bpe_equals_tiktoken_and_decodes(docs):
         coded = bpe.decode(bpe.encode(docs, ranks, frequent=frequent), ranks).collect()
         assert sorted(((r.doc_id or -1), bytes(r.bytes).decode()) for r in coded) == texts
         assert all(r.ids == own.encode_ordinary(bytes(r.bytes).decode()) for r in coded)
+    pairs = bpe.encode(docs, ranks, each=lambda ids, raw: (len(ids), raw), fields="n long, raw binary").collect()
+    assert sorted(((r.doc_id or -1), r.raw.decode()) for r in pairs) == texts
+    assert all(r.n == len(own.encode_ordinary(r.raw.decode())) for r in pairs)
     assert bpe.encode(empty(docs), ranks).count() == 0
 
 
