@@ -160,15 +160,17 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
     and span of a plain one are left out."""
     plain = find_plain(text)
     hidden: set[tuple[str, int, int]] = set()
-    seen, work = {text}, [Layer(text)]
+    seen, work = {(text, 0, len(text))}, [Layer(text)]
     while work:
         layer = work.pop()
         if layer.begin is not None:
             hidden.update((kind, *layer.span(a, b)) for kind, a, b in find_plain(layer.text))
         for unwrap in (_url, _unicode, _base64):
             for inner in unwrap(layer):
-                if inner.text not in seen:
-                    seen.add(inner.text)
+                # Copies of an encoded text stand at different places, and each is looked through.
+                known = (inner.text, *inner.span(0, len(inner.text)))
+                if known not in seen:
+                    seen.add(known)
                     work.append(inner)
     return plain, sorted(hidden.difference(plain))
 

@@ -310,6 +310,15 @@ def test_secrets_behind_layers(spark):
     assert secret_scan.find_plain("token=abc AKIA" + "B" * 16 + " " + "0f" * 12) == [("access", 10, 30), ("hex", 31, 55)]
 
 
+def test_every_copy_of_an_encoded_secret():
+    # The password is made up for the test.
+    secret = b'password = "hunter22hunter"'
+    for coded in (base64.b64encode(secret).decode(), base64.b64encode(gzip.compress(secret)).decode()):
+        text = f"one {coded} two {coded} three"
+        assert len(secret_scan.find_secrets(text)[1]) == 2
+        assert coded[:20] not in secret_scan.redacted(text)
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     rows = docs.withColumn("n_chars", F.length("text")).withColumn(
         "text", F.when(F.col("doc_id") == 15, "api_key: made-up-value!").otherwise(F.col("text"))
