@@ -31,6 +31,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Bytes that decoding could not use, and ASCII characters of two bytes each.
+_ESCAPED = re.compile("[\ud800-\udfff]")
+_WIDE = re.compile(rb"(?:[\x01-\x7f]\x00){6,}[\x01-\x7f]?")
 
 #: Texts without a match of this have nothing to find or unwrap. It runs over whole columns in Arrow.
 _ANY = (
@@ -108,13 +111,23 @@ def _unicode(layer: Layer) -> Iterator[Layer]:
         yield _replaced(layer, pieces)
 
 
-def _readable(raw: bytes) -> str | None:
-    """Bytes as text, unless they are not UTF-8 or hold control characters."""
-    try:
-        text = raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+def _decoded(raw: bytes, begin: np.ndarray, end: np.ndarray) -> Iterator[Layer]:
+    """The texts that bytes may hold, given where each byte comes from: UTF-8 with a mark for each byte that
+    is none, UTF-16 where every other byte is NUL, and what is compressed. Whether a text is worth
+    anything is left to the search for secrets."""
+    chars = raw.decode("utf-8", "surrogateescape")
+    last = np.cumsum([len(c.encode("utf-8", "surrogateescape")) for c in chars], dtype=np.int64)
+    first = np.concatenate([[0], last[:-1]]).astype(np.int64)
+    yield Layer(_ESCAPED.sub("\ufffd", chars), begin[first], end[last - 1])
+    for run in _WIDE.finditer(raw):
+        # All that secrets and encodings consist of is ASCII, so such runs have them whole in either byte order.
+        yield Layer(run[0][::2].decode("latin-1"), begin[run.start() : run.end() : 2], end[run.start() : run.end() : 2])
+    for window in _inflated(raw):
+        text = window.decode("utf-8", "replace")
+        yield Layer(text, np.full(len(text), begin[0]), np.full(len(text), end[-1]))
+        for run in _WIDE.finditer(window):
+            text = run[0][::2].decode("latin-1")
+            yield Layer(text, np.full(len(text), begin[0]), np.full(len(text), end[-1]))
 
 
 def _inflated(raw: bytes) -> Iterator[bytes]:
@@ -142,17 +155,9 @@ def _base64(layer: Layer) -> Iterator[Layer]:
             raw = base64.b64decode(coded + "=" * (-len(coded) % 4))
         except binascii.Error:
             continue
-        text = _readable(raw)
-        if text is not None:
-            sizes = np.array([len(c.encode()) for c in text])
-            last = np.cumsum(sizes)
-            begin, end = layer.source(*run.span())
-            yield Layer(text, begin[(last - sizes) * 4 // 3], end[np.minimum((last * 4 + 2) // 3, len(coded)) - 1])
-            continue
-        for window in _inflated(raw):
-            first, end = layer.span(*run.span())
-            text = window.decode("utf-8", "replace")
-            yield Layer(text, np.full(len(text), first), np.full(len(text), end))
+        begin, end = layer.source(*run.span())
+        place = np.arange(len(raw))
+        yield from _decoded(raw, begin[place * 4 // 3], end[(place * 4 + 6) // 3 - 1])
 
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:

@@ -319,6 +319,20 @@ def test_every_copy_of_an_encoded_secret():
         assert coded[:20] not in secret_scan.redacted(text)
 
 
+def test_secrets_in_encoded_texts_of_all_sorts():
+    # The password is made up for the test.
+    secret = 'password = "hunter22hunter"'
+    raw = [
+        f"\ufeff{secret}".encode(), f"\x1b[31m{secret}\x1b[0m".encode(), f"a\u200db {secret}".encode(), f"\0{secret}\0".encode(),
+        f"clé {secret}".encode("latin-1"), f"é {secret}".encode("utf-16"), f"é {secret}".encode("utf-16-be"),
+        gzip.compress(secret.encode("utf-16")),
+    ]
+    for data in raw:
+        text = f"see {base64.b64encode(data).decode()} there"
+        assert [kind for kind, _, _ in secret_scan.find_secrets(text)[1]] == ["assign"], data
+        assert "[SECRET]" in secret_scan.redacted(text)
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     rows = docs.withColumn("n_chars", F.length("text")).withColumn(
         "text", F.when(F.col("doc_id") == 15, "api_key: made-up-value!").otherwise(F.col("text"))
