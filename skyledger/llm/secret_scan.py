@@ -10,7 +10,6 @@ in any depth gets a span of the text itself.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,7 +29,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Lines of base64 that only their breaks separate; the last, if short, may as well be a word that follows.
+_BASE64 = re.compile(
+    r"([A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]{16,}+)*+)(?:[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]{1,15}+))?(={0,2})"
+)
+_STANDARD = bytes.maketrans(b"-_", b"+/")
+#: How gzip and zlib data begin.
+_PACKED = re.compile(rb"\x1f\x8b\x08|[\x08\x18\x28\x38\x48\x58\x68\x78][\x00-\xff]")
 #: Bytes that decoding could not use, and ASCII characters of two bytes each.
 _ESCAPED = re.compile("[\ud800-\udfff]")
 _WIDE = re.compile(rb"(?:[\x01-\x7f]\x00){6,}[\x01-\x7f]?")
@@ -40,8 +45,11 @@ _ANY = (
     r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{24}|%[0-9A-Fa-f]{2}|\\[ux]|&#|[A-Za-z0-9+/_-]{16}"
 )
 
-#: Compressed data is unwrapped in windows of this many bytes, each with the end of the one before.
-WINDOW, OVERLAP = 1 << 24, 1 << 16
+_LIKELY = re.compile(_ANY)
+
+#: Compressed data is unwrapped in windows of about this many bytes, each with the end of the one before, and
+#: fed in steps.
+WINDOW, OVERLAP, STEP = 1 << 24, 1 << 16, 1 << 12
 
 
 @dataclass
@@ -111,53 +119,86 @@ def _unicode(layer: Layer) -> Iterator[Layer]:
         yield _replaced(layer, pieces)
 
 
-def _decoded(raw: bytes, begin: np.ndarray, end: np.ndarray) -> Iterator[Layer]:
+def _decoded(raw: bytes, begin: np.ndarray, end: np.ndarray, sure: int | None = None) -> Iterator[Layer]:
     """The texts that bytes may hold, given where each byte comes from: UTF-8 with a mark for each byte that
     is none, UTF-16 where every other byte is NUL, and what is compressed. Whether a text is worth
-    anything is left to the search for secrets."""
-    chars = raw.decode("utf-8", "surrogateescape")
-    last = np.cumsum([len(c.encode("utf-8", "surrogateescape")) for c in chars], dtype=np.int64)
-    first = np.concatenate([[0], last[:-1]]).astype(np.int64)
-    yield Layer(_ESCAPED.sub("\ufffd", chars), begin[first], end[last - 1])
-    for run in _WIDE.finditer(raw):
+    anything is left to the search for secrets. Only the first ``sure`` bytes count as text."""
+    plain = raw[:sure]
+    chars = plain.decode("utf-8", "surrogateescape")
+    sizes = 1 if len(chars) == len(plain) else [len(c.encode("utf-8", "surrogateescape")) for c in chars]
+    last = np.cumsum(np.broadcast_to(sizes, len(chars)), dtype=np.int64) - 1
+    first = np.concatenate([[0], last + 1])[:-1].astype(np.int64)
+    yield Layer(_ESCAPED.sub("\ufffd", chars), begin[first], end[last])
+    for run in _WIDE.finditer(plain):
         # All that secrets and encodings consist of is ASCII, so such runs have them whole in either byte order.
         yield Layer(run[0][::2].decode("latin-1"), begin[run.start() : run.end() : 2], end[run.start() : run.end() : 2])
-    for window in _inflated(raw):
-        text = window.decode("utf-8", "replace")
-        yield Layer(text, np.full(len(text), begin[0]), np.full(len(text), end[-1]))
-        for run in _WIDE.finditer(window):
-            text = run[0][::2].decode("latin-1")
-            yield Layer(text, np.full(len(text), begin[0]), np.full(len(text), end[-1]))
-
-
-def _inflated(raw: bytes) -> Iterator[bytes]:
-    """Windows of gzip or zlib data; none if it is neither."""
-    if raw[:2] != b"\x1f\x8b" and (len(raw) < 2 or raw[0] & 15 != 8 or (raw[0] << 8 | raw[1]) % 31):
-        return
-    unpack, tail = zlib.decompressobj(47), b""
-    while raw and not unpack.eof:
+    for start, stop, window in _inflated(raw):
+        for text in (window.decode("utf-8", "replace"), *(run[0][::2].decode("latin-1") for run in _WIDE.finditer(window))):
+            yield Layer(text, np.broadcast_to(begin[start], len(text)), np.broadcast_to(end[stop - 1], len(text)))
+
+
+def _unpacked(raw: bytes, at: int) -> Iterator[tuple[int, bytes]]:
+    """What the gzip or zlib data at a place holds, piece by piece, with the place after each; gzip members
+    that follow belong to it. Of damaged data, what comes before the damage."""
+    unpack, step = zlib.decompressobj(47), STEP
+    while at < len(raw):
+        before = unpack.copy()
         try:
-            window = unpack.decompress(raw, WINDOW)
+            piece = unpack.decompress(raw[at : at + step])
         except zlib.error:
-            return
-        raw = unpack.unconsumed_tail
-        if window:
-            yield tail + window
-            tail = window[-OVERLAP:]
+            if step == 1:
+                return
+            unpack, step = before, 1
+            continue
+        at = min(at + step, len(raw)) - len(unpack.unused_data)
+        yield at, piece
+        if unpack.eof:
+            if raw[at : at + 2] != b"\x1f\x8b":
+                return
+            unpack, step = zlib.decompressobj(47), STEP
+
+
+def _inflated(raw: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """(start, end, window) of all gzip and zlib data among bytes, wherever it begins."""
+    at = 0
+    while head := _PACKED.search(raw, at):
+        start, at = head.start(), head.start() + 1
+        if len(head[0]) == 2 and (head[0][0] << 8 | head[0][1]) % 31:
+            continue
+        window, fresh, stop = bytearray(), 0, start
+        for stop, piece in _unpacked(raw, start):
+            window += piece
+            fresh += len(piece)
+            if fresh >= WINDOW:
+                yield start, stop, bytes(window)
+                del window[:-OVERLAP]
+                fresh = 0
+        if fresh:
+            yield start, stop, bytes(window)
+            # What noise gives before it fails is short, and real data may begin inside it.
+            at = stop if fresh > 64 or len(head[0]) == 3 else at
 
 
 def _base64(layer: Layer) -> Iterator[Layer]:
+    """Each run from all four alignments, because other characters of the alphabet may stand before it."""
     for run in _BASE64.finditer(layer.text):
-        coded = run[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(coded) % 4 == 1:
-            continue
-        try:
-            raw = base64.b64decode(coded + "=" * (-len(coded) % 4))
-        except binascii.Error:
-            continue
-        begin, end = layer.source(*run.span())
-        place = np.arange(len(raw))
-        yield from _decoded(raw, begin[place * 4 // 3], end[(place * 4 + 6) // 3 - 1])
+        a, b = run.start(), run.end(2) if run[2] else run.end(1)
+        data = np.frombuffer(layer.text[a:b].encode(), np.uint8)
+        place = np.flatnonzero(data > 32)
+        begin, end = (x[place] for x in layer.source(a, b))
+        if run[3]:
+            end[-1] = layer.span(a, run.end())[1]
+        coded = data[place].tobytes().translate(_STANDARD)
+        for skip in range(4):
+            part = coded[skip : len(coded) - ((len(coded) - skip) % 4 == 1)]
+            raw = base64.b64decode(part + b"=" * (-len(part) % 4))
+            sure = len(raw)
+            if run[2] and not run[3]:
+                certain = (len(coded) - len(run[2]) - skip) * 3 // 4
+                if len(part) % 4 or not raw[certain:].isascii():
+                    sure = certain
+            byte = np.arange(len(raw))
+            yield from _decoded(raw, begin[skip + byte * 4 // 3], end[skip + (byte * 4 + 6) // 3 - 1], sure)
 
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -174,7 +215,7 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
             for inner in unwrap(layer):
                 # Copies of an encoded text stand at different places, and each is looked through.
                 known = (inner.text, *inner.span(0, len(inner.text)))
-                if known not in seen:
+                if known not in seen and _LIKELY.search(inner.text):
                     seen.add(known)
                     work.append(inner)
     return plain, sorted(hidden.difference(plain))

@@ -333,6 +333,29 @@ def test_secrets_in_encoded_texts_of_all_sorts():
         assert "[SECRET]" in secret_scan.redacted(text)
 
 
+def test_secrets_in_wrapped_base64_and_behind_paths():
+    # The password is made up for the test.
+    secret = 'password = "hunter22hunter"'
+    noise = " ".join(f"{i * 7919 % 10007}" for i in range(60))
+    for shift in range(60):
+        data = f"{noise[:shift]} {secret} {noise}".encode()
+        for raw in (data, gzip.compress(data), zlib.compress(noise.encode() + data)):
+            for coded in (base64.encodebytes(raw).decode(), base64.encodebytes(raw).decode().replace("\n", "\r\n  ").rstrip()):
+                text = f"see\n{coded} there"
+                assert len(secret_scan.find_secrets(text)[1]) == 1, (shift, text)
+    for path in ("host.com/cfg/", "host.com/a/", "host.com/ab-", "x_"):
+        for raw in (secret.encode(), zlib.compress(secret.encode())):
+            coded = base64.urlsafe_b64encode(raw).decode()
+            (_, a, b), = secret_scan.find_secrets(f"{path}{coded} there")[1]
+            assert len(path) <= a < b <= len(path + coded)
+    # A word on the next line is not taken for the last line of an encoded text.
+    coded = base64.b64encode(b"password=hunter22hunte").decode().rstrip("=")
+    full = base64.b64encode(b"password=hunter22hunt22x").decode()
+    for word in ("and", "then", "No", "a"):
+        assert secret_scan.redacted(f"see {full}\n{word} more") == f"see [SECRET]\n{word} more"
+        assert secret_scan.redacted(f"see {coded}==\n{word} more") == f"see [SECRET]\n{word} more"
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     rows = docs.withColumn("n_chars", F.length("text")).withColumn(
         "text", F.when(F.col("doc_id") == 15, "api_key: made-up-value!").otherwise(F.col("text"))
