@@ -2,7 +2,7 @@
 
 Three kinds are looked for: assignments to names like ``password`` or ``api_key``, access keys, and long
 hexadecimal strings. Each text starts a worklist. A layer taken from it is scanned; then its URL escapes,
-Unicode escapes and base64 runs (with what is compressed inside) are unwrapped to new layers, until none
+Unicode escapes and base64 runs (with what is compressed in them) are unwrapped to new layers, until none
 is new. Every character of a layer knows the span of the original text it comes from, so a secret found
 in any depth gets a span of the text itself.
 """
@@ -33,6 +33,11 @@ _UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-
 _BASE64 = re.compile(
     r"([A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]{16,}+)*+)(?:[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]{1,15}+))?(={0,2})"
 )
+#: Bytes written as escapes, with those between that need none; a zlib head may begin with such a one.
+_RAW_URL = re.compile(r"([(8HXhx]?%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2}|[!-$&-~])*+)")
+_RAW_HEX = re.compile(r"""([(8HXhx]?\\(?:x|u00)[0-9A-Fa-f]{2}(?:\\(?:x|u00)[0-9A-Fa-f]{2}|\\[abfnrtv0'"\\]|[\x20-\[\]-~])*+)""")
+_BYTE = re.compile(r"(?:%|\\x|\\u00)([0-9A-Fa-f]{2})|\\(.)|(.)")
+_NAMED = dict(zip("abfnrtv0", b"\a\b\f\n\r\t\v\0", strict=True))
 _STANDARD = bytes.maketrans(b"-_", b"+/")
 #: How gzip and zlib data begin.
 _PACKED = re.compile(rb"\x1f\x8b\x08|[\x08\x18\x28\x38\x48\x58\x68\x78][\x00-\xff]")
@@ -121,15 +126,20 @@ def _unicode(layer: Layer) -> Iterator[Layer]:
 
 def _decoded(raw: bytes, begin: np.ndarray, end: np.ndarray, sure: int | None = None) -> Iterator[Layer]:
     """The texts that bytes may hold, given where each byte comes from: UTF-8 with a mark for each byte that
-    is none, UTF-16 where every other byte is NUL, and what is compressed. Whether a text is worth
-    anything is left to the search for secrets. Only the first ``sure`` bytes count as text."""
+    is none, and what ``_inside`` finds. Whether a text is worth anything is left to the search for
+    secrets. Only the first ``sure`` bytes count as text."""
     plain = raw[:sure]
     chars = plain.decode("utf-8", "surrogateescape")
     sizes = 1 if len(chars) == len(plain) else [len(c.encode("utf-8", "surrogateescape")) for c in chars]
     last = np.cumsum(np.broadcast_to(sizes, len(chars)), dtype=np.int64) - 1
     first = np.concatenate([[0], last + 1])[:-1].astype(np.int64)
     yield Layer(_ESCAPED.sub("\ufffd", chars), begin[first], end[last])
-    for run in _WIDE.finditer(plain):
+    yield from _inside(raw, begin, end, sure)
+
+
+def _inside(raw: bytes, begin: np.ndarray, end: np.ndarray, sure: int | None = None) -> Iterator[Layer]:
+    """UTF-16 text, where every other byte is NUL, and what is compressed."""
+    for run in _WIDE.finditer(raw[:sure]):
         # All that secrets and encodings consist of is ASCII, so such runs have them whole in either byte order.
         yield Layer(run[0][::2].decode("latin-1"), begin[run.start() : run.end() : 2], end[run.start() : run.end() : 2])
     for start, stop, window in _inflated(raw):
@@ -179,6 +189,18 @@ def _inflated(raw: bytes) -> Iterator[tuple[int, int, bytes]]:
             at = stop if fresh > 64 or len(head[0]) == 3 else at
 
 
+def _escaped_bytes(layer: Layer) -> Iterator[Layer]:
+    """What escapes write that is not text as it stands."""
+    for runs, sign, plus in ((_RAW_URL, "%", 32), (_RAW_HEX, "\\", 43)):
+        for run in runs.finditer(layer.text) if sign in layer.text else ():
+            tokens = list(_BYTE.finditer(run[0]))
+            raw = bytes(
+                int(m[1], 16) if m[1] else _NAMED.get(m[2], ord(m[2])) if m[2] else plus if m[3] == "+" else ord(m[3]) for m in tokens
+            )
+            begin, end = layer.source(*run.span())
+            yield from _inside(raw, begin[[m.start() for m in tokens]], end[[m.end() - 1 for m in tokens]])
+
+
 def _base64(layer: Layer) -> Iterator[Layer]:
     """Each run from all four alignments, because other characters of the alphabet may stand before it."""
     for run in _BASE64.finditer(layer.text):
@@ -211,7 +233,7 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
         layer = work.pop()
         if layer.begin is not None:
             hidden.update((kind, *layer.span(a, b)) for kind, a, b in find_plain(layer.text))
-        for unwrap in (_url, _unicode, _base64):
+        for unwrap in (_url, _unicode, _escaped_bytes, _base64):
             for inner in unwrap(layer):
                 # Copies of an encoded text stand at different places, and each is looked through.
                 known = (inner.text, *inner.span(0, len(inner.text)))

@@ -7,6 +7,7 @@ import gzip
 import random
 import re
 import zlib
+from urllib.parse import quote, quote_plus
 
 import numpy as np
 import pytest
@@ -356,6 +357,16 @@ def test_secrets_in_wrapped_base64_and_behind_paths():
         assert secret_scan.redacted(f"see {coded}==\n{word} more") == f"see [SECRET]\n{word} more"
 
 
+def test_secrets_in_joined_and_escaped_compressed_data():
+    # The password is made up for the test.
+    secret = b'password = "hunter22hunter"'
+    members = gzip.compress(b"first") + gzip.compress(secret[:15]) + gzip.compress(secret[15:])
+    for raw in (members, gzip.compress(secret), zlib.compress(secret), zlib.compress(secret * 3 + b"+ \n'"), secret.decode().encode("utf-16")):
+        for coded in (base64.b64encode(raw).decode(), quote(raw), quote_plus(raw), "".join(f"\\x{b:02x}" for b in raw), repr(raw)[2:-1]):
+            found = secret_scan.find_secrets(f"see {coded} there")[1]
+            assert found and all(4 <= a < b <= 4 + len(coded) for _, a, b in found), coded
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     rows = docs.withColumn("n_chars", F.length("text")).withColumn(
         "text", F.when(F.col("doc_id") == 15, "api_key: made-up-value!").otherwise(F.col("text"))
