@@ -1,9 +1,10 @@
 """Scoring texts with a log-bilinear language model.
 
 Tokens are lower-cased words and one end per text. The model predicts a token's class from the two tokens
-before it: each frequent word is a class of its own, and all others share one. Inside the shared class a
-word has its smoothed share of the corpus. The score of a class is the product of the summed context
-vectors and the class vector, plus a bias.
+before it: each of the most frequent words is a class of its own, and the others form classes of words
+about as frequent, whose number grows with the vocabulary. Inside a class a word has its smoothed share of
+the class's tokens, so every word has a probability that follows the context, and all add up to one. The
+score of a class is the product of the summed context vectors and the class vector, plus a bias.
 
 Training is noise-contrastive estimation in numpy. Every Spark task learns from its own texts, starting
 from common parameters, and the results are averaged by the number of tokens; so all training texts count
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.workers import share_code, stored, text_blocks, word_hashes
 
-#: Classes, vector size, noise tokens per step, tokens per step.
+#: Classes before those of less frequent words, vector size, noise tokens per step, tokens per step.
 CLASSES, SIZE, NOISE, STEP = 1024, 24, 64, 1024
-#: Frequent words that every task holds, 16 bytes each.
+#: Classes of less frequent words for each doubling of the rank.
+BANDS = 8
+#: Frequent words that every task holds, 24 bytes each. The rest share the class ``OTHER``.
 HELD_WORDS = 1 << 18
 END = np.uint64(0x5851F42D4C957F2D)
 OTHER, END_CLASS = 0, 1
@@ -46,6 +49,16 @@ class Vocabulary:
     tokens: int
     distinct: int
 
+    @property
+    def size(self) -> int:
+        """The number of classes."""
+        return max(CLASSES, int(self.classes.max()) + 1)
+
+    def inner(self) -> np.ndarray:
+        """The log10 of each word's smoothed share of its class; 0 for a word that is a class of its own."""
+        smoothed = self.counts + 0.5
+        return np.log10(smoothed / np.bincount(self.classes, smoothed)[self.classes])
+
     @property
     def others(self) -> tuple[int, int]:
         """Training tokens and distinct words of the shared class."""
@@ -68,20 +81,22 @@ class Model:
 
     @staticmethod
     def unflat(values: np.ndarray) -> Model:
-        first, second, target, bias = np.split(values.astype(np.float32), np.arange(1, 4) * CLASSES * SIZE)
-        return Model(*(x.reshape(CLASSES, SIZE).copy() for x in (first, second, target)), bias.copy())
+        n = len(values) // (3 * SIZE + 1)
+        first, second, target, bias = np.split(values.astype(np.float32), np.arange(1, 4) * n * SIZE)
+        return Model(*(x.reshape(n, SIZE).copy() for x in (first, second, target)), bias.copy())
 
     def log_probability(self, context: np.ndarray, now: np.ndarray) -> np.ndarray:
-        """Natural log-probability of classes after contexts, each ``first * CLASSES + second``."""
+        """Natural log-probability of classes after contexts, each ``first * classes + second``."""
+        n = len(self.bias)
         if self.sums is None:
-            self.sums = np.full(CLASSES * CLASSES, np.nan, np.float32)
+            self.sums = np.full(n * n, np.nan, np.float32)
         new = np.unique(context[np.isnan(self.sums[context])])
         for i in range(0, len(new), 2048):
             part = new[i : i + 2048]
-            scores = (self.first[part // CLASSES] + self.second[part % CLASSES]) @ self.target.T + self.bias
+            scores = (self.first[part // n] + self.second[part % n]) @ self.target.T + self.bias
             top = scores.max(1, keepdims=True)
             self.sums[part] = np.log(np.exp(scores - top).sum(1)) + top[:, 0]
-        mixed = self.first[context // CLASSES] + self.second[context % CLASSES]
+        mixed = self.first[context // n] + self.second[context % n]
         return np.einsum("ij,ij->i", mixed, self.target[now]) + self.bias[now] - self.sums[context]
 
 
@@ -124,14 +139,14 @@ def _classes(found: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.
     return np.where(held, vocabulary.classes[place], OTHER), place, held
 
 
-def _contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The classes of the two tokens before each, as one number; ends stand before a text."""
+def _contexts(classes: np.ndarray, bounds: np.ndarray, n: int) -> np.ndarray:
+    """The classes (of ``n``) of the two tokens before each, as one number; ends stand before a text."""
     one, two = np.roll(classes, 2), np.roll(classes, 1)
     starts = bounds[:-1]
     two[starts] = one[starts] = END_CLASS
     later = starts[np.diff(bounds) > 1] + 1
     one[later] = END_CLASS
-    return one * CLASSES + two
+    return one * n + two
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -141,23 +156,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def learn(model: Model, context: np.ndarray, now: np.ndarray, share: np.ndarray, rng: np.random.Generator, squares: list[np.ndarray], rate: float) -> None:
     """One pass of noise-contrastive estimation over tokens, with steps scaled by past gradients. All
     tokens of a step share its noise, drawn from the classes' shares of the corpus."""
-    bounds = np.cumsum(share)
+    bounds, n = np.cumsum(share), len(share)
     log_noise = np.log(np.maximum(share, 1e-12) * NOISE).astype(np.float32)
     tables = [model.first, model.second, model.target, model.bias[:, None]]
     spread = np.arange(SIZE)
 
     def summed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.bincount((rows[:, None] * SIZE + spread).ravel(), values.ravel(), CLASSES * SIZE).reshape(CLASSES, SIZE)
+        return np.bincount((rows[:, None] * SIZE + spread).ravel(), values.ravel(), n * SIZE).reshape(n, SIZE)
 
     for i in range(0, len(now), STEP):
-        one, two, word = context[i : i + STEP] // CLASSES, context[i : i + STEP] % CLASSES, now[i : i + STEP]
-        noise = np.minimum(np.searchsorted(bounds, (np.arange(NOISE) + rng.random()) / NOISE * bounds[-1]), CLASSES - 1)
+        one, two, word = context[i : i + STEP] // n, context[i : i + STEP] % n, now[i : i + STEP]
+        noise = np.minimum(np.searchsorted(bounds, (np.arange(NOISE) + rng.random()) / NOISE * bounds[-1]), n - 1)
         mixed = model.first[one] + model.second[two]
         real = _sigmoid(np.einsum("ij,ij->i", mixed, model.target[word]) + model.bias[word] - log_noise[word]) - 1
         false = _sigmoid(mixed @ model.target[noise].T + (model.bias - log_noise)[noise])
         pull = real[:, None] * model.target[word] + false @ model.target[noise]
         target = summed(word, real[:, None] * mixed) + summed(noise, false.T @ mixed)
-        bias = np.bincount(word, real, CLASSES) + np.bincount(noise, false.sum(0), CLASSES)
+        bias = np.bincount(word, real, n) + np.bincount(noise, false.sum(0), n)
         for table, square, change in zip(tables, squares, (summed(one, pull), summed(two, pull), target, bias[:, None]), strict=True):
             square += change * change
             table -= (rate * change / np.sqrt(square + 1e-6)).astype(np.float32)
@@ -166,13 +181,13 @@ def learn(model: Model, context: np.ndarray, now: np.ndarray, share: np.ndarray,
 def _train(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, start: np.ndarray, share: np.ndarray, rate: float, seed: int) -> Iterator[pa.RecordBatch]:
     model, seen = Model.unflat(start), 0
     rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
-    squares = [np.zeros((CLASSES, n)) for n in (SIZE, SIZE, SIZE, 1)]
+    squares = [np.zeros((len(share), n)) for n in (SIZE, SIZE, SIZE, 1)]
     for batch in batches:
         for _, _, data, offsets in text_blocks(batch.column(0)):
             found, bounds = tokens(data, offsets)
             classes, _, _ = _classes(found, vocabulary)
             order = rng.permutation(len(found))
-            learn(model, _contexts(classes, bounds)[order], classes[order], share, rng, squares, rate)
+            learn(model, _contexts(classes, bounds, len(share))[order], classes[order], share, rng, squares, rate)
             seen += len(found)
     if seen:
         yield _weighted(seen, model.flat().astype(np.float64) * seen)
@@ -204,10 +219,14 @@ def build_vocabulary(docs: DataFrame, learns: Column, text: str = "text") -> tup
     if END not in words:
         words, train = np.append(words, END), np.append(train, 0)
     rank = np.argsort(-train, kind="stable")
-    rank = rank[words[rank] != END][: CLASSES - 2]
+    rank = rank[words[rank] != END]
     classes = np.zeros(len(words), np.int64)
     classes[words == END] = END_CLASS
-    classes[rank] = np.arange(2, 2 + len(rank))
+    own = CLASSES - 2
+    classes[rank[:own]] = np.arange(2, 2 + len(rank[:own]))
+    # Words that training has not seen go with the rarest that it has: a class needs tokens to learn from.
+    place = np.clip(np.arange(own, len(rank)), own, max(own, np.count_nonzero(train[rank]) - 1))
+    classes[rank[own:]] = CLASSES + (BANDS * np.log2(place / own)).astype(np.int64)
     order = np.argsort(words)
     return table, Vocabulary(words[order], train[order], classes[order], int(totals[0] or 0), int(totals[1]))
 
@@ -215,11 +234,12 @@ def build_vocabulary(docs: DataFrame, learns: Column, text: str = "text") -> tup
 def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", passes: int = 2) -> Model:
     """Learn from all rows of ``docs``, in ``passes`` rounds of local learning and averaging."""
     context = docs.sparkSession.sparkContext
-    counts = np.bincount(vocabulary.classes, vocabulary.counts, CLASSES)
+    size = vocabulary.size
+    counts = np.bincount(vocabulary.classes, vocabulary.counts, size)
     counts[OTHER] = vocabulary.others[0]
     share = (counts + 0.5) / (counts + 0.5).sum()
     rng = np.random.default_rng(3)
-    start = Model(*(rng.normal(0, 0.05, (CLASSES, SIZE)) for _ in range(3)), np.log(share)).flat()
+    start = Model(*(rng.normal(0, 0.05, (size, SIZE)) for _ in range(3)), np.log(share)).flat()
     texts = docs.select(F.col(text).alias("text"))
     for number in range(passes):
         shared = context.broadcast((vocabulary, start))
@@ -238,14 +258,15 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", pas
 def _score(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, model: Model) -> Iterator[pa.RecordBatch]:
     """Sums over each text's tokens, but for its words that are not held: those are listed."""
     row = TaskContext.get().partitionId() << 40
+    within = vocabulary.inner()
     for batch in batches:
         for first, end, data, offsets in text_blocks(batch.column(0)):
             found, bounds = tokens(data, offsets)
             classes, place, held = _classes(found, vocabulary)
-            chance = model.log_probability(_contexts(classes, bounds), classes) / math.log(10)
+            chance = model.log_probability(_contexts(classes, bounds, vocabulary.size), classes) / math.log(10)
             counts = vocabulary.counts[place]
             share = np.where(held, np.log10(counts + 0.5), 0)
-            sums = [np.add.reduceat(x.astype(np.float64), bounds[:-1]) for x in (chance, share, np.where(classes == OTHER, share, 0), held & (counts > 0), classes == OTHER)]
+            sums = [np.add.reduceat(x.astype(np.float64), bounds[:-1]) for x in (chance, share, np.where(held, within[place], 0), held & (counts > 0), classes == OTHER)]
             rare = np.flatnonzero(~held)
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()), pa.array(found[rare].view(np.int64)))
             rows = np.arange(row, row + end - first)

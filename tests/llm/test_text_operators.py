@@ -251,6 +251,33 @@ def test_language_model_beats_word_counts(spark):
     assert language_model.score_documents(docs.where("doc_id < 0"), F.lit(False)).count() == 0
 
 
+def test_less_frequent_words_follow_the_context(spark):
+    # Words of two ranges of frequency, all beyond the most frequent, each range after a word of its own.
+    pick = random.Random(2)
+    common = " ".join(f"c{i}" for i in range(1100) for _ in range(40))
+    pairs = [f"left m{i}" for i in range(300) for _ in range(12)] + [f"right r{i}" for i in range(3000)]
+    pick.shuffle(pairs)
+    docs = spark.createDataFrame([(0, common), *((i + 1, " ".join(pairs[i::20])) for i in range(20))], "doc_id long, text string")
+    _, vocabulary = language_model.build_vocabulary(docs, F.lit(True))
+    assert vocabulary.size > language_model.CLASSES + 8 and vocabulary.others == (0, 0)
+    model = language_model.train_model(docs, vocabulary, passes=4)
+
+    def classes(text: str) -> np.ndarray:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return language_model._classes(language_model.tokens(data, np.array([0, len(data)]))[0], vocabulary)[0]
+
+    left, right, often, seldom = (int(classes(w)[0]) for w in ("left", "right", "m7", "r7"))
+    assert often != seldom
+    context = np.array([left, right]) + seldom * vocabulary.size
+    chance = [model.log_probability(context, np.full(2, c)) for c in (often, seldom)]
+    assert chance[0][0] - chance[0][1] > chance[1][0] - chance[1][1] + 0.5
+    # All words together have probability one after any context.
+    every = model.log_probability(np.full(len(vocabulary.words), context[0]), vocabulary.classes) + vocabulary.inner() * np.log(10)
+    unused = np.setdiff1d(np.arange(vocabulary.size), vocabulary.classes)
+    rest = np.exp(model.log_probability(np.full(len(unused), context[0]), unused)).sum()
+    assert abs(np.exp(every).sum() + rest - 1) < 1e-3
+
+
 def test_model_probabilities_add_up_to_one():
     rng = np.random.default_rng(1)
     shape = (language_model.CLASSES, language_model.SIZE)
