@@ -18,6 +18,7 @@ from skyledger.llm import (
     near_duplicates,
     packing,
     secret_scan,
+    sharding,
     token_files,
     url_filter,
     vector_search,
@@ -114,3 +115,16 @@ def document_language_model_scores(spark: SparkSession, folder: str) -> DataFram
     """The log-probability of every document under a model learned from four of five folds."""
     docs = _read(spark, folder, "documents").withColumn("held_out", F.coalesce(_fold(5) == 1, F.lit(False)))
     return language_model.score_documents(docs, F.col("held_out"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt to 24 shards of equal numbers of rows that all have the corpus's mixture of
+    sources: shard and slot of each, with the size and checksum of its text. More shards would deal all
+    rows anew, so ``grown_shard`` is null."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _read(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    return sharding.assign_shards(docs, 24, keys=("doc_id", "size", "text_crc32")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
