@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
+    alignment,
     bpe,
     fingerprint,
     language,
@@ -128,3 +129,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(docs, 24, keys=("doc_id", "size", "text_crc32")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document; the groups as a digest."""
+    return alignment.align_documents(
+        _read(spark, folder, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"), groups=lambda groups: F.sha2(groups, 256)
+    ).withColumnRenamed("groups", "groups_sha256")
