@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm.tokens import byte_letters, encoder, read_text
-from skyledger.llm.workers import share_code, stored
+from skyledger.llm.workers import join_hot, share_code, stored
 
 #: Aligned pieces of text that a process remembers, and the longest one it keeps, in characters.
 KNOWN_PIECES, KNOWN_LENGTH = 1 << 18, 64
@@ -30,9 +30,6 @@ KNOWN_PIECES, KNOWN_LENGTH = 1 << 18, 64
 #: Pairs whose counts tasks hold; texts' links to less frequent pairs are looked up in a join.
 HELD_PAIRS = 1 << 20
 
-#: A text that this share of all documents repeats is joined to them by broadcast: at most 1,000 texts are.
-HOT_SHARE = 0.001
-
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -263,9 +260,6 @@ def align_documents(
     measured = stored(found.join(sums, "text_hash").select("text_hash", "copies", *MEASURES, "groups"), "measures")
 
     rows = stored(docs.select(F.col(key).alias("key"), _hash(text)), "text-hashes")
-    hot = measured.where(F.col("copies") >= max(2, HOT_SHARE * rows.count())).drop("copies")
-    common = rows.join(F.broadcast(hot), "text_hash")
-    others = rows.join(F.broadcast(hot.select("text_hash")), "text_hash", "left_anti").join(measured.drop("copies"), "text_hash", "left")
-    return common.unionByName(others).select(
+    return join_hot(rows, measured, "text_hash", "copies", rows.count()).select(
         F.col("key").alias(key), *[F.coalesce(m, F.lit(0)).alias(m) for m in MEASURES], F.coalesce("groups", F.lit("")).alias("groups")
     )

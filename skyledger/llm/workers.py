@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.session import work_path
 
@@ -148,3 +149,36 @@ def binary_rows(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndar
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2], np.uint8) if column.buffers()[2] is not None else np.zeros(0, np.uint8)
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: int, rows: int) -> Iterator[pa.Table]:
+    """Sorted rows in tables of at least ``rows`` (but the last), none of which parts rows that are equal in
+    the first ``keys`` columns."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        if sum(b.num_rows for b in held) < rows:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        columns = np.stack([table.column(i).to_numpy() for i in range(keys)])
+        ends = np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(0)) + 1
+        if len(ends):
+            yield table.slice(0, ends[-1]).combine_chunks()
+            table = table.slice(ends[-1])
+        held = table.combine_chunks().to_batches()
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+#: A key that this share of all rows has is joined by broadcast: at most 1,000 keys are.
+HOT_SHARE = 0.001
+
+
+def join_hot(rows: DataFrame, values: DataFrame, key: str, count: str, total: int) -> DataFrame:
+    """Join ``rows`` with ``values``, which has one row for each ``key`` and in ``count`` how many of the
+    ``total`` rows have it. Keys without values get nulls. Rows of a very frequent key stay where they are."""
+    hot = values.where(F.col(count) >= max(2.0, HOT_SHARE * total))
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(values, key, "left"))
