@@ -24,8 +24,8 @@ from sentencepiece import SentencePieceProcessor
 from skyledger.llm.tokens import byte_letters, encoder, read_text
 from skyledger.llm.workers import join_hot, share_code, stored
 
-#: Aligned pieces of text that a process remembers, and the longest one it keeps, in characters.
-KNOWN_PIECES, KNOWN_LENGTH = 1 << 18, 64
+#: Characters of the aligned pieces of text that a process remembers from one text to the next.
+KNOWN_LENGTH = 1 << 22
 
 #: Pairs whose counts tasks hold; texts' links to less frequent pairs are looked up in a join.
 HELD_PAIRS = 1 << 20
@@ -33,7 +33,7 @@ HELD_PAIRS = 1 << 20
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
 class Aligned:
     """A stretch of text that both tokenizers cut apart from its neighbours. ``links`` holds a 64-bit code
     for each link: the first tokenizer's id in the upper half, the second's in the lower."""
@@ -47,6 +47,8 @@ class Aligned:
 
 def link(a: list[int], b: list[int], a_lengths: list[int], b_lengths: list[int]) -> Aligned:
     """Align two token sequences that cover the same bytes, given the tokens' lengths in bytes."""
+    if len(a) == len(b) == 1:
+        return Aligned(f"{a[0]}|{b[0]}", (a[0] << 32 | b[0]).to_bytes(8, "little"), 1, 1, 1)
     links, groups = [], []
     i = j = first_a = first_b = 0
     a_end, b_end = a_lengths[0], b_lengths[0]
@@ -81,39 +83,38 @@ class Aligner:
             bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in enumerate(names)
         ]
-        # Neither tokenizer joins a word and the space or line break after it, so texts can be cut there.
-        self.cuts = self.first.splits and not any(re.search("[^▁]▁|\n", name) for name in names)
-        self.split = re.compile(r"(?<=\S)(?=[ \n])" if self.cuts else r"(?!)").split
+        # Texts can be cut where neither tokenizer joins the characters on both sides: between a word and the
+        # space, line break or mark after it. The fewer marks words carry, the more of them are known.
+        self.cuts = self.first.splits and not any(re.search("[^▁]▁|\n|[A-Za-z][.,]", name) for name in names)
+        self.split = re.compile(r"(?=[ \n.,])(?:(?<=[A-Za-z])|(?<=\S)(?=[ \n]))" if self.cuts else r"(?!)").split
         self.known: dict[str, Aligned | None] = {}
+        self.length = 0
 
-    def piece(self, piece: str) -> Aligned | None:
-        """Align one stretch of text; None if the tokens of one tokenizer don't spell it."""
-        raw = piece.encode()
-        a = self.first.piece_ids([raw])[0] if self.first.splits else self.first.plain(piece)
+    def learn(self, pieces: list[str]) -> None:
+        """Align new pieces of text. Those that the tokens of one tokenizer don't spell are known as None."""
+        raw = [piece.encode() for piece in pieces]
+        first = self.first.piece_ids(raw) if self.first.splits else map(self.first.plain, pieces)
         # The second tokenizer puts a space before its input. In a piece from inside a text that space is kept
         # apart by a line break, and both are dropped; a whole text starts with it.
-        b = self.second.encode("\n" + piece)[2:] if self.cuts else self.second.encode(piece[1:])
-        a_parts, b_parts = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if b"".join(a_parts) != raw or b"".join(b_parts) != raw:
-            return None
-        return link(a, b, [len(p) for p in a_parts], [len(p) for p in b_parts])
+        skip = 2 if self.cuts else 0
+        second = self.second.encode(["\n" + p if self.cuts else p[1:] for p in pieces], num_threads=1)
+        for piece, whole, a, b in zip(pieces, raw, first, second, strict=True):
+            b = b[skip:]
+            a_parts, b_parts = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
+            spelled = b"".join(a_parts) == whole == b"".join(b_parts)
+            self.known[piece] = link(a, b, list(map(len, a_parts)), list(map(len, b_parts))) if spelled else None
+            self.length += len(piece)
 
     def text(self, text: str) -> list[Aligned] | None:
-        """The aligned stretches of a text, or None if the tokens of one tokenizer don't spell it."""
-        if len(self.known) > KNOWN_PIECES:
+        """The aligned pieces of a text, or None if the tokens of one tokenizer don't spell it."""
+        if self.length > KNOWN_LENGTH:
             self.known.clear()
-        found = []
-        for piece in self.split(" " + text):
-            if piece in self.known:
-                aligned = self.known[piece]
-            else:
-                aligned = self.piece(piece)
-                if len(piece) <= KNOWN_LENGTH:
-                    self.known[piece] = aligned
-            if aligned is None:
-                return None
-            found.append(aligned)
-        return found
+            self.length = 0
+        pieces = self.split(" " + text)
+        if new := list(set(pieces).difference(self.known)):
+            self.learn(new)
+        found = [self.known[piece] for piece in pieces]
+        return None if None in found else found
 
 
 @functools.lru_cache(maxsize=1)

@@ -127,8 +127,9 @@ def subtree_totals(nodes: DataFrame, paths: DataFrame, values: list[str]) -> Dat
     """(first, depth) of every node with the totals of ``values`` over its subtree. ``weight`` is the sum of
     positive weights over the subtree; ``paths`` names the nodes of each conversation and their parents."""
     ways = paths.select("conv", "depth", "first", "parent")
-    top = F.struct(F.lit(0).cast("long").alias("first"), F.lit(0).cast("long").alias("depth"))
-    active = nodes.withColumn("top", top)
+    # At first all nodes are one component. No depth is below 0.
+    zero = F.least("depth", F.lit(0).cast("long"))
+    active = nodes.withColumn("top", F.struct(zero.alias("first"), zero.alias("depth")))
     done: list[DataFrame] = []
     rest: list[DataFrame] = []
     while True:
