@@ -28,6 +28,7 @@ from skyledger.functions import to_text
 from skyledger.operators.changes import with_ids
 from skyledger.schema import AUDIT, TICKETS
 from skyledger.session import work_path
+from skyledger.sources.files import append_table
 from skyledger.tables import Tables, airline_job
 
 AUDIT_COLUMNS = AUDIT.fieldNames()
@@ -115,6 +116,20 @@ def next_audit_id(spark, target: str) -> int:
     return (top or 0) + 1
 
 
+def log_entries(entries: DataFrame, table: str) -> DataFrame:
+    """Append entries of edits that no feed of numbered changes asked for to the catalog table ``table``,
+    numbered on from those in it; if it does not exist, it is created in the work folder. Returns the new
+    entries without their number, station, user and time."""
+    spark = entries.sparkSession
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=work_path(spark, table), source="parquet", schema=AUDIT)
+    last = spark.table(table).agg(F.max("aud_id")).first()[0] or 0
+    numbered = number_entries(entries, last + 1).withColumn("change_id", F.lit(None).cast("long"))
+    return append_table(numbered, table).select(
+        "aud_operation", "aud_table", "aud_identifier_id", "aud_column", "aud_before", "aud_after"
+    )
+
+
 def _exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

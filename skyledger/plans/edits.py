@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.audit import audit_entries, number_entries
+from skyledger.plans.audit import audit_entries, log_entries
 from skyledger.plans.guards import FARE_MESSAGE, fare_guard_violations, old_flights, ticket_updates
 from skyledger.plans.landing import latest_feed_records
 from skyledger.plans.rules import fill_defaults
-from skyledger.schema import AUDIT, FLIGHT_COLUMNS, FLIGHTS, TICKET_COLUMNS
+from skyledger.schema import FLIGHT_COLUMNS, FLIGHTS, TICKET_COLUMNS
 from skyledger.session import work_path
 from skyledger.sources.files import append_table
 from skyledger.tables import Tables, airline_job
@@ -135,12 +135,4 @@ def flight_merge_audit(t: Tables, table: str = "flight_audit", station: str = "f
         F.when(F.col("before").isNull(), "INSERT").otherwise("UPDATE").alias("operation"),
         F.lit(station).alias("station"), F.current_user().alias("username"), F.localtimestamp().alias("changed_at"),
     )
-    entries = audit_entries(changes, FLIGHTS, "flights").distinct()
-    if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path=work_path(spark, table), source="parquet", schema=AUDIT)
-    last = spark.table(table).agg(F.max("aud_id")).first()[0] or 0
-    # Flights are not changed through a feed of numbered changes.
-    numbered = number_entries(entries, last + 1).withColumn("change_id", F.lit(None).cast("long"))
-    return append_table(numbered, table).select(
-        "aud_operation", "aud_table", "aud_identifier_id", "aud_column", "aud_before", "aud_after"
-    )
+    return log_entries(audit_entries(changes, FLIGHTS, "flights").distinct(), table)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions import in_years
+from skyledger.schema import CUSTOMERS
 from skyledger.session import work_path
 from skyledger.sources.feed import parse_date
 from skyledger.sources.files import append_table, read_csv, read_table
@@ -124,6 +125,12 @@ FROM customers
 """
 
 
+def load_customer_files(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load customer CSV files, whose quoted addresses may run over several lines, with names cut to 50
+    characters; returns the rows appended to the customers table at ``target``."""
+    return run_etl(spark, Source("csv", path, CUSTOMERS), target, clean_customers)
+
+
 def tidy_customer_names(pdf: pd.DataFrame) -> pd.DataFrame:
     """A pandas cleaning step for customer loads: trailing spaces removed and names typed in all
     upper or all lower case put in title case; names in mixed case are kept as typed."""

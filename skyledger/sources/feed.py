@@ -36,8 +36,10 @@ def feed_lines(feed: DataFrame, suffix: str) -> DataFrame:
     )
 
 
-#: One field and the comma after it: in double quotes, with "" for a quote, or plain.
-_FIELD = r'\s*"(?:[^"]|"")*"[^,]*,|[^,]*,'
+#: One field and the comma after it: in double quotes, with "" for a quote, or plain. Possessive, so that a long
+#: field takes no stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'\s*{_QUOTED}[^,]*,|[^,]*,'
 
 
 def split_csv(line: str | Column) -> Column:
@@ -47,9 +49,9 @@ def split_csv(line: str | Column) -> Column:
     found = F.regexp_extract_all(F.concat(c, F.lit(",")), F.lit(_FIELD), F.lit(0))
 
     def text(field: Column) -> Column:
-        quoted = F.regexp_extract(field, r'(?s)^\s*"((?:[^"]|"")*)"', 1)
+        quoted = F.regexp_extract(field, r'^\s*"([^"]*+(?:""[^"]*+)*+)"', 1)
         plain = F.regexp_replace(field, ",$", "")
-        return F.nullif(F.trim(F.when(field.rlike(r'^\s*"(?:[^"]|"")*"'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(plain)), F.lit(""))
+        return F.nullif(F.trim(F.when(field.rlike(rf'^\s*{_QUOTED}'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(plain)), F.lit(""))
 
     return F.transform(found, text)
 
@@ -106,12 +108,12 @@ def csv_flights(feed: DataFrame, dates=DATE_FORMATS) -> DataFrame:
 # ---------------------------------------------------------------- INSERT dumps
 
 _INSERT = r"^\s*INSERT\s+(?:INTO\s+)?\[dbo\]\.\[([A-Za-z0-9_]+)\]\s*\((.*?)\)\s*VALUES\s*\((.*)\)\s*;?\s*$"
-_VALUE = r"(CAST\(\s*N?'(?:[^']|'')*'\s+AS\s+\w+(?:\([^)]*\))?\s*\)|N?'(?:[^']|'')*'|NULL|[+-]?[0-9]+(?:\.[0-9]+)?)"
+_VALUE = r"(CAST\(\s*N?'[^']*+(?:''[^']*+)*+'\s+AS\s+\w+(?:\([^)]*\))?\s*\)|N?'[^']*+(?:''[^']*+)*+'|NULL|[+-]?[0-9]+(?:\.[0-9]+)?)"
 
 
 def _unquote(token: Column) -> Column:
     """The text of one dump value: the literal inside N'..' or CAST(N'..' AS ..), NULL for NULL."""
-    inner = F.regexp_extract(token, r"'((?:[^']|'')*)'", 1)
+    inner = F.regexp_extract(token, r"'([^']*+(?:''[^']*+)*+)'", 1)
     text = F.regexp_replace(inner, "''", "'")
     return F.when(token == "NULL", F.lit(None)).when(token.contains("'"), text).otherwise(token)
 

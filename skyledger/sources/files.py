@@ -1,8 +1,8 @@
 """File and catalog sources and sinks.
 
 * :func:`read_csv` reads CSV files with a header and applies a schema **by column name**. Spark's
-  CSV reader applies one column order to all files, so lines are read as text and matched to the
-  header of their own file; columns the schema does not name are dropped, and declared columns
+  CSV reader applies one column order to all files, so records are matched to the header of their own
+  file here; columns the schema does not name are dropped, and declared columns
   missing from a file are NULL.
 * :func:`read_table` reads a catalog table, a Parquet folder or a JDBC table.
 * :func:`append_table` appends by column name, creating the table when it does not exist.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.session import work_path
-from skyledger.sources.feed import named_fields, split_csv
+from skyledger.sources.csv_records import read_records
 
 
 def read_csv(
@@ -29,24 +29,16 @@ def read_csv(
 ) -> DataFrame:
     """CSV files with a header line; with ``schema``, columns are matched by each file's own header and cast
     (dates in the first matching format of ``date_formats``; values that do not convert become
-    NULL). Without a schema, types are inferred."""
+    NULL, texts stay as they are). Quoted fields may hold line breaks. Without a schema, types are inferred."""
     if schema is None:
-        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
         return reader.option("inferSchema", True).csv(path)
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_order"),
-    )
-    # Lines are numbered in file order within a task, so the first line of a file's first block is its header.
-    headers = lines.where("_start = 0").groupBy("_file").agg(F.min_by("value", "_order").alias("_header"))
-    rows = lines.join(headers, "_file").where((F.col("value") != F.col("_header")) & (F.trim("value") != ""))
-    fields = rows.select(named_fields(split_csv("_header"), split_csv("value")).alias("_fields"))
+    fields = read_records(spark, path, schema.names)
     out = []
     for field in schema.fields:
-        text = F.col("_fields")[field.name]
-        text = F.when(~text.isin(*null_values), text)
+        text = F.when(~F.col(f"`{field.name}`").isin(*null_values), F.col(f"`{field.name}`"))
         if isinstance(field.dataType, T.DateType):
-            value = F.coalesce(*[F.try_to_date(text, fmt) for fmt in date_formats])
+            value = F.coalesce(*[F.try_to_date(F.trim(text), fmt) for fmt in date_formats])
         else:
             value = text.try_cast(field.dataType)
         out.append(value.alias(field.name))

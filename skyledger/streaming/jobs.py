@@ -167,7 +167,8 @@ def feed_delivery_dedup_stream(
     feed = stream_table(spark, root, "flight_feed", FLIGHT_FEED, files_per_batch)
     landed = _landed(feed.select("file_name", "line_no", "line", "received_at"), work)
     first = landed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    return landed.join(first, ["file_name", "received_at"], "left_semi").dropDuplicates(["file_name", "line_no"])
+    lines = landed.join(first, ["file_name", "received_at"], "left_semi").dropDuplicates(["file_name", "line_no"])
+    return lines.select("file_name", "line_no", "line", "received_at")
 
 
 FEED_DELIVERY_DEDUP_SQL = """
