@@ -441,3 +441,45 @@ FROM flights f JOIN planes p ON p.plane_id = f.plane_id
 LEFT JOIN s ON s.flight_id = f.flight_id
 WHERE f.date IS NOT NULL GROUP BY 1, 2
 """
+
+
+@airline_job
+def discount_usage_by_period(t: Tables) -> DataFrame:
+    """Per discount and purchase month: distinct tickets bought within its validity period and outside of it,
+    and the discount granted, the sum of the fare in force times the discount's rate. Tickets without a known
+    fare or rate add no amount; ``tickets_valued`` counts the others."""
+    discounts = t.discounts.select("discount_id", "percentage", F.col("start_date").alias("_from"), F.col("end_date").alias("_to"))
+    bought = unique_tickets(t.tickets, ["discount_id", "purchase_date", "flight_id", "cabin_type_id"], F.col("purchase_date").isNotNull())
+    sold = bought.join(discounts, "discount_id").join(t.flights.select("flight_id", "route_id"), "flight_id", "left")
+    date = F.col("purchase_date")
+    inside = F.coalesce(date >= F.col("_from"), F.lit(True)) & F.coalesce(date <= F.col("_to"), F.lit(True))
+
+    # Fares hold for a route, cabin and day; sales are counted at that grain before they meet the fare periods.
+    grain = ["discount_id", "percentage", "route_id", "cabin_type_id", "purchase_date"]
+    counted = sold.groupBy(*grain).agg(F.count_if(inside).alias("inside"), F.count("*").alias("n"))
+    period = F.struct("start_date", "route_cabin_type_id", "price", "end_date")
+    fares = t.routes_cabin_types.where("price is not null and start_date is not null").groupBy("route_id", "cabin_type_id").agg(F.collect_list(period).alias("_fares"))
+    valid = F.filter("_fares", lambda f: (f["start_date"] <= date) & F.coalesce(f["end_date"] >= date, F.lit(True)))
+    fare = F.array_max(valid)["price"]
+    amount = (fare * F.col("percentage")).cast("decimal(16,4)") * F.col("n")
+    priced = counted.join(fares, ["route_id", "cabin_type_id"], "left").withColumn("_amount", amount)
+    return priced.groupBy("discount_id", F.year(date).alias("year"), F.month(date).alias("month")).agg(
+        F.sum("inside").alias("tickets_inside"), F.sum(F.col("n") - F.col("inside")).alias("tickets_outside"),
+        F.coalesce(F.sum(F.when(F.col("_amount").isNotNull(), F.col("n"))), F.lit(0)).alias("tickets_valued"),
+        F.sum("_amount").cast("decimal(26,4)").alias("discount_granted"),
+    )
+
+
+DISCOUNT_USAGE_BY_PERIOD_SQL = """
+WITH s AS (SELECT DISTINCT ON (ticket_id) * FROM tickets WHERE purchase_date IS NOT NULL),
+p AS (SELECT s.ticket_id, c.price FROM s JOIN flights f ON f.flight_id = s.flight_id
+      JOIN routes_cabin_types c ON c.route_id = f.route_id AND c.cabin_type_id = s.cabin_type_id AND c.price IS NOT NULL
+       AND c.start_date <= s.purchase_date AND (c.end_date IS NULL OR c.end_date >= s.purchase_date)
+      QUALIFY row_number() OVER (PARTITION BY s.ticket_id ORDER BY c.start_date DESC, c.route_cabin_type_id DESC) = 1),
+r AS (SELECT s.*, d.percentage * p.price AS amount,
+             (d.start_date IS NULL OR purchase_date >= d.start_date) AND (d.end_date IS NULL OR purchase_date <= d.end_date) AS inside
+      FROM s JOIN discounts d ON d.discount_id = s.discount_id LEFT JOIN p ON p.ticket_id = s.ticket_id)
+SELECT discount_id, CAST(year(purchase_date) AS INT) AS year, CAST(month(purchase_date) AS INT) AS month, count(*) FILTER (inside) AS tickets_inside,
+       count(*) FILTER (NOT inside) AS tickets_outside, count(amount) AS tickets_valued, CAST(sum(amount) AS DECIMAL(26,4)) AS discount_granted
+FROM r GROUP BY 1, 2, 3
+"""

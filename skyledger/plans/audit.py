@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,15 +39,16 @@ def unique_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def audit_entries(
+def logged_changes(
     changes: DataFrame,
     row_schema: T.StructType,
     table: str,
     key: str | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Audit rows (without ``aud_id``) of change records with ``before``/``after`` images of
-    ``row_schema``; the first column of the schema is the key unless ``key`` is given."""
+    """Change records with ``before``/``after`` images of ``row_schema`` as audit columns, one row per change
+    that logs anything, with the columns it logs in the array ``logged``. The first column of the schema is the
+    key unless ``key`` is given."""
     key = key or row_schema.fieldNames()[0]
     cells = F.array(*[
         F.struct(
@@ -77,29 +78,38 @@ def audit_entries(
             .drop("_img")
         )
         same_key = F.lit(True)
-    identifier = F.when(op == "INSERT", F.col("after")[key]).otherwise(F.col("before")[key]).cast("string")
-    exploded = changes.select(
-        "change_id", "station", "username", "changed_at", op.alias("aud_operation"),
-        identifier.alias("aud_identifier_id"), same_key.alias("_same_key"), F.inline(cells),
-    )
-    if null_safe:
-        changed = ~F.col("aud_before").eqNullSafe(F.col("aud_after"))
-    else:
-        changed = F.col("aud_before").isNotNull() & F.col("aud_after").isNotNull() & (
-            F.col("aud_before") != F.col("aud_after")
-        )
-    keep = (F.col("aud_operation") != "UPDATE") | (F.col("_same_key") & changed)
+
+    def changed(cell: Column) -> Column:
+        if null_safe:
+            return ~cell["aud_before"].eqNullSafe(cell["aud_after"])
+        return F.coalesce(cell["aud_before"] != cell["aud_after"], F.lit(False))
+
+    logged = F.when(op != "UPDATE", cells).when(same_key, F.filter(cells, changed))
     ts = F.col("changed_at")
-    return exploded.where(keep).select(
-        "change_id", "pos",
+    return changes.select(
+        "change_id",
         F.col("station").alias("aud_station"),
-        "aud_operation",
+        op.alias("aud_operation"),
         F.to_date(ts).alias("aud_date"),
         (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("int").alias("aud_time"),
         F.col("username").alias("aud_username"),
         F.lit(table).alias("aud_table"),
-        "aud_identifier_id", "aud_column", "aud_before", "aud_after",
-    )
+        F.when(op == "INSERT", F.col("after")[key]).otherwise(F.col("before")[key]).cast("string").alias("aud_identifier_id"),
+        logged.alias("logged"),
+    ).where(F.size("logged") > 0)
+
+
+def audit_entries(
+    changes: DataFrame,
+    row_schema: T.StructType,
+    table: str,
+    key: str | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """Audit rows (without ``aud_id``) of change records: one for each column that :func:`logged_changes`
+    finds, with its position ``pos``."""
+    found = logged_changes(changes, row_schema, table, key, null_safe)
+    return found.select(*[c for c in found.columns if c != "logged"], F.inline("logged"))
 
 
 def number_entries(entries: DataFrame, start: int = 1) -> DataFrame:
@@ -108,6 +118,17 @@ def number_entries(entries: DataFrame, start: int = 1) -> DataFrame:
     return numbered.select(*AUDIT_COLUMNS)
 
 
+def number_changes(logged: DataFrame, start: int = 1, block: int = 100_000) -> DataFrame:
+    """Rows of :func:`logged_changes` with ``first_id``, the ``aud_id`` of each change's first entry, when
+    entries are numbered from ``start`` by change_id. Blocks of change ids are numbered apart."""
+    sized = logged.withColumns({"_block": F.floor(F.col("change_id") / block), "_size": F.size("logged").cast("long")})
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = sized.groupBy("_block").agg(F.sum("_size").alias("_n")).select("_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_block").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.lit(start) + F.col("_before") + F.coalesce(F.sum("_size").over(within), F.lit(0))
+    return sized.join(before, "_block").withColumn("first_id", first).drop("_block", "_size", "_before")
+
+
 def next_audit_id(spark, target: str) -> int:
     """1 + the largest aud_id already in the audit table at ``target`` (1 when it is empty)."""
     if not _exists(spark, target):
@@ -159,9 +180,13 @@ def ticket_audit_log(t: Tables, target: str | None = None) -> DataFrame:
     ``target`` (a fresh table under the work folder by default); returns the appended rows."""
     path = target or work_path(t.spark, "audit")
     start = next_audit_id(t.spark, path)
-    entries = audit_entries(unique_changes(t.ticket_changes), TICKETS, "tickets")
-    numbered = number_entries(entries, start)
-    _write_by_day(numbered, path)
+    # Changes are numbered by how many columns they log, and dealt to the days' files, before they are expanded.
+    logged = number_changes(logged_changes(unique_changes(t.ticket_changes), TICKETS, "tickets"), start)
+    logged = logged.repartitionByRange("aud_date", "first_id")
+    numbered = logged.select(*[c for c in logged.columns if c != "logged"], F.posexplode("logged").alias("nth", "cell")).select(
+        (F.col("first_id") + F.col("nth")).alias("aud_id"), *[c for c in AUDIT_COLUMNS[1:] if c in logged.columns], "cell.*"
+    ).select(*AUDIT_COLUMNS)
+    numbered.sortWithinPartitions("aud_date", "aud_id").write.mode("append").partitionBy("aud_date").parquet(path)
     return t.spark.read.schema(numbered.schema).parquet(path).where(F.col("aud_id") >= start).select(*AUDIT_COLUMNS)
 
 

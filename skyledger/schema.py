@@ -171,6 +171,20 @@ FLIGHT_FEED = T.StructType(
     ]
 )
 
+FLIGHTS_EMPLOYEES = T.StructType([T.StructField("flight_id", T.LongType()), T.StructField("employee_id", T.IntegerType())])
+
+PLANES_MAINTENANCES = T.StructType(
+    [
+        T.StructField("plane_maintenance_id", T.LongType()),
+        T.StructField("plane_id", T.IntegerType()),
+        T.StructField("maintenance_id", T.IntegerType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("observations", T.StringType()),
+        T.StructField("employee_id", T.IntegerType()),
+    ]
+)
+
 #: Every airline table with its schema; the first column of each is its primary key.
 AIRLINE_SCHEMAS: dict[str, T.StructType] = {
     "tickets": TICKETS,

@@ -107,7 +107,7 @@ def csv_flights(feed: DataFrame, dates=DATE_FORMATS) -> DataFrame:
 
 # ---------------------------------------------------------------- INSERT dumps
 
-_INSERT = r"^\s*INSERT\s+(?:INTO\s+)?\[dbo\]\.\[([A-Za-z0-9_]+)\]\s*\((.*?)\)\s*VALUES\s*\((.*)\)\s*;?\s*$"
+_INSERT = r"(?s)^\s*INSERT\s+(?:INTO\s+)?\[dbo\]\.\[([A-Za-z0-9_]+)\]\s*\((.*?)\)\s*VALUES\s*\((.*)\)\s*;?\s*$"
 _VALUE = r"(CAST\(\s*N?'[^']*+(?:''[^']*+)*+'\s+AS\s+\w+(?:\([^)]*\))?\s*\)|N?'[^']*+(?:''[^']*+)*+'|NULL|[+-]?[0-9]+(?:\.[0-9]+)?)"
 
 
@@ -118,21 +118,18 @@ def _unquote(token: Column) -> Column:
     return F.when(token == "NULL", F.lit(None)).when(token.contains("'"), text).otherwise(token)
 
 
-def dump_statements(feed: DataFrame) -> DataFrame:
-    """INSERT lines of ``.sql`` deliveries: the table they name and a map of column to value text."""
-    lines = feed_lines(feed, ".sql")
-    parsed = lines.select(
-        *SOURCE_COLUMNS,
-        F.regexp_extract("line", _INSERT, 1).alias("table_name"),
-        F.regexp_extract("line", _INSERT, 2).alias("_cols"),
-        F.regexp_extract("line", _INSERT, 3).alias("_vals"),
-    ).where(F.col("table_name") != "")
+def parse_statements(rows: DataFrame, text: str, *keep: str) -> DataFrame:
+    """The INSERT statements in the column ``text``: ``keep``, the table each names (``table_name``) and a map of
+    column to value text (``values``). Other rows are skipped."""
+    parsed = rows.select(*keep, *[F.regexp_extract(text, _INSERT, i).alias(name) for i, name in ((1, "table_name"), (2, "_cols"), (3, "_vals"))])
     columns = F.transform(F.split("_cols", ","), lambda c: F.regexp_replace(F.trim(c), r"[\[\]]", ""))
     values = F.transform(F.regexp_extract_all("_vals", F.lit(_VALUE), 1), _unquote)
-    return parsed.select(
-        *SOURCE_COLUMNS, "table_name",
-        F.map_from_arrays(columns, F.slice(values, 1, F.size(columns))).alias("values"),
-    )
+    return parsed.where(F.col("table_name") != "").select(*keep, "table_name", F.map_from_arrays(columns, F.slice(values, 1, F.size(columns))).alias("values"))
+
+
+def dump_statements(feed: DataFrame) -> DataFrame:
+    """INSERT lines of ``.sql`` deliveries: the table they name and a map of column to value text."""
+    return parse_statements(feed_lines(feed, ".sql"), "line", *SOURCE_COLUMNS)
 
 
 def dump_flights(feed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "tickets", "flights", "customers", "employees", "locations", "discounts", "routes",
     "routes_cabin_types", "planes", "cities_states", "ticket_changes", "flight_feed", "planes_maintenances",
+    "flights_employees",
 ]
 
 
