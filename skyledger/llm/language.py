@@ -26,12 +26,28 @@ UNDETERMINED = "und"
 @dataclass
 class LanguageModel:
     """``table`` holds each bucket's embedding times the softmax weights, which is all that averaging
-    needs. A text is rejected if its calibrated probability is not above ``limit``."""
+    needs. A text is rejected if its calibrated probability is not above ``limit``, or if too few of its
+    subwords are ``known`` from the texts of the predicted language: a language that was not learned can be
+    closer to one of the learned ones than to the others, but it is not made of the same subwords."""
 
     languages: list[str]
     table: np.ndarray
     temperature: float
     limit: float
+    #: Whether the learned texts of each language hold each bucket.
+    known: np.ndarray | None = None
+    #: The share of known subwords to expect in each language, and how far below it a text may be, in
+    #: units of one over the square root of its subwords: short texts vary more. Beyond ``span`` subwords,
+    #: as many as the calibration texts have, longer texts are not judged more strictly.
+    expected: np.ndarray | None = None
+    novelty: float = np.inf
+    span: float = 1.0
+
+    def strange(self, bucket: np.ndarray, owner: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """How far each text's share of known subwords is below what its language lets expect."""
+        counts = np.bincount(owner, minlength=len(language))
+        share = np.bincount(owner, self.known[bucket, language[owner]], len(language)) / np.maximum(counts, 1)
+        return (self.expected[language] - share) * np.sqrt(np.minimum(counts, self.span))
 
 
 def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +76,7 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate(buckets), np.concatenate(owners)
 
 
-def _logits(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    bucket, owner = subwords(data, offsets)
-    n = len(offsets) - 1
+def _logits(model: LanguageModel, bucket: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     counts = np.maximum(np.bincount(owner, minlength=n), 1)
     sums = [np.bincount(owner, model.table[bucket, k], n) for k in range(len(model.languages))]
     return np.stack(sums, 1) / counts[:, None]
@@ -92,8 +106,8 @@ def train_language_model(
 
     The sample is bounded: about ``sample_texts`` texts of each label, chosen by a hash of ``key``, and
     ``per_text`` fragments of ``length`` characters from each. A fifth of the texts' fragments serve
-    for calibration only. The rejection limit is the probability that all but ``reject_share`` of the
-    calibration fragments reach, and at most halfway between pure chance and one half. Without labelled texts the model has no
+    for calibration only. All but ``reject_share`` of the calibration fragments reach the rejection limit, which
+    is at most halfway between pure chance and one half, and all but as many have enough known subwords. Without labelled texts the model has no
     languages and leaves every text undetermined."""
     share_code(docs.sparkSession)
     rows = docs.select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(F.col(key)).alias("h"))
@@ -104,8 +118,9 @@ def train_language_model(
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), 1.0, 0.0)
     chosen = F.lit(False)
     for name, n in sizes.items():
-        share = min(1.0, sample_texts / n)
-        chosen = chosen | ((F.col("label") == name) & (F.pmod("h", F.lit(1_000_000)) < round(share * 1_000_000)))
+        # The share is exact to 2^-53, so that a label with billions of texts has its sample too.
+        share = int(min(1.0, sample_texts / n) * (1 << 53))
+        chosen = chosen | ((F.col("label") == name) & (F.shiftrightunsigned("h", 11) < share))
     pieces = rows.where(chosen).select("text", "label").mapInArrow(
         lambda b: fragments(b, per_text, length), "text string, label string"
     ).toPandas()
@@ -157,12 +172,24 @@ def train_language_model(
         model.temperature = float(min(np.geomspace(0.05, 20, 60), key=likelihood))
         best = _softmax(logits / model.temperature).max(1)
         model.limit = float(min((0.5 + 1 / len(languages)) / 2, np.quantile(best, reject_share)))
+        model.known = np.zeros((BUCKETS, len(languages)), bool)
+        for i in train:
+            model.known[features[i], target[i]] = True
+        tests = np.flatnonzero(held)
+        bucket = np.concatenate([features[i] for i in tests])
+        owner = np.repeat(np.arange(len(tests)), [len(features[i]) for i in tests])
+        familiar = np.bincount(owner, model.known[bucket, truth[owner]], len(tests))
+        counts = np.bincount(owner, minlength=len(tests))
+        model.expected = np.bincount(truth, familiar, len(languages)) / np.maximum(np.bincount(truth, counts, len(languages)), 1)
+        model.span = float(np.median(counts))
+        model.novelty = float(np.quantile(model.strange(bucket, owner, truth), 1 - reject_share))
     return model
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, column: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names, scores = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
+        strange = np.zeros(len(batch), bool)
         texts = batch.column(column)
         for first, end, data, offsets in text_blocks(texts):
             ascii_letters = np.r_[0, np.cumsum((data | 32) - np.uint8(97) < 26)]
@@ -170,10 +197,13 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, column: in
             for i in np.flatnonzero(~letters & (np.diff(offsets) > 0)):
                 letters[i] = any(map(str.isalpha, texts[first + int(i)].as_py()))
             if model.languages and letters.any():
-                chances = _softmax(_logits(model, data, offsets) / model.temperature)
+                bucket, owner = subwords(data, offsets)
+                chances = _softmax(_logits(model, bucket, owner, end - first) / model.temperature)
+                if model.known is not None:
+                    strange[first:end] = model.strange(bucket, owner, chances.argmax(1)) > model.novelty
                 names[first:end] = np.where(letters, np.array(model.languages, object)[chances.argmax(1)], UNDETERMINED)
                 scores[first:end] = np.where(letters, chances.max(1), 0)
-        rejected = (names == UNDETERMINED) | (scores <= model.limit)
+        rejected = (names == UNDETERMINED) | (scores <= model.limit) | strange
         added = [pa.array(names, pa.string()), pa.array(scores), pa.array(rejected)]
         kept = [batch.column(i) for i in range(batch.num_columns) if i != column]
         yield pa.RecordBatch.from_arrays([*kept, *added], [str(i) for i in range(len(kept) + 3)])

@@ -241,6 +241,16 @@ def test_language_of_held_out_texts(spark, docs):
     assert {r.lang_pred for r in language.identify_language(docs, none).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("unlearned", sorted(WORDS))
+def test_texts_in_a_language_that_was_not_learned_are_rejected(spark, unlearned):
+    rows = [(i, made_up(i, 3 + i % 40, lang), lang) for i in range(300) for lang in WORDS if lang != unlearned]
+    model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [(made_up(1000 + i, n, lang), lang) for i in range(50) for lang in WORDS for n in (20, 2000)]
+    found = language.identify_language(spark.createDataFrame(new, "text string, lang string"), model, keep=("lang",)).collect()
+    assert {r.lang for r in found if r.rejected} == {unlearned}
+    assert sum(r.rejected for r in found) >= 95
+
+
 def test_language_model_beats_word_counts(spark):
     rows = [(i, made_up(i, 60, lang) if i else None) for i, lang in enumerate(["en", "de"] * 150)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
