@@ -21,10 +21,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.workers import join_hot, share_code, stored, whole_runs
+from skyledger.operators.numbering import number_rows
 
 #: Nodes of a component that one task may split, and nodes that a task works on at a time.
 PART_NODES, CHUNK_NODES = 1 << 14, 1 << 17
@@ -46,20 +47,6 @@ class PrefixTree:
     paths: DataFrame
 
 
-def number_rows(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
-    """``rows`` with ``place``, each row's number from 0 among those of its group (not null), and ``places``,
-    their number. A large group is sorted by several tasks."""
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(parts, F.col(group), *order).sortWithinPartitions(F.col(group), *order)
-    # These ids count a partition's rows in their order, and hold the partition in the upper bits.
-    ordered = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "ordered").withColumn("_part", F.shiftright("_row", 33))
-    runs = ordered.groupBy(group, "_part").agg(F.min("_row").alias("_from"), F.count("*").alias("_n"))
-    whole = Window.partitionBy(group)
-    before = F.sum("_n").over(whole.orderBy("_part")) - F.col("_n")
-    runs = runs.select(group, "_part", (before - F.col("_from")).alias("_shift"), F.sum("_n").over(whole).alias("places"))
-    return ordered.join(runs, [group, "_part"]).withColumn("place", F.col("_row") + F.col("_shift")).drop("_row", "_part", "_shift")
-
-
 def _prefixes(turns: DataFrame) -> DataFrame:
     """``turns`` (conv, depth, a, b: hashes of the turn) with ``prefix``, a 128-bit hash of all turns up to it."""
     halves = [F.col(c).bitwiseAND(0xFFFFFFFF) for c in "ab"] + [F.shiftrightunsigned(F.col(c), 32) for c in "ab"]
@@ -87,7 +74,7 @@ def build_tree(turns: DataFrame, conversations: DataFrame | None = None, conv: s
         F.col(conv).cast("long").alias("conv"), F.col(turn).alias("turn"), F.length(said[1]).cast("long").alias("length"),
         F.xxhash64(*said).alias("a"), F.xxhash64(F.lit("second"), *said).alias("b"),
     )
-    placed = number_rows(rows, "conv", [F.col("turn").asc_nulls_first(), F.col("a"), F.col("b")])
+    placed = number_rows(rows, [F.col("turn").asc_nulls_first(), F.col("a"), F.col("b")], "conv")
     # The same turn counts differently at each depth, so that sums of hashes tell orders apart.
     depth = F.col("place") + 1
     placed = placed.select(
@@ -262,7 +249,7 @@ def end_digests(tree: PrefixTree) -> DataFrame:
     their decimal ids in ascending order, joined by commas. Ids are joined in blocks, so no task holds all
     of a node's."""
     ends = tree.paths.where("last").select("conv", F.struct("first", "depth").alias("node"))
-    placed = number_rows(ends, "node", [F.col("conv")]).withColumn("block", F.expr(f"place div {BLOCK_TURNS}"))
+    placed = number_rows(ends, [F.col("conv")], "node").withColumn("block", F.expr(f"place div {BLOCK_TURNS}"))
     ids = F.array_join(F.transform(F.array_sort(F.collect_list("conv")), lambda i: i.cast("string")), ",")
     joined = placed.groupBy("node.first", "node.depth", "block").agg(ids.alias("ids"))
     return joined.repartition("first", "depth").sortWithinPartitions("first", "depth", "block").mapInArrow(_digest, "first long, depth long, digest string")
