@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.numbering import number_rows
+
 
 class ChangeRejected(Exception):
     """A guard found violations; nothing was written."""
@@ -94,23 +96,10 @@ def delete(table: str, current: DataFrame, where: Column) -> Change:
     return Change(table, "DELETE", current.where(~hit), current.where(hit), None)
 
 
-def with_ids(rows: DataFrame, id_col: str, start: int, order_by: Sequence[str], block: int = 1_000_000) -> DataFrame:
-    """Give ``rows`` increasing ids ``start, start+1, ...`` in ``order_by`` order.
-
-    ``order_by``'s first column must be numeric. Rows are numbered within blocks of that column's
-    value range, and block offsets come from a cumulative count over the (few) block totals, so no
-    window ever holds all rows."""
-    lead = order_by[0]
-    blocked = rows.withColumn("_block", F.floor(F.col(lead) / block))
-    totals = blocked.groupBy("_block").agg(F.count("*").alias("_n"))
-    offsets = totals.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_block", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_block").orderBy(*order_by))
-    numbered = blocked.join(offsets, "_block").withColumn(
-        id_col, (F.lit(start) - 1 + F.col("_offset") + within).cast("bigint")
-    )
-    return numbered.drop("_block", "_offset")
+def with_ids(rows: DataFrame, id_col: str, start: int, order_by: Sequence[str]) -> DataFrame:
+    """Give ``rows`` increasing ids ``start, start+1, ...`` in ``order_by`` order; keys of any type will do."""
+    numbered = number_rows(rows, [F.col(c) for c in order_by])
+    return numbered.withColumn(id_col, F.col("place") + start).drop("place", "places")
 
 
 def first_violation(guards: Sequence[Guard]) -> Guard | None:

@@ -44,11 +44,12 @@ def test_update_from_sets_nulls_and_rejects_repeated_keys(spark, planes):
         update_from("planes", planes, repeated, ["plane_id"], ["capacity"]).result.collect()
 
 
-def test_ids_by_blocks_equal_one_global_numbering(spark):
-    rows = spark.range(0, 5000).select((F.col("id") * 7 % 4999).alias("k"), (F.col("id") % 3).alias("pos"))
-    numbered = with_ids(rows, "rid", 100, ["k", "pos"], block=97)
+@pytest.mark.parametrize("key", ["id * 7 % 4999", "if(id < 4000, 5, id)", "concat('k', id % 900)", "nullif(id % 50, 0)"])
+def test_ids_equal_one_global_numbering(spark, key):
+    rows = spark.range(0, 5000).select(F.expr(key).alias("k"), F.col("id").alias("pos"))
+    numbered = with_ids(rows, "rid", 100, ["k", "pos"])
     want = rows.withColumn("rid", F.row_number().over(Window.orderBy("k", "pos")) + 99)
-    assert sorted(map(tuple, numbered.select("k", "pos", "rid").collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(numbered.select("rid", "pos").collect()) == sorted(want.select("rid", "pos").collect())
 
 
 def test_recreate_table_casts_to_schema(spark, scratch):
