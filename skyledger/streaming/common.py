@@ -4,8 +4,8 @@
 * :class:`BatchLog` is the exactly-once pattern for ``foreachBatch`` sinks: every micro-batch writes
   its output and its small state under ``batch_id=<id>`` with dynamic partition overwrite. Spark
   re-runs an uncommitted batch with the same id and the same input after a failure or restart, so a
-  rerun replaces that batch's partition instead of adding to it, and state is read from the latest
-  batch before the current one.
+  rerun replaces that batch's partition instead of adding to it, and state is read from the batches
+  before the current one.
 * :func:`run_available` drains everything available now (``trigger(availableNow=True)``) and stops.
 """
 
@@ -79,20 +79,3 @@ class BatchLog:
             # Only empty batches were written so far: the folder holds no data file.
             return None
         return df if before is None else df.where(F.col("batch_id") < before)
-
-    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The rows written by batch ``batch_id - 1`` (micro-batch ids are consecutive); None
-        when that batch wrote nothing."""
-        df = self.read(spark)
-        if df is None:
-            return None
-        rows = df.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
-        return None if rows.isEmpty() else rows
-
-    def latest(self, spark: SparkSession, before: int) -> DataFrame | None:
-        """The rows of the latest batch before ``before`` (for state carried between batches)."""
-        df = self.read(spark, before)
-        if df is None:
-            return None
-        top = df.agg(F.max("batch_id")).first()[0]
-        return None if top is None else df.where(F.col("batch_id") == top).drop("batch_id")
