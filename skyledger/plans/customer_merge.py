@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.changes import Guard
 from skyledger.plans.audit import audit_entries, log_entries
 from skyledger.schema import CUSTOMERS, TICKET_COLUMNS
 from skyledger.session import work_path
+from skyledger.sources.releases import Release
 from skyledger.tables import Tables, airline_job
 
 
@@ -30,26 +32,61 @@ def _moved(tickets: DataFrame, merges: DataFrame) -> DataFrame:
     return named.unionByName(tickets.where("customer_id is null").withColumn("keeper_id", F.lit(None).cast("long")))
 
 
+def _stored_merges(customers: DataFrame) -> DataFrame:
+    path = work_path(customers.sparkSession, "customer_merges")
+    merged_into(customers).write.parquet(path)
+    return customers.sparkSession.read.parquet(path)
+
+
+def _customers_left(customers: DataFrame, merges: DataFrame) -> DataFrame:
+    return customers.join(merges, "customer_id", "left_anti").select(*CUSTOMERS.names)
+
+
+def _tickets_passed(tickets: DataFrame, merges: DataFrame) -> DataFrame:
+    moved = _moved(tickets.select(*TICKET_COLUMNS), merges)
+    return moved.withColumn("customer_id", F.coalesce("keeper_id", "customer_id")).select(*TICKET_COLUMNS)
+
+
+def _holdings(customers: DataFrame, tickets: DataFrame, merges: DataFrame) -> DataFrame:
+    """The customers with how many were merged into each and how many distinct tickets it holds."""
+    held = tickets.where("customer_id is not null").groupBy("customer_id").agg(F.count_distinct("ticket_id").alias("tickets"))
+    merged = merges.groupBy(F.col("keeper_id").alias("customer_id")).agg(F.count("*").alias("merged_customers"))
+    found = customers.join(merged, "customer_id", "left").join(held, "customer_id", "left")
+    return found.select(*CUSTOMERS.names, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("merged_customers", "tickets")])
+
+
 @airline_job
 def customer_email_merge(t: Tables, customers_target: str | None = None, tickets_target: str | None = None) -> DataFrame:
     """Write the merged customers table and the tickets table with its new owners, both to new folders, and
     return the customers that stay with how many were merged into each and how many distinct tickets it holds.
     Merging the written tables again changes nothing."""
     spark = t.spark
-    path = work_path(spark, "customer_merges")
-    merged_into(t.customers).write.parquet(path)
-    merges = spark.read.parquet(path)
-
+    merges = _stored_merges(t.customers)
     customers_path = customers_target or work_path(spark, "customers_merged")
-    t.customers.join(merges, "customer_id", "left_anti").select(*CUSTOMERS.names).write.parquet(customers_path)
+    _customers_left(t.customers, merges).write.parquet(customers_path)
     tickets_path = tickets_target or work_path(spark, "tickets_merged")
-    moved = _moved(t.tickets.select(*TICKET_COLUMNS), merges)
-    moved.withColumn("customer_id", F.coalesce("keeper_id", "customer_id")).select(*TICKET_COLUMNS).write.parquet(tickets_path)
+    _tickets_passed(t.tickets, merges).write.parquet(tickets_path)
+    return _holdings(spark.read.parquet(customers_path), spark.read.parquet(tickets_path), merges)
 
-    held = spark.read.parquet(tickets_path).where("customer_id is not null").groupBy("customer_id").agg(F.count_distinct("ticket_id").alias("tickets"))
-    merged = merges.groupBy(F.col("keeper_id").alias("customer_id")).agg(F.count("*").alias("merged_customers"))
-    found = spark.read.parquet(customers_path).join(merged, "customer_id", "left").join(held, "customer_id", "left")
-    return found.select(*CUSTOMERS.names, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("merged_customers", "tickets")])
+
+@airline_job
+def customer_merge_release(t: Tables, folder: str | None = None) -> DataFrame:
+    """Merge customers as :func:`customer_email_merge` does, and publish both tables in the release folder
+    ``folder`` at once: no reader ever finds a ticket whose owner is merged away already, or the reverse.
+
+    The tables released there last are merged; where there are none, those of ``t``. Nothing is published if a
+    written ticket belongs to a merged customer or an email still stands twice."""
+    release = Release(t.spark, folder or work_path(t.spark, "customer_release"))
+    before, sold = release.read("customers"), release.read("tickets")
+    before, sold = t.customers if before is None else before, t.tickets if sold is None else sold
+    merges = _stored_merges(before)
+    customers = release.write("customers", _customers_left(before, merges))
+    tickets = release.write("tickets", _tickets_passed(sold, merges))
+    release.publish([
+        Guard("owner_kept", "A ticket belongs to a customer who was merged", tickets.join(merges, "customer_id", "left_semi")),
+        Guard("email_once", "Two customers share an email", merged_into(customers)),
+    ])
+    return _holdings(customers, tickets, merges)
 
 
 _MERGES = """
