@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +66,16 @@ def _prepared(changes: DataFrame) -> DataFrame:
 BLOCK = 1_000_000
 
 
-def _presence_before(keyed: DataFrame, marker) -> DataFrame:
-    """Adds ``_present``: whether the ticket exists just before each change, i.e. its latest
-    earlier INSERT (present) or DELETE (absent), else whether it was in the initial table.
+def _presence_before(changes: DataFrame) -> DataFrame:
+    """Adds ``_marker``, whether the ticket exists after the change if the change alone tells it (an INSERT
+    leaves it present, a DELETE absent), and ``_known``, the marker of the ticket's latest earlier change that
+    has one. NULL means that the ticket exists if it did before the feed.
 
     A ticket's history is cut into change_id blocks: each block is scanned by its own task, and
     starts from the last marker of the ticket's earlier blocks, taken from one summary row per
     (ticket, block). A ticket changed a billion times is therefore still spread over many tasks."""
-    blocked = keyed.withColumn("_blk", F.floor(F.col("change_id") / BLOCK)).withColumn("_marker", marker)
+    marker = F.when(F.col("operation") == "INSERT", F.lit(True)).when(F.col("operation") == "DELETE", F.lit(False))
+    blocked = changes.withColumn("_blk", F.floor(F.col("change_id") / BLOCK)).withColumn("_marker", marker)
     summary = blocked.groupBy("key", "_blk").agg(
         F.max_by("_marker", F.when(F.col("_marker").isNotNull(), F.col("change_id"))).alias("_blk_last")
     )
@@ -86,39 +88,39 @@ def _presence_before(keyed: DataFrame, marker) -> DataFrame:
     within = F.last("_marker", ignorenulls=True).over(
         Window.partitionBy("key", "_blk").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
     )
-    return (
-        blocked.join(carried, ["key", "_blk"])
-        .withColumn("_present", F.coalesce(within, F.col("_carry"), F.col("_initial").isNotNull()))
-        .drop("_blk", "_carry", "_marker")
-    )
+    return blocked.join(carried, ["key", "_blk"]).withColumn("_known", F.coalesce(within, "_carry")).drop("_blk", "_carry")
 
 
-def _simple_apply(tickets: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Final rows and skipped changes for tickets changed only under their own id."""
-    initial = tickets.select("ticket_id", F.lit(True).alias("_initial"))
-    keyed = changes.join(initial, changes["key"] == initial["ticket_id"], "left").drop("ticket_id")
-    marker = F.when(F.col("operation") == "INSERT", F.lit(True)).when(F.col("operation") == "DELETE", F.lit(False))
-    stated = _presence_before(keyed, marker)
-    applied = F.when(F.col("operation") == "INSERT", ~F.col("_present")).otherwise(F.col("_present"))
-    stated = stated.withColumn("_applied", applied)
-    skipped = stated.where(~F.col("_applied")).select(
+def _applies(present: Column) -> Column:
+    """Whether a change takes effect, given whether its ticket exists just before it."""
+    return F.when(F.col("operation") == "INSERT", ~present).otherwise(present)
+
+
+def _outcomes(stated: DataFrame) -> DataFrame:
+    """What the feed makes of each ticket, for both cases: that it was in the table before (``_if_there``)
+    and that it was not (``_if_absent``). Each holds whether the ticket exists in the end and its last new row."""
+
+    def outcome(there: bool) -> Column:
+        writes = _applies(F.coalesce("_known", F.lit(there))) & F.col("operation").isin("INSERT", "UPDATE")
+        last = F.max_by("_marker", F.when(F.col("_marker").isNotNull(), F.col("change_id")))
+        return F.struct(F.coalesce(last, F.lit(there)).alias("exists"), F.max_by("after", F.when(writes, F.col("change_id"))).alias("row"))
+
+    return stated.groupBy("key").agg(outcome(True).alias("_if_there"), outcome(False).alias("_if_absent"))
+
+
+def _skipped(stated: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Changes without effect. Only those before a ticket's first INSERT or DELETE, and that one itself, need
+    a look at which tickets there were."""
+    undecided = stated.where(F.col("_known").isNull())
+    there = tickets.select(F.col("ticket_id").alias("key")).join(undecided.select("key"), "key", "left_semi").distinct()
+    looked_up = undecided.drop("_known").join(there.withColumn("_found", F.lit(True)), "key", "left")
+    decided = stated.where(F.col("_known").isNotNull()).unionByName(
+        looked_up.withColumn("_known", F.col("_found").isNotNull()).drop("_found")
+    )
+    return decided.where(~_applies(F.col("_known"))).select(
         "change_id", "operation", F.col("key").alias("ticket_id"),
         F.when(F.col("operation") == "INSERT", F.lit("ticket_id exists")).otherwise(F.lit("target absent")).alias("reason"),
     )
-    per_key = stated.groupBy("key").agg(
-        F.max_by(marker, F.when(marker.isNotNull(), F.col("change_id"))).alias("_last_marker"),
-        F.max_by(
-            F.col("after"),
-            F.when(F.col("_applied") & F.col("operation").isin("INSERT", "UPDATE"), F.col("change_id")),
-        ).alias("_last_row"),
-        F.max(F.col("_initial").isNotNull()).alias("_was_initial"),
-    )
-    present_now = F.coalesce(F.col("_last_marker"), F.col("_was_initial"))
-    final = per_key.where(present_now)
-    from_change = final.where(F.col("_last_row").isNotNull()).select("_last_row.*")
-    unchanged = final.where(F.col("_last_row").isNull()).select(F.col("key").alias("ticket_id"))
-    kept = tickets.join(unchanged, "ticket_id", "left_semi")
-    return from_change.select(*TICKET_COLUMNS).unionByName(kept.select(*TICKET_COLUMNS)), skipped
 
 
 _FOLD_SCHEMA = T.StructType(
@@ -191,7 +193,7 @@ def _linked_apply(tickets: DataFrame, changes: DataFrame, components: DataFrame)
     touched = changes.join(comp, "key").select(
         "component", F.lit(1).alias("_order"), "change_id", "operation", "src", "dst", "after.*"
     )
-    initial = tickets.join(comp.withColumnRenamed("key", "ticket_id"), "ticket_id").select(
+    initial = tickets.join(comp.withColumnRenamed("key", "ticket_id"), "ticket_id").dropDuplicates(["ticket_id"]).select(
         "component", F.lit(0).alias("_order"), F.lit(None).cast("bigint").alias("change_id"),
         F.lit(None).cast("string").alias("operation"), F.lit(None).cast("bigint").alias("src"),
         F.lit(None).cast("bigint").alias("dst"), *TICKET_COLUMNS,
@@ -208,25 +210,37 @@ def _linked_apply(tickets: DataFrame, changes: DataFrame, components: DataFrame)
 
 
 def apply_ticket_changes(tickets: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The tickets table after the change feed, and the changes that were skipped."""
-    base = tickets.dropDuplicates(["ticket_id"]).select(*TICKET_COLUMNS)
-    everything = _prepared(changes).cache()
+    """The tickets table after the change feed, and the changes that were skipped.
+
+    The feed is reduced to one outcome a ticket, which meets the table in one join; tickets whose ids are
+    linked leave the table there and come back as replayed."""
+    spark = tickets.sparkSession
+    path = work_path(spark, "prepared_changes")
+    _prepared(changes).write.parquet(path)
+    everything = spark.read.parquet(path)
     malformed = everything.where(~F.col("complete")).select(
         "change_id", "operation", F.coalesce("src", "dst").alias("ticket_id"), F.lit("image missing").alias("reason")
     )
     prepared = everything.where("complete")
-    edges = prepared.where("rewrite").select("src", "dst")
-    components = connected_components(edges, "src", "dst")
-    linked_keys = components.select(F.col("node").alias("key"))
-    simple_changes = prepared.join(linked_keys, "key", "left_anti")
-    linked_changes = prepared.join(linked_keys, "key", "left_semi")
-    changed_keys = prepared.select(F.col("key").alias("ticket_id")).distinct()
-    untouched = base.join(changed_keys, "ticket_id", "left_anti")
-    simple_base = base.join(linked_keys.withColumnRenamed("key", "ticket_id"), "ticket_id", "left_anti")
-    simple_rows, simple_skips = _simple_apply(simple_base.join(changed_keys, "ticket_id", "left_semi"), simple_changes)
-    linked_rows, linked_skips = _linked_apply(base, linked_changes, components)
-    new_tickets = untouched.unionByName(simple_rows).unionByName(linked_rows)
-    return new_tickets, simple_skips.unionByName(linked_skips).unionByName(malformed)
+    components = connected_components(prepared.where("rewrite").select("src", "dst"), "src", "dst")
+    linked = components.select(F.col("node").alias("key"))
+    stated = _presence_before(prepared.join(linked, "key", "left_anti"))
+
+    gone = F.struct(F.lit(False).alias("exists"), F.lit(None).cast(prepared.schema["after"].dataType).alias("row"))
+    outcomes = _outcomes(stated).unionByName(linked.select("key", gone.alias("_if_there"), gone.alias("_if_absent")))
+    base = tickets.select(*TICKET_COLUMNS).dropDuplicates(["ticket_id"])
+    # Rows without an id match no change and stay.
+    met = base.withColumn("_stored", F.lit(True)).join(outcomes, F.col("ticket_id") == F.col("key"), "full")
+    outcome = F.when(F.col("_stored"), F.col("_if_there")).otherwise(F.col("_if_absent"))
+    stored = F.struct(*TICKET_COLUMNS).cast(TICKETS)
+    settled = met.select(F.col("key").isNull().alias("untouched"), outcome.alias("outcome"), stored.alias("stored"))
+    new_row = F.when(F.col("untouched") | F.col("outcome.row").isNull(), F.col("stored"))
+    rows = settled.where("untouched or outcome.exists").select(
+        F.coalesce(new_row, F.col("outcome.row").cast(TICKETS)).alias("row")
+    ).select("row.*")
+
+    linked_rows, linked_skips = _linked_apply(tickets, prepared.join(linked, "key", "left_semi"), components)
+    return rows.unionByName(linked_rows), _skipped(stated, tickets).unionByName(linked_skips).unionByName(malformed)
 
 
 @airline_job
