@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import norm_text
+from skyledger.session import work_path
 
 VIOLATION_COLUMNS = ["table_name", "rule_name", "row_key"]
 
@@ -67,12 +68,18 @@ def unique(
     if case_insensitive:
         value = norm_text(value)
     keyed = df.select(F.col(key).alias("_key"), value.alias("_value"))
-    if not nulls_collide:
-        keyed = keyed.where(F.col("_value").isNotNull())
-    repeated = keyed.groupBy("_value").agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(
-        F.col("_value").alias("_dup")
-    )
-    hits = keyed.join(repeated, keyed["_value"].eqNullSafe(repeated["_dup"]), "left_semi")
+    present = keyed.where(F.col("_value").isNotNull())
+    repeated = F.count("*") > 1
+    if isinstance(column, str) and column == key and not case_insensitive:
+        # The repeated values are the keys to report.
+        counted = (keyed if nulls_collide else present).groupBy("_value").agg(repeated.alias("_repeated"))
+        return violations(counted.where("_repeated"), table, rule, "_value")
+    counted = present.groupBy("_value").agg(repeated.alias("_repeated")).where("_repeated")
+    hits = present.join(counted, "_value", "left_semi").select("_key")
+    if nulls_collide:
+        # Rows without a value have one key between them, so they are counted and not joined.
+        absent = keyed.where(F.col("_value").isNull()).select("_key")
+        hits = hits.unionByName(absent.where(absent.agg(repeated).scalar()))
     return violations(hits, table, rule, "_key")
 
 
@@ -111,10 +118,11 @@ def orphans(child: DataFrame, child_key: str, column: str, parent: DataFrame, pa
 def orphans_of(tables: dict[str, DataFrame], references: Sequence[Reference], keys: dict[str, str]) -> DataFrame:
     """Orphans of many foreign keys at once: ``(child_table, child_column, row_key, missing_value)``.
 
-    Each child table is scanned once: its reference columns are unpivoted to (column, value) rows.
-    All referenced values are reduced to distinct (child table, column, value) with a map-side
-    combine, anti-joined once with the union of parent keys, and only the missing values are joined
-    back to the child rows."""
+    The reference columns of each child table are unpivoted to (column, value) rows. All referenced values
+    are reduced to distinct (child table, column, value) with a map-side combine and anti-joined once with
+    the union of parent keys. The missing values are written, so Spark knows their size when it finds the
+    child rows that hold them: few are sent to all tasks, and the child rows are not shuffled by columns
+    of few values."""
     by_child: dict[str, list[Reference]] = {}
     for ref in references:
         by_child.setdefault(ref.child_table, []).append(ref)
@@ -135,8 +143,9 @@ def orphans_of(tables: dict[str, DataFrame], references: Sequence[Reference], ke
         tables[p].select(F.lit(p).alias("parent_table"), F.lit(c).alias("parent_column"), F.col(c).cast("bigint").alias("value"))
         .where(F.col("value").isNotNull())
         for p, c in sorted(targets)
-    ]).distinct()
-    mapping = refs_long.sparkSession.createDataFrame(
+    ])
+    spark = refs_long.sparkSession
+    mapping = spark.createDataFrame(
         [(r.child_table, r.child_column, r.parent_table, r.parent_column) for r in references],
         "child_table string, child_column string, parent_table string, parent_column string",
     )
@@ -146,6 +155,9 @@ def orphans_of(tables: dict[str, DataFrame], references: Sequence[Reference], ke
         .join(parent_keys, ["parent_table", "parent_column", "value"], "left_anti")
         .select("child_table", "child_column", "value")
     )
+    path = work_path(spark, "missing_parents")
+    missing.write.parquet(path)
+    missing = spark.read.parquet(path)
     hits = refs_long.join(missing, ["child_table", "child_column", "value"], "left_semi")
     return hits.select(
         "child_table", "child_column", "row_key", F.col("value").alias("missing_value")

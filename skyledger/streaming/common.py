@@ -52,30 +52,36 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 class BatchLog:
-    """A Parquet table written one micro-batch at a time, partitioned by ``batch_id``."""
+    """A Parquet table written one micro-batch at a time, partitioned by ``batch_id`` and, above it, by the
+    column ``by`` if one is named. :meth:`parts` reads some values of that column and opens no other folder."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, by: str | None = None):
         self.path = path.rstrip("/")
+        self.by = by
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         (
             df.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*([self.by] if self.by else []), "batch_id")
             .parquet(self.path)
         )
 
+    def parts(self, spark: SparkSession, values: list, schema: T.StructType) -> DataFrame:
+        """The rows of all batches whose ``by`` column has one of ``values``, which were written before."""
+        folders = [f"{self.path}/{self.by}={value}" for value in values]
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
     def exists(self, spark: SparkSession) -> bool:
         return _is_dir(spark, self.path)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """All batches (before ``before`` if given); None when nothing was written yet."""
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """All batches; None when nothing was written yet."""
         if not self.exists(spark):
             return None
         try:
-            df = spark.read.parquet(self.path)
+            return spark.read.parquet(self.path)
         except AnalysisException:
             # Only empty batches were written so far: the folder holds no data file.
             return None
-        return df if before is None else df.where(F.col("batch_id") < before)

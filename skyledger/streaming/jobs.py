@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import in_years
-from skyledger.functions.dates import wall_clock
 from skyledger.functions.times import LAST_TIME_OF_DAY
 from skyledger.plans.audit import AUDIT_CELLS_SQL, audit_entries
 from skyledger.schema import FLIGHT_COLUMNS, FLIGHT_FEED, TICKET_CHANGES, TICKETS
@@ -220,27 +219,30 @@ def flight_guarded_ingest_stream(
     quarantine.
 
     A delivery has no end mark, so each batch decides the deliveries it brings lines of from all their
-    lines so far. It writes flights and quarantined lines first and the decisions last, all under its
+    lines so far, which lie in a folder for each day of receipt. It writes flights and quarantined lines first and the decisions last, all under its
     batch id. A delivery's latest decision names the batch whose rows hold; :func:`ingested` reads
     them. A batch that is cut short leaves no decision, and its rerun replaces what it wrote. So the
     result does not depend on how deliveries are split, on their order, or on restarts."""
     work = _workdir(spark, workdir, "guarded_ingest_stream")
     feed = stream_table(spark, root, "flight_feed", FLIGHT_FEED, files_per_batch)
-    landed, decided = BatchLog(f"{work}/landed"), BatchLog(f"{work}/decisions")
+    landed, decided = BatchLog(f"{work}/landed", by="received_on"), BatchLog(f"{work}/decisions")
     flights, quarantine = BatchLog(f"{work}/flights"), BatchLog(f"{work}/quarantine")
     routes = spark.read.parquet(f"{root.rstrip('/')}/routes.parquet")
     planes = spark.read.parquet(f"{root.rstrip('/')}/planes.parquet")
     delivery = ["file_name", "received_at"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        landed.write(batch, batch_id)
-        span = batch.agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")).first()
-        if span["a"] is None:
+        dated = batch.where("received_at is not null").withColumn("received_on", F.to_date("received_at"))
+        # Small days share a task and large ones are split.
+        landed.write(dated.hint("rebalance", "received_on"), batch_id)
+        days = [row["received_on"] for row in dated.select("received_on").distinct().collect()]
+        if not days:
             return
-        # The range lets the scan skip files of other days.
-        lines = landed.read(spark, batch_id + 1).drop("batch_id").where(
-            F.col("received_at").between(wall_clock(span["a"]), wall_clock(span["b"]))
-        ).join(batch.select(*delivery).distinct(), delivery, "left_semi").dropDuplicates([*delivery, "line_no"])
+        # Only the days of this batch's deliveries are read, however much has landed on others.
+        known = landed.parts(spark, days, dated.withColumn("batch_id", F.lit(batch_id).cast("long")).schema)
+        lines = known.where(F.col("batch_id") <= batch_id).drop("batch_id", "received_on").join(
+            batch.select(*delivery).distinct(), delivery, "left_semi"
+        ).dropDuplicates([*delivery, "line_no"])
         checked, decisions = delivery_decisions(lines, routes, planes)
         accepted = decisions.where("accepted").select(*delivery)
         flights.write(checked.join(accepted, delivery, "left_semi").select(*FLIGHT_COLUMNS, *SOURCE_COLUMNS), batch_id)

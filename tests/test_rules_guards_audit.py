@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.quality import not_null, unique
 from skyledger.plans import audit, guards, rules
 from skyledger.tables import Tables
 from tests.oracle import assert_matches_sql, run_duckdb
@@ -187,3 +188,21 @@ def test_guard_jobs_perform_their_writes(spark, sf001, scratch):
     assert not os.path.exists(f"{scratch}/dated") or not any(f.endswith(".parquet") for f in os.listdir(f"{scratch}/dated"))
     found = guards.ticket_fare_guard(t, target=f"{scratch}/fares")
     assert spark.read.parquet(f"{scratch}/fares").count() == found.count()
+
+
+def test_repeats_are_found_with_and_without_values(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "A "), (3, None), (4, None), (4, "b"), (None, "c")], "id int, email string")
+
+    def found(*args, **options):
+        return sorted(r.row_key for r in unique(rows, "t", "r", *args, **options).collect())
+
+    assert found("id", "id") == ["4"]
+    assert found("email", "id", case_insensitive=True) == ["1", "2", "3", "4"]
+    assert found("email", "id", nulls_collide=False) == []
+    assert [r.row_key for r in unique(rows.where("id <> 4"), "t", "r", "email", "id").collect()] == []
+
+
+def test_missing_values_are_planted_and_found(spark):
+    rows = spark.createDataFrame([(1, "a", None), (2, None, None)], "id int, a string, b string")
+    found = not_null(rows, "t", ["a", "b"], "id").collect()
+    assert sorted((r.rule_name, r.row_key) for r in found) == [("a_not_null", "2"), ("b_not_null", "1"), ("b_not_null", "2")]
