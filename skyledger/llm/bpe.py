@@ -247,7 +247,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     texts = docs.select(F.col(text).alias("text"))
     counts = stored(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     top = counts.where(F.col("n") >= _least_count(counts, frequent))
-    known = top.select("word", let(maps, lambda m: merged(F.col("word"), m)).alias("ids")).toArrow()
+    # The words are few bytes and much work: Spark would leave them in one or two tasks.
+    spread = top.select("word").repartition(spark.sparkContext.defaultParallelism)
+    known = spread.select("word", let(maps, lambda m: merged(F.col("word"), m)).alias("ids")).toArrow()
     shared = spark.sparkContext.broadcast(KnownWords(known.column(0), known.column(1)))
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
