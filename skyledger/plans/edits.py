@@ -23,6 +23,14 @@ from skyledger.sources.files import append_table
 from skyledger.tables import Tables, airline_job
 
 
+def priced_tickets(tickets: DataFrame, latest: DataFrame) -> DataFrame:
+    """Distinct tickets with the prices of ``latest`` (``ticket_id`` and a struct ``_latest`` with ``new_price``).
+    Tickets are shuffled once, by their id, both to leave out copies and to meet their prices."""
+    stored = tickets.select(*TICKET_COLUMNS).repartition("ticket_id").distinct()
+    price = F.when(F.col("_latest").isNotNull(), F.col("_latest.new_price")).otherwise(F.col("final_price"))
+    return stored.join(latest, "ticket_id", "left").withColumn("final_price", price).select(*TICKET_COLUMNS)
+
+
 @airline_job
 def ticket_price_updates_apply(
     t: Tables, tolerance: str = "0.2", target: str | None = None, rejected_target: str | None = None
@@ -51,10 +59,8 @@ def ticket_price_updates_apply(
         asked.join(rejected.select("change_id"), "change_id", "left_anti")
         .groupBy("ticket_id").agg(F.max_by(F.struct("new_price"), "change_id").alias("_latest"))
     )
-    price = F.when(F.col("_latest").isNotNull(), F.col("_latest.new_price")).otherwise(F.col("final_price"))
-    changed = stored.join(latest, "ticket_id", "left").withColumn("final_price", price).select(*TICKET_COLUMNS)
     path = target or work_path(t.spark, "tickets_priced")
-    changed.write.parquet(path)
+    priced_tickets(t.tickets, latest).write.parquet(path)
     return t.spark.read.parquet(path)
 
 

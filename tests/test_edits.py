@@ -49,6 +49,13 @@ def test_latest_accepted_price_holds(spark):
     assert found == {1: 120, 2: None, 3: 900, 4: 8}
 
 
+def test_tickets_are_shuffled_once_to_set_prices(spark, sf0001):
+    tickets = spark.read.parquet(os.path.join(sf0001, "tickets.parquet"))
+    latest = spark.range(5).selectExpr("id AS ticket_id", "struct(CAST(1 AS DECIMAL(10,2)) AS new_price) AS _latest")
+    plan = edits.priced_tickets(tickets, latest.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_second_insert_adds_no_customer(spark, sf0001, scratch):
     tables = Tables(spark, sf0001)
     target = os.path.join(scratch, "customers")
