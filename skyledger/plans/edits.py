@@ -41,11 +41,11 @@ def ticket_price_updates_apply(
     from a list fare are rejected and recorded with the fare message at ``rejected_target``. Of a
     ticket's accepted updates the latest sets its price, also to NULL; nothing else changes. Repeated
     ticket rows become one. ``target`` must be a new folder."""
-    stored = t.tickets.select(*TICKET_COLUMNS).distinct()
     asked = ticket_updates(t.ticket_changes).select(
         "change_id", F.col("after.ticket_id").alias("ticket_id"), F.col("after.final_price").alias("new_price")
     )
-    judged = asked.join(stored.select("ticket_id", "flight_id", "cabin_type_id"), "ticket_id").select(
+    sold = t.tickets.select("ticket_id", "flight_id", "cabin_type_id")
+    judged = asked.join(sold, "ticket_id").distinct().select(
         "change_id",
         F.struct("ticket_id", "flight_id", "cabin_type_id").alias("before"),
         F.struct(F.col("new_price").alias("final_price")).alias("after"),
