@@ -17,16 +17,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def unique_tickets(tickets: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
     """One row per ticket_id with the given columns. Copies of a ticket are equal rows, so the
-    kept values do not depend on which copy survives."""
+    kept values do not depend on which copy survives.
+
+    Nearly all rows are unique, so they are dealt and sorted by ticket, which can spill and serves a join that
+    follows, rather than held in hash tables."""
     selected = tickets if where is None else tickets.where(where)
     cols = ["ticket_id"] + [c for c in columns if c != "ticket_id"]
-    return selected.select(*cols).dropDuplicates(["ticket_id"])
+    copy = F.row_number().over(Window.partitionBy("ticket_id").orderBy("ticket_id"))
+    return selected.select(*cols).repartition("ticket_id").withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
 def tickets_per_flight(tickets: DataFrame, where: Column | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.plans import customer_merge, maintenance, versions
+from skyledger.plans.sales import unique_tickets
+from skyledger.schema import TICKET_COLUMNS
 from skyledger.tables import Tables
 from tests.oracle import assert_matches_sql
 
@@ -45,6 +47,11 @@ def test_versions_do_not_depend_on_the_blocks(spark, sf0001):
     assert set(current.values()) == {1}
 
 
+def test_no_task_holds_all_tickets_it_reads(spark, sf0001):
+    plan = unique_tickets(Tables(spark, sf0001).tickets, TICKET_COLUMNS)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Sort" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
 def test_intervals_hold_all_dated_flights(spark, sf0001):
     t = Tables(spark, sf0001)
     dated = t.flights.where("date is not null").join(t.planes, "plane_id", "left_semi").count()
