@@ -16,20 +16,22 @@ The feed is applied per ticket without any global ordering:
   applied INSERT or UPDATE.
 * Updates that rewrite a ticket_id link two ids. The ids linked by such updates form connected
   components (found with iterative label propagation). Their changes are hash-partitioned by
-  component and sorted, and one pandas pass per partition replays each component in order.
+  component and sorted, and one pass per partition replays each component in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.operators.graph import connected_components
 from skyledger.plans.audit import unique_changes
+from skyledger.plans.sales import unique_tickets
 from skyledger.schema import TICKET_COLUMNS, TICKETS
 from skyledger.session import work_path
 from skyledger.tables import Tables, airline_job
@@ -123,90 +125,65 @@ def _skipped(stated: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
-_FOLD_SCHEMA = T.StructType(
-    [T.StructField("_kind", T.StringType()), T.StructField("change_id", T.LongType()),
-     T.StructField("operation", T.StringType()), T.StructField("reason", T.StringType())]
-    + list(TICKETS.fields)
-)
+_REPLAYED = T.StructType([
+    T.StructField("change_id", T.LongType()), T.StructField("operation", T.StringType()),
+    T.StructField("ticket_id", T.LongType()), T.StructField("reason", T.StringType()), T.StructField("row", TICKETS),
+])
 
 
-def _fold(pdf: pd.DataFrame, out: list[dict]) -> None:
-    """Replay one component's changes in order over its initial rows, appending the resulting rows
-    and the skipped changes to ``out``."""
-    state: dict[int, dict] = {}
-    for rec in pdf.sort_values(["_order", "change_id"], kind="stable").to_dict("records"):
-        row = {c: rec[c] for c in TICKET_COLUMNS}
-        op = rec["operation"]
-        if op is None:
-            state[rec["ticket_id"]] = row
-            continue
-        src, dst = rec["src"], rec["dst"]
-        if op == "INSERT":
-            ok = dst not in state
-            if ok:
-                state[dst] = row
-        elif op == "DELETE":
-            ok = src in state
-            if ok:
-                del state[src]
-        else:
-            ok = src in state and (dst == src or dst not in state)
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay the changes of linked tickets. Rows arrive sorted by component, the stored tickets of each before
+    its changes in their order. Gives the skipped changes and, without a ``change_id``, the resulting tickets."""
+    schema = to_arrow_schema(_REPLAYED)
+    component, state, out = None, {}, []
+
+    def close() -> None:
+        out.extend({"row": row} for row in state.values())
+        state.clear()
+
+    for batch in batches:
+        for at, change_id, op, src, dst, row in zip(*(c.to_pylist() for c in batch.columns)):
+            if at != component:
+                close()
+                component = at
+            if op is None:
+                state[row["ticket_id"]] = row
+                continue
+            there = src in state
+            if op == "INSERT":
+                ok = dst not in state
+            else:
+                ok = there and (op == "DELETE" or dst == src or dst not in state)
             if ok:
-                del state[src]
-                state[dst] = row
-        if not ok:
-            reason = "ticket_id exists" if op == "INSERT" or src in state else "target absent"
-            out.append({"_kind": "skip", "change_id": rec["change_id"], "operation": op, "reason": reason,
-                        **{c: None for c in TICKET_COLUMNS}, "ticket_id": src if op != "INSERT" else dst})
-    for row in state.values():
-        out.append({"_kind": "row", "change_id": None, "operation": None, "reason": None, **row})
-
-
-def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay the components of one partition. Rows arrive sorted by component, so a component is
-    complete once the next one starts; the last component of a batch waits for the next batch."""
-    carry: pd.DataFrame | None = None
-
-    def fold_all(pdf: pd.DataFrame) -> pd.DataFrame:
-        out: list[dict] = []
-        for _, group in pdf.groupby("component", sort=False):
-            _fold(group, out)
-        return pd.DataFrame(out, columns=_FOLD_SCHEMA.fieldNames())
-
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last = pdf["component"].iloc[-1]
-        tail = pdf["component"] == last
-        carry = pdf[tail]
-        if (~tail).any():
-            yield fold_all(pdf[~tail])
-    if carry is not None and not carry.empty:
-        yield fold_all(carry)
+                if op != "INSERT":
+                    del state[src]
+                if op != "DELETE":
+                    state[dst] = row
+            else:
+                reason = "ticket_id exists" if op == "INSERT" or there else "target absent"
+                out.append({"change_id": change_id, "operation": op, "ticket_id": dst if op == "INSERT" else src, "reason": reason})
+        yield pa.RecordBatch.from_pylist(out, schema)
+        out.clear()
+    close()
+    yield pa.RecordBatch.from_pylist(out, schema)
 
 
 def _linked_apply(tickets: DataFrame, changes: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Final rows and skipped changes for ids linked by rewriting updates."""
+    """Final rows and skipped changes for ids linked by rewriting updates. Both come from one replay, which is
+    written to the work folder."""
+    spark = tickets.sparkSession
     comp = components.select(F.col("node").alias("key"), "component")
-    touched = changes.join(comp, "key").select(
-        "component", F.lit(1).alias("_order"), "change_id", "operation", "src", "dst", "after.*"
-    )
+    touched = changes.join(comp, "key").select("component", "change_id", "operation", "src", "dst", F.col("after").cast(TICKETS).alias("row"))
+    none = F.lit(None).cast("bigint")
     initial = tickets.join(comp.withColumnRenamed("key", "ticket_id"), "ticket_id").dropDuplicates(["ticket_id"]).select(
-        "component", F.lit(0).alias("_order"), F.lit(None).cast("bigint").alias("change_id"),
-        F.lit(None).cast("string").alias("operation"), F.lit(None).cast("bigint").alias("src"),
-        F.lit(None).cast("bigint").alias("dst"), *TICKET_COLUMNS,
-    )
-    replayed = (
-        touched.unionByName(initial)
-        .repartition("component")
-        .sortWithinPartitions("component", "_order", "change_id")
-        .mapInPandas(_replay, _FOLD_SCHEMA)
+        "component", none.alias("change_id"), F.lit(None).cast("string").alias("operation"), none.alias("src"), none.alias("dst"),
+        F.struct(*TICKET_COLUMNS).cast(TICKETS).alias("row"),
     )
-    rows = replayed.where(F.col("_kind") == "row").select(*TICKET_COLUMNS)
-    skipped = replayed.where(F.col("_kind") == "skip").select("change_id", "operation", "ticket_id", "reason")
-    return rows, skipped
+    # Nulls sort first: a component's stored tickets come before its changes.
+    path = work_path(spark, "replayed_changes")
+    touched.unionByName(initial).repartition("component").sortWithinPartitions("component", "change_id").mapInArrow(_replay, _REPLAYED).write.parquet(path)
+    replayed = spark.read.schema(_REPLAYED).parquet(path)
+    return replayed.where("change_id is null").select("row.*"), replayed.where("change_id is not null").drop("row")
 
 
 def apply_ticket_changes(tickets: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -222,13 +199,17 @@ def apply_ticket_changes(tickets: DataFrame, changes: DataFrame) -> tuple[DataFr
         "change_id", "operation", F.coalesce("src", "dst").alias("ticket_id"), F.lit("image missing").alias("reason")
     )
     prepared = everything.where("complete")
-    components = connected_components(prepared.where("rewrite").select("src", "dst"), "src", "dst")
+    found = connected_components(prepared.where("rewrite").select("src", "dst"), "src", "dst")
+    # Written, so that its size is known: few linked ids are sent to the tickets instead of all tickets to them.
+    links = work_path(spark, "linked_tickets")
+    found.write.parquet(links)
+    components = spark.read.schema(found.schema).parquet(links)
     linked = components.select(F.col("node").alias("key"))
     stated = _presence_before(prepared.join(linked, "key", "left_anti"))
 
     gone = F.struct(F.lit(False).alias("exists"), F.lit(None).cast(prepared.schema["after"].dataType).alias("row"))
     outcomes = _outcomes(stated).unionByName(linked.select("key", gone.alias("_if_there"), gone.alias("_if_absent")))
-    base = tickets.select(*TICKET_COLUMNS).dropDuplicates(["ticket_id"])
+    base = unique_tickets(tickets, TICKET_COLUMNS)
     # Rows without an id match no change and stay.
     met = base.withColumn("_stored", F.lit(True)).join(outcomes, F.col("ticket_id") == F.col("key"), "full")
     outcome = F.when(F.col("_stored"), F.col("_if_there")).otherwise(F.col("_if_absent"))

@@ -137,3 +137,9 @@ def test_block_split_matches_single_block(spark, monkeypatch):
     rows, skips = tc.apply_ticket_changes(t.tickets, t.ticket_changes)
     got = (sorted(map(tuple, rows.collect()), key=repr), sorted(r.change_id for r in skips.collect()))
     assert got == want
+
+
+def test_linked_tickets_are_replayed_once_for_both_results(spark, sf0001):
+    t = Tables(spark, sf0001)
+    for result in tc.apply_ticket_changes(t.tickets, t.ticket_changes):
+        assert "MapIn" not in result._jdf.queryExecution().executedPlan().toString()
