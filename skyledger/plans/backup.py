@@ -22,6 +22,9 @@ from skyledger.tables import Tables, airline_job
 #: What ends a statement in a dump file.
 END = "\nGO\n"
 
+#: Dump files are packed, and a packed file is read by one task: it holds this many statements at most.
+FILE_STATEMENTS = 200_000
+
 #: The stored tables of the airline; its feeds are sources, not tables to restore.
 BACKUP_SCHEMAS = {n: s for n, s in AIRLINE_SCHEMAS.items() if n not in ("ticket_changes", "flight_feed")} | {
     "flights_employees": FLIGHTS_EMPLOYEES, "planes_maintenances": PLANES_MAINTENANCES,
@@ -46,11 +49,12 @@ def insert_statements(rows: DataFrame, table: str, schema: T.StructType) -> Data
 
 
 def write_dump(tables: dict[str, DataFrame], schemas: dict[str, T.StructType], path: str) -> None:
-    """Write all rows of ``tables`` as dump files to the new folder ``path``. A text with a line ``GO`` of its
+    """Write all rows of ``tables`` as gzip-packed dump files to the new folder ``path``. A text with a line ``GO`` of its
     own would be cut there, as in the database's own tools, and fails the job instead."""
     statements = reduce(DataFrame.unionByName, [insert_statements(rows, name, schemas[name]) for name, rows in tables.items()])
     cut = F.raise_error(F.lit("a text holds a line GO, which ends a statement"))
-    statements.select(F.when(F.contains("value", F.lit(END)), cut).otherwise(F.col("value")).alias("value")).write.option("lineSep", END).text(path)
+    whole = statements.select(F.when(F.contains("value", F.lit(END)), cut).otherwise(F.col("value")).alias("value"))
+    whole.write.option("lineSep", END).option("maxRecordsPerFile", FILE_STATEMENTS).text(path, compression="gzip")
 
 
 def restore_dump(spark: SparkSession, path: str, schemas: dict[str, T.StructType], folder: str) -> dict[str, DataFrame]:
@@ -58,8 +62,10 @@ def restore_dump(spark: SparkSession, path: str, schemas: dict[str, T.StructType
     table that is there already is left as it is and fails the job. Statements of other tables are skipped; a value that does not fit its column fails the job."""
     parsed = parse_statements(spark.read.option("lineSep", END).text(path), "value")
     work = work_path(spark, "dump_statements")
-    parsed.where(F.col("table_name").isin(*schemas)).write.partitionBy("table_name").parquet(work)
-    rows = spark.read.schema("values map<string, string>, table_name string").parquet(work)
+    # Not in a folder per table, for which each task would sort its statements: mostly a file has few tables anyway,
+    # and readers pass over the blocks of others.
+    parsed.where(F.col("table_name").isin(*schemas)).write.parquet(work, compression="zstd")
+    rows = spark.read.schema(parsed.schema).parquet(work)
     restored = {}
     for name, schema in schemas.items():
         target = f"{folder.rstrip('/')}/{name}"
@@ -72,22 +78,20 @@ def restore_dump(spark: SparkSession, path: str, schemas: dict[str, T.StructType
 def column_profile(rows: DataFrame, table: str, schema: T.StructType) -> DataFrame:
     """One row per column: its type, the table's rows, its non-null and distinct values, and a checksum: the sum
     of its numbers, of its dates' days since 1970-01-01, or of its texts' characters."""
-    def measure(field: T.StructField) -> Column:
-        value = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, T.StringType):
-            value = F.char_length(value)
-        elif isinstance(field.dataType, T.DateType):
-            value = F.unix_date(value)
-        return value.cast("decimal(38,2)")
-
-    cells = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(f"`{f.name}`").cast("string").alias("text"), measure(f).alias("measure")) for i, f in enumerate(schema.fields)
-    ])
-    # Equal values meet first, so that no task holds all distinct values of a column.
-    values = rows.select(F.inline(cells)).groupBy("i", "text").agg(F.count("*").alias("n"), F.sum("measure").alias("measure"))
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"`{f.name}`").cast("string").alias("text")) for i, f in enumerate(schema.fields)])
+    # Equal values meet first, so that no task holds all distinct values of a column, and are measured once.
+    values = rows.select(F.inline(cells)).groupBy("i", "text").agg(F.count("*").alias("n"))
+
+    def of_type(kind: type[T.DataType]) -> Column:
+        return F.col("i").isin([i for i, f in enumerate(schema.fields) if isinstance(f.dataType, kind)])
+
+    measure = (
+        F.when(of_type(T.StringType), F.char_length("text").cast("decimal(38,2)"))
+        .when(of_type(T.DateType), F.unix_date(F.to_date("text")).cast("decimal(38,2)")).otherwise(F.col("text").cast("decimal(38,2)"))
+    )
     profile = values.groupBy("i").agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("text").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
-        F.count("text").alias("distinct_values"), F.sum("measure").cast("decimal(38,2)").alias("checksum"),
+        F.count("text").alias("distinct_values"), F.sum(measure * F.col("n")).cast("decimal(38,2)").alias("checksum"),
     )
     columns = F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.dataType.simpleString()).alias("type")) for f in schema.fields])
     return profile.withColumn("c", columns[F.col("i")]).select(

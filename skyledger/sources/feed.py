@@ -107,14 +107,14 @@ def csv_flights(feed: DataFrame, dates=DATE_FORMATS) -> DataFrame:
 
 # ---------------------------------------------------------------- INSERT dumps
 
-_INSERT = r"(?s)^\s*INSERT\s+(?:INTO\s+)?\[dbo\]\.\[([A-Za-z0-9_]+)\]\s*\((.*?)\)\s*VALUES\s*\((.*)\)\s*;?\s*$"
+_INSERT = r"(?s)^\s*INSERT\s+(?:INTO\s+)?\[dbo\]\.\[([A-Za-z0-9_]+)\]\s*\(([^)]*+(?:\)(?!\s*VALUES\s*\()[^)]*+)*+)\)\s*VALUES\s*\((.*)\)\s*;?\s*$"
 _VALUE = r"(CAST\(\s*N?'[^']*+(?:''[^']*+)*+'\s+AS\s+\w+(?:\([^)]*\))?\s*\)|N?'[^']*+(?:''[^']*+)*+'|NULL|[+-]?[0-9]+(?:\.[0-9]+)?)"
 
 
 def _unquote(token: Column) -> Column:
     """The text of one dump value: the literal inside N'..' or CAST(N'..' AS ..), NULL for NULL."""
     inner = F.regexp_extract(token, r"'([^']*+(?:''[^']*+)*+)'", 1)
-    text = F.regexp_replace(inner, "''", "'")
+    text = F.replace(inner, F.lit("''"), F.lit("'"))
     return F.when(token == "NULL", F.lit(None)).when(token.contains("'"), text).otherwise(token)
 
 
@@ -122,7 +122,7 @@ def parse_statements(rows: DataFrame, text: str, *keep: str) -> DataFrame:
     """The INSERT statements in the column ``text``: ``keep``, the table each names (``table_name``) and a map of
     column to value text (``values``). Other rows are skipped."""
     parsed = rows.select(*keep, *[F.regexp_extract(text, _INSERT, i).alias(name) for i, name in ((1, "table_name"), (2, "_cols"), (3, "_vals"))])
-    columns = F.transform(F.split("_cols", ","), lambda c: F.regexp_replace(F.trim(c), r"[\[\]]", ""))
+    columns = F.split(F.translate(F.trim("_cols"), "[]", ""), " *, *")
     values = F.transform(F.regexp_extract_all("_vals", F.lit(_VALUE), 1), _unquote)
     return parsed.where(F.col("table_name") != "").select(*keep, "table_name", F.map_from_arrays(columns, F.slice(values, 1, F.size(columns))).alias("values"))
 

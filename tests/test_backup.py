@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import types as T
@@ -40,5 +41,15 @@ def test_a_text_that_would_be_cut_is_refused(spark, scratch):
         backup.write_dump({"odd": rows}, {"odd": ODD}, scratch + "/dump")
 
 
+def test_dump_files_are_packed_and_small_enough_to_share(spark, scratch, monkeypatch):
+    monkeypatch.setattr(backup, "FILE_STATEMENTS", 1_000)
+    rows = spark.range(5_000).coalesce(1)
+    backup.write_dump({"numbers": rows}, {"numbers": rows.schema}, scratch + "/dump")
+    files = list(Path(scratch, "dump").glob("part-*"))
+    plain = backup.insert_statements(rows, "numbers", rows.schema).selectExpr("sum(length(value))").first()[0]
+    assert len(files) == 5 and sum(f.stat().st_size for f in files) < plain / 5
+    assert backup.restore_dump(spark, scratch + "/dump", {"numbers": rows.schema}, scratch + "/restored")["numbers"].distinct().count() == 5_000
+
+
 def test_all_tables(spark, sf001):
     assert_matches_sql(backup.database_dump_restore(spark, sf001), backup.DATABASE_DUMP_RESTORE_SQL, sf001)
