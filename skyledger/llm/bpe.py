@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding with a rank file, merges folded by Spark.
 
 A word (a match of the split pattern) starts as single bytes; the neighbours whose joined bytes have the
-lowest rank merge, the leftmost first, until no joined pair has a rank. ``merged`` states this as a fold
-of Spark's higher-order functions over an array, with the ranks in a literal. The most frequent distinct
+lowest rank merge, the leftmost first, until no joined pair has a rank. ``Merges`` states this as a fold
+of Spark's higher-order functions over an array of token ids, with the pairs that merge in a literal. A word
+that is a token needs no merges: every task holds the tokens. The most frequent distinct
 words of the corpus are merged once and sent to the tasks that cut up the texts; the other words of each
 document are merged where they stand, once per document. So no join moves the texts, and memory is
 bounded whatever the number of distinct words.
@@ -14,7 +15,6 @@ from __future__ import annotations
 
 import base64
 import json
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from skyledger.llm.tokens import TextEncoder
 from skyledger.llm.workers import share_code, span_hashes, stored, text_blocks
 
-#: Ranks lie in this many small maps, since Spark searches a map from its start.
-MAPS = 8192
-NO_RANK = (1 << 31) - 1
 #: Ids from here on stand for the words of a document that are not merged yet.
 OPEN = 1 << 30
 
@@ -38,77 +35,119 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
 
 
-def rank_maps(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal array of maps from a token's bytes in hex; a token's CRC-32 tells its map."""
-    maps: list[dict[str, int]] = [{} for _ in range(MAPS)]
-    for token, rank in ranks.items():
-        name = token.hex().upper()
-        maps[zlib.crc32(name.encode()) % MAPS][name] = rank
-    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
-
-
 def let(value: Column, use) -> Column:
     """``use(value)``, with the value worked out once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def merged(word: Column, maps: Column) -> Column:
-    """The token ids of a word, as an array."""
-
-    def rank(token: Column) -> Column:
-        return F.coalesce(F.get(maps, (F.crc32(token.cast("binary")) % MAPS).cast("int"))[token], F.lit(NO_RANK))
-
-    def state(parts: Column, ranks: Column) -> Column:
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
-
-    def pair(parts: Column, i: Column) -> Column:
-        """The rank of the i-th part (from 1) joined with the next; none at the ends."""
-        both = F.concat(F.get(parts, i - 1), F.get(parts, i))
-        return F.when((i >= 1) & (i < F.size(parts)), rank(both)).otherwise(F.lit(NO_RANK))
-
-    def join(s: Column, at: Column) -> Column:
-        parts, ranks = s["parts"], s["ranks"]
-        joined = F.concat(
-            F.slice(parts, F.lit(1), at - 1),
-            F.array(F.concat(F.get(parts, at - 1), F.get(parts, at))),
-            F.slice(parts, at + 2, F.size(parts)),
+    return F.aggregate(F.from_json(F.lit("[]"), "array<int>"), value, lambda same, _: same, use)
+
+
+def pair_table(pairs: dict[int, int]) -> tuple[int, list[int], list[int | None]]:
+    """(size, shifts, places): the value of ``pair`` is at ``pair % size + shifts[pair % len(shifts)]``, so
+    that one look finds it."""
+    groups: list[list[int]] = [[] for _ in range(len(pairs) // 4 + 1 | 1)]
+    for pair in pairs:
+        groups[pair % len(groups)].append(pair)
+    size = len(pairs) * 5 // 4 | 1
+    while any(len({pair % size for pair in group}) < len(group) for group in groups):
+        size += 2
+    shifts, places = [0] * len(groups), {}
+    for group in sorted(range(len(groups)), key=lambda g: -len(groups[g])):
+        wanted = [pair % size for pair in groups[group]]
+        while any(place + shifts[group] in places for place in wanted):
+            shifts[group] += 1
+        places.update((place + shifts[group], pairs[pair]) for place, pair in zip(wanted, groups[group], strict=True))
+    return size, shifts, [places.get(i) for i in range(max(places, default=0) + 1)]
+
+
+class Merges:
+    """The merges of a rank file as Spark expressions over token ids.
+
+    A part of a word is one long: from the top, the rank of the part joined with the next, where the part
+    starts, and its id. So the least part is the one to merge next, the leftmost of equal ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bits = (max(ranks.values(), default=0) + 1).bit_length()
+        #: The id of no token, and the rank of pairs that do not merge.
+        self.none = (1 << self.bits) - 1
+        self.top = 63 - self.bits
+        pairs = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    pair = left << self.bits | right
+                    pairs[pair] = pair << self.bits | rank
+        self.size, shifts, places = pair_table(pairs)
+        self.groups = len(shifts)
+        singles = [ranks.get(bytes([b]), self.none) for b in range(256)]
+        #: What ``merged`` looks up: the ids of single bytes, and the table of pairs.
+        self.tables = F.from_json(
+            F.lit(json.dumps({"bytes": singles, "shifts": shifts, "places": places}, separators=(",", ":"))),
+            "bytes array<bigint>, shifts array<int>, places array<bigint>",
         )
-        # Only the ranks on both sides of the new part change.
-        return let(joined, lambda p: state(p, F.concat(
-            F.slice(ranks, F.lit(1), F.greatest(at - 2, F.lit(0))),
-            F.when(at > 1, F.array(pair(p, at - 1))).otherwise(F.array().cast("array<int>")),
-            F.array(pair(p, at)),
-            F.slice(ranks, at + 2, F.size(ranks)),
-        )))
-
-    def step(s: Column, _: Column) -> Column:
-        return let(F.array_min(s["ranks"]), lambda least: F.when(least == NO_RANK, s).otherwise(
-            let(F.array_position(s["ranks"], least).cast("int"), lambda at: join(s, at))
-        ))
 
-    text = F.hex(word.cast("binary"))
-    size = F.length(text) / 2
-    singles = F.transform(F.sequence(F.lit(0), size.cast("int") - 1), lambda i: F.substring(text, i * 2 + 1, F.lit(2)))
-    folded = let(singles, lambda parts: F.aggregate(
-        F.sequence(F.lit(1), F.size(parts)),
-        state(parts, F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: pair(parts, i))),
-        step, lambda s: F.transform(s["parts"], rank),
-    ))
-    whole = rank(text)
-    return F.when(F.length(text) == 0, F.array().cast("array<int>")).when(whole != NO_RANK, F.array(whole)).otherwise(folded)
+    def id(self, part: Column) -> Column:
+        return part.bitwiseAND(F.lit(self.none))
+
+    def part(self, place: Column, left: Column, right: Column, tables: Column) -> Column:
+        """The part with the id ``left`` before one with the id ``right``; ``place`` has its start and id."""
+        pair = F.shiftleft(left, self.bits).bitwiseOR(right)
+        found = F.get(tables["places"], pair % self.size + F.get(tables["shifts"], pair % self.groups))
+        rank = F.when(F.shiftright(found, self.bits) == pair, self.id(found)).otherwise(F.lit(self.none).cast("long"))
+        return F.shiftleft(rank, self.top).bitwiseOR(place)
+
+    def merged(self, word: Column, tables: Column) -> Column:
+        """What the merges make of a word's single bytes: an array of token ids."""
+        starts = F.lit((1 << self.top) - 1 - self.none)
+        begin, end = F.lit(self.none << self.top | self.none), F.lit((1 << 63) - 1)
+
+        def join(parts: Column, least: Column, at: Column) -> Column:
+            joined = F.shiftright(least, self.top)
+            before, after = F.get(parts, at - 2), F.get(parts, at + 1)
+            return F.concat(
+                F.slice(parts, F.lit(1), at - 2),
+                F.array(
+                    self.part(before.bitwiseAND(F.lit((1 << self.top) - 1)), self.id(before), joined, tables),
+                    self.part(least.bitwiseAND(starts).bitwiseOR(joined), joined, self.id(after), tables),
+                ),
+                F.slice(parts, at + 2, F.size(parts)),
+            )
+
+        def step(parts: Column, _: Column) -> Column:
+            return let(F.array_min(parts), lambda least: F.when(least >= F.lit(self.none << self.top), parts).otherwise(
+                let(place(parts, least.bitwiseAND(starts)), lambda at: join(parts, least, at))
+            ))
+
+        def place(parts: Column, start: Column) -> Column:
+            """Which part starts there, from 1. (Spark's array_position throws an exception for each find.)"""
+            return F.size(F.filter(parts, lambda part: part.bitwiseAND(starts) <= start))
+
+        # One character for each byte.
+        letters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        ids = F.transform(letters, lambda c: F.get(tables["bytes"], F.ascii(c)))
+        # An end on either side, which merges with nothing, spares asking for a neighbour.
+        singles = let(ids, lambda ids: F.concat(F.array(begin), F.transform(ids, lambda a, i: self.part(
+            F.shiftleft(i.cast("long"), self.bits).bitwiseOR(a), a, F.coalesce(F.get(ids, i + 1), F.lit(self.none)), tables
+        )), F.array(end)))
+        return F.when(F.length(word) == 0, F.array().cast("array<int>")).otherwise(F.aggregate(
+            F.sequence(F.lit(1), F.length(word.cast("binary"))), singles, step,
+            lambda parts: F.transform(F.slice(parts, F.lit(2), F.size(parts) - 2), lambda part: self.id(part).cast("int")),
+        ))
 
 
 class KnownWords:
-    """The ids of words that are merged already, in arrays by the words' hashes."""
+    """The ids of tokens and of words that are merged already, in arrays by their hashes."""
 
-    def __init__(self, words: pa.ChunkedArray, ids: pa.ChunkedArray):
+    def __init__(self, ranks: dict[bytes, int], words: pa.ChunkedArray, ids: pa.ChunkedArray):
         hashes = [span_hashes(data, bounds[:-1], bounds[1:]) for chunk in words.chunks for _, _, data, bounds in text_blocks(chunk)]
         found = ids.combine_chunks() if ids.num_chunks != 1 else ids.chunk(0)
-        hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
-        order = np.argsort(hashes)
-        bounds = found.offsets.to_numpy()
+        ends = np.cumsum([0, *map(len, ranks)])
+        tokens = span_hashes(np.frombuffer(b"".join(ranks), np.uint8), ends[:-1], ends[1:])
+        hashes = np.concatenate([tokens, *hashes])
+        # A token comes before the same word with its merges, which need not lead to it.
+        order = np.argsort(hashes, kind="stable")
+        bounds = np.r_[np.arange(len(ranks)), found.offsets.to_numpy() + len(ranks)]
         self.hashes, self.first, self.end = hashes[order], bounds[:-1][order], bounds[1:][order]
-        self.pool = found.values.to_numpy()
+        self.pool = np.r_[np.fromiter(ranks.values(), np.int32), found.values.to_numpy()]
 
     def find(self, words: list[bytes]) -> list[list[int] | None]:
         if not len(self.hashes) or not words:
@@ -243,19 +282,19 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text:
     speed and never the result."""
     spark = docs.sparkSession
     share_code(spark)
-    maps = rank_maps(ranks)
+    merges = Merges(ranks)
     texts = docs.select(F.col(text).alias("text"))
     counts = stored(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     top = counts.where(F.col("n") >= _least_count(counts, frequent))
     # The words are few bytes and much work: Spark would leave them in one or two tasks.
     spread = top.select("word").repartition(spark.sparkContext.defaultParallelism)
-    known = spread.select("word", let(maps, lambda m: merged(F.col("word"), m)).alias("ids")).toArrow()
-    shared = spark.sparkContext.broadcast(KnownWords(known.column(0), known.column(1)))
+    known = spread.select("word", let(merges.tables, lambda t: merges.merged(F.col("word"), t)).alias("ids")).toArrow()
+    shared = spark.sparkContext.broadcast(KnownWords(ranks, known.column(0), known.column(1)))
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     cut = rows.mapInArrow(lambda b: _cut(b, WordTable(shared.value)), f"key {kind}, ids array<int>, words array<string>")
-    found = cut.select("key", "ids", let(maps, lambda m: F.transform("words", lambda w: merged(w, m))).alias("found"))
+    found = cut.select("key", "ids", let(merges.tables, lambda t: F.transform("words", lambda w: merges.merged(w, t))).alias("found"))
     pieces = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()} if each else {})
     return found.mapInArrow(lambda b: _fill(b, pieces.value, each), f"key {kind}, {fields}").withColumnRenamed("key", key)
 

@@ -111,6 +111,25 @@ def test_bpe_equals_tiktoken_and_decodes(docs):
     assert bpe.encode(empty(docs), ranks).count() == 0
 
 
+def test_one_look_finds_a_pair():
+    pick = random.Random(4)
+    pairs = {pick.randrange(1 << 32): i for i in range(5000)}
+    size, shifts, places = bpe.pair_table(pairs)
+    assert {pair: places[pair % size + shifts[pair % len(shifts)]] for pair in pairs} == pairs
+    assert len(places) < 3 * len(pairs) and sum(p is not None for p in places) == len(pairs)
+    assert bpe.pair_table({})[2] == [None]
+
+
+def test_bpe_with_tokens_that_no_merge_reaches(spark):
+    # "xyz" has no part of two bytes among the tokens; "aaa" has two, and equal ranks go to the leftmost.
+    ranks = {bytes([b]): b for b in range(256)} | {b"xyz": 256, b"aa": 257, b"aaa": 258}
+    texts = {"xyz": [256], "xyzx": [*b"xyzx"], "aaaaa": [257, 258], "baaab": [98, 258, 98]}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for frequent in (0, 100):
+        found = {r.doc_id: r.ids for r in bpe.encode(rows, ranks, frequent=frequent).collect()}
+        assert found == dict(enumerate(texts.values()))
+
+
 def test_packing_is_gapless_and_near_the_optimum(docs):
     found = packing.pack_documents(docs, tokenizer_file(), capacity=64).collect()
     ends: dict[int, int] = {}
